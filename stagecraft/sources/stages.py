@@ -138,8 +138,8 @@ def stage_size_by_layout(capture: DataFrame) -> DataFrame:
     ``total_mb`` keeps the listing's own unit (bytes) despite its name.
     """
     name = F.col("name_stage")
-    label = F.when(name.like("%by_year%"), F.lit("BY_YEAR")).when(
-        name.like("%by_station%"), F.lit("BY_STATION")
+    label = F.when(name.contains("by_year"), F.lit("BY_YEAR")).when(
+        name.contains("by_station"), F.lit("BY_STATION")
     )
     return (
         capture.groupBy(label.alias("stage"))
