@@ -160,6 +160,17 @@ def load_history_rows(
     )
 
 
+def resolve_small(df: DataFrame) -> DataFrame:
+    """Evaluate a small plan once and keep it as a local relation.
+
+    The files a load reads are one row per file, so their list is fetched once
+    and planned as a literal table (broadcast where it is joined) instead of
+    re-running the listing and history joins in every branch of the load plan.
+    """
+    rows = df.collect()
+    return df.sparkSession.createDataFrame(rows, df.schema)
+
+
 @dataclass
 class FeedLoad:
     """What one incremental load of a feed produces."""
@@ -187,7 +198,7 @@ def plan_feed_load(
 ) -> FeedLoad:
     """Plan one incremental load: files to read, parsed records and outputs."""
     ts = as_ts(load_ts)
-    files = files_to_load(listing, history, feed, roots)
+    files = resolve_small(files_to_load(listing, history, feed, roots))
     picked = lines_of_files(lines, files, feed)
     parsed = parse_lines(picked, feed.fields, feed.header_lines, MAX_FIELD_CHARS, block_lines)
     return FeedLoad(

@@ -32,7 +32,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..feeds import FEEDS_BY_TABLE, Feed
+from ..feeds import FEEDS_BY_TABLE, STAGE_ROOTS, Feed
 from ..operators import loading
 from ..schemas import (
     HISTORY_SCHEMA,
@@ -235,7 +235,8 @@ class Bronze:
         rows.write.mode("append").parquet(path)
 
     def load(self, feed: Feed, listing: DataFrame, lines: DataFrame,
-             load_ts: dt.datetime | Column, log: bool = True) -> LoadResult:
+             load_ts: dt.datetime | Column, log: bool = True,
+             roots: dict[str, str] | None = None) -> LoadResult:
         """Run one incremental load of a feed and commit it.
 
         The parsed records are persisted once and feed three writes (rows,
@@ -243,7 +244,9 @@ class Bronze:
         blocks from the same inputs, so the three agree.
         """
         table_name = feed.table_name
-        plan = loading.plan_feed_load(feed, listing, lines, self.history(table_name), load_ts)
+        plan = loading.plan_feed_load(
+            feed, listing, lines, self.history(table_name), load_ts, roots or STAGE_ROOTS
+        )
         files = plan.files.persist(StorageLevel.MEMORY_AND_DISK)
         n_files = files.count()
         if n_files == 0:

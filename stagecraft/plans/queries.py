@@ -219,12 +219,14 @@ def plan_load(spark: SparkSession, folder: str, feed: FD.Feed, load_ts=None) ->
     """Plan a feed's incremental load from the folder's tables."""
     history = _t(spark, folder, "load_history")
     lines_table = "weather_lines" if feed.fields == FD.WEATHER_YEAR.fields else "trip_lines"
+    if load_ts is None:
+        load_ts = spark.range(1).select(next_weekly_run(history)).first()[0]
     return loading.plan_feed_load(
         feed,
         _t(spark, folder, "stage_files"),
         _t(spark, folder, lines_table),
         history,
-        next_weekly_run(history) if load_ts is None else load_ts,
+        load_ts,
     )
 
 

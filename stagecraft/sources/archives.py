@@ -103,6 +103,9 @@ def land_plan(months: DataFrame, listing: DataFrame, members: DataFrame,
 def _fs_and_path(uri: str):
     import pyarrow.fs as pafs
 
+    if uri.startswith("file:"):
+        # Spark writes local paths as ``file:/path``; names are not percent-encoded.
+        return pafs.LocalFileSystem(), "/" + uri[len("file:"):].lstrip("/")
     if "://" not in uri:
         return pafs.LocalFileSystem(), os.path.abspath(uri)
     return pafs.FileSystem.from_uri(uri)
@@ -288,6 +291,26 @@ def file_lines(files: DataFrame, stage: str, archives: bool = False,
     return files.select("path", "file_name").repartition(n, "path").mapInPandas(read, LINES_DDL)
 
 
+def file_md5(files: DataFrame, partitions: int | None = None) -> DataFrame:
+    """``path, md5``: content hashes computed on the executors, streaming each
+    file in chunks (no size limit, nothing sent to the driver)."""
+    import hashlib
+
+    def digest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            out = []
+            for path in batch["path"]:
+                h = hashlib.md5()
+                with _open_input(path) as raw:
+                    for chunk in iter(lambda: raw.read(CHUNK_BYTES), b""):
+                        h.update(chunk)
+                out.append((path, h.hexdigest()))
+            yield pd.DataFrame(out, columns=["path", "md5"])
+
+    n = partitions or max(1, files.sparkSession.sparkContext.defaultParallelism)
+    return files.select("path").repartition(n, "path").mapInPandas(digest, "path string, md5 string")
+
+
 def staged_files(listing: DataFrame, stage: str, roots=STAGE_ROOTS) -> DataFrame:
     """``path`` and ``file_name`` of a listing's files, ready for :func:`file_lines`."""
     root = roots[stage]
