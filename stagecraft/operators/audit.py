@@ -36,7 +36,14 @@ def year_filter(
     if years is not None:
         return weather.where(year_of().isin(list(years)))
     lo, hi = between
-    return weather.where(year_of().between(lo, hi))
+    exact = year_of().between(lo, hi)
+    if len(lo) == 4 and len(hi) == 4 and hi.isdigit() and hi != "9999":
+        # For four-character bounds the prefix test equals a plain range on
+        # the column, which Parquet statistics can use to skip row groups.
+        date = F.col("observation_date")
+        upper = str(int(hi) + 1).zfill(4)
+        return weather.where((date >= F.lit(lo)) & (date < F.lit(upper)) & exact)
+    return weather.where(exact)
 
 
 def name_ilike_filter(df: DataFrame, col: str, pattern: str) -> DataFrame:

@@ -99,6 +99,7 @@ class Bronze:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._generations: dict[str, int] = {}
 
     # ------------------------------------------------------------ paths
 
@@ -131,6 +132,7 @@ class Bronze:
         self._write_empty(self._gen_dir("commits", table_name, gen), COMMIT_SCHEMA)
         row = self.spark.createDataFrame([(table_name, gen, _utcnow())], GENERATION_SCHEMA)
         row.coalesce(1).write.mode("append").parquet(f"{self.root}/generations")
+        self._generations[table_name] = gen
 
     def _write_empty(self, path: str, schema: T.StructType, partition: str | None = None) -> None:
         writer = self.spark.createDataFrame([], schema).write.mode("append")
@@ -147,9 +149,13 @@ class Bronze:
     # ------------------------------------------------------------ metadata
 
     def generation(self, table_name: str) -> int:
-        gens = self.spark.read.schema(GENERATION_SCHEMA).parquet(f"{self.root}/generations")
-        row = gens.where(F.col("table_name") == table_name).agg(F.max("gen")).first()
-        return int(row[0]) if row and row[0] is not None else 0
+        """The table's current generation (read once per layer object; a
+        reset through this object updates it)."""
+        if table_name not in self._generations:
+            gens = self.spark.read.schema(GENERATION_SCHEMA).parquet(f"{self.root}/generations")
+            row = gens.where(F.col("table_name") == table_name).agg(F.max("gen")).first()
+            self._generations[table_name] = int(row[0]) if row and row[0] is not None else 0
+        return self._generations[table_name]
 
     def commits(self, table_name: str) -> DataFrame:
         """The commit log of a table's current generation."""
