@@ -212,26 +212,20 @@ class Bronze:
             self._commit(table_name, load_id, None, 0, 0, 0)
 
     def import_table(self, table_name: str, rows: DataFrame) -> None:
-        """Adopt rows loaded before this layer existed, one commit per load time.
+        """Adopt rows loaded before this layer existed as one baseline load.
 
-        Rows keep their ``load_ts``; the load id is its epoch microseconds.
+        Rows keep their own ``load_ts``; the commit records the newest one.
+        One write, one commit, whatever the number of earlier loads.
         """
         schema = TABLE_SCHEMAS[table_name]
         typed = rows.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
-        keyed = typed.withColumn("load_id", F.unix_micros(F.col("load_ts").cast("timestamp")))
-        keyed.write.mode("append").partitionBy("load_id").parquet(self._gen_dir("tables", table_name))
-        loads = keyed.groupBy("load_id").agg(
-            F.max("load_ts").alias("load_ts"), F.count(F.lit(1)).alias("rows_loaded")
-        )
-        commits = loads.select(
-            "load_id",
-            "load_ts",
-            F.lit(0).cast("long").alias("files"),
-            "rows_loaded",
-            F.lit(0).cast("long").alias("rows_rejected"),
-            F.lit(_utcnow()).cast("timestamp_ntz").alias("committed_at"),
+        load_id = self._next_load_id()
+        self._append("tables", table_name, typed, load_id)
+        written = self.spark.read.schema(schema).parquet(
+            f"{self._gen_dir('tables', table_name)}/load_id={load_id}"
         )
-        commits.coalesce(1).write.mode("append").parquet(self._gen_dir("commits", table_name))
+        row = written.agg(F.count(F.lit(1)), F.max("load_ts")).first()
+        self._commit(table_name, load_id, row[1], 0, int(row[0]), 0)
 
     def _append(self, kind: str, table_name: str, rows: DataFrame, load_id: int,
                 coalesce: int | None = None) -> None:
@@ -253,10 +247,9 @@ class Bronze:
         plan = loading.plan_feed_load(
             feed, listing, lines, self.history(table_name), load_ts, roots or STAGE_ROOTS
         )
-        files = plan.files.persist(StorageLevel.MEMORY_AND_DISK)
+        files = plan.files
         n_files = files.count()
         if n_files == 0:
-            files.unpersist()
             if log:
                 self.log(feed_task(feed), "SKIPPED", "no new or changed files")
             return LoadResult(table_name, None, 0, 0, 0)
@@ -268,10 +261,11 @@ class Bronze:
             history = plan.history.persist(StorageLevel.MEMORY_AND_DISK)
             self._append("history", table_name, history, load_id, coalesce=1)
             totals = history.agg(
-                F.sum("row_count").alias("rows"), F.sum("error_count").alias("errors")
+                F.sum("row_count").alias("rows"),
+                F.sum("error_count").alias("errors"),
+                F.max("last_load_time").alias("ts"),
             ).first()
-            rows, errors = int(totals["rows"] or 0), int(totals["errors"] or 0)
-            ts = history.select(F.max("last_load_time")).first()[0]
+            rows, errors, ts = int(totals["rows"] or 0), int(totals["errors"] or 0), totals["ts"]
             self._commit(table_name, load_id, ts, n_files, rows, errors)
             history.unpersist()
         except Exception as exc:
@@ -280,7 +274,6 @@ class Bronze:
             raise
         finally:
             parsed.unpersist()
-            files.unpersist()
         if log:
             self.log(feed_task(feed), "SUCCEEDED", f"files={n_files} rows={rows} rejected={errors}")
         return LoadResult(table_name, load_id, n_files, rows, errors)
