@@ -5,9 +5,9 @@ stream tails the table's commit log, not its data directory, so rows of a load
 whose history is not yet committed are never exposed. Each micro-batch names
 the newly committed load ids; ``foreachBatch`` reads exactly those partitions
 (partition pruning on ``load_id``) and writes them to the consumer's sink under
-the batch id. A batch replayed after a restart overwrites its own output, so
-no row is delivered twice; the Structured Streaming checkpoint keeps the
-consumer's position in the commit log.
+the batch id. A batch replayed after a restart finds its output already
+committed and writes nothing, so no row is delivered twice; the Structured
+Streaming checkpoint keeps the consumer's position in the commit log.
 """
 
 from __future__ import annotations
@@ -50,14 +50,12 @@ def consume_changes(
         rows = table.join(ids.select("load_id"), on="load_id", how="left_semi")
         if offset is not None:
             rows = rows.where(F.col("load_ts") > F.lit(offset))
-        out = rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        # A replayed batch replaces its own partition and nothing else.
-        (
-            out.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(sink)
-        )
+        target = f"{sink}/batch_id={batch_id}"
+        # A batch whose output was committed before a restart is not written
+        # again; an uncommitted attempt left no data files behind.
+        if bronze._exists(f"{target}/_SUCCESS"):
+            return
+        rows.write.mode("append").parquet(target)
 
     commits = spark.readStream.schema(COMMIT_SCHEMA).parquet(
         bronze._gen_dir("commits", table_name)
