@@ -115,35 +115,36 @@ class Bronze:
         With ``replace`` every table starts a new, empty generation, which
         also forgets its load history and stream positions.
         """
-        if replace or not self._exists(f"{self.root}/generations"):
+        if replace and self._exists(f"{self.root}/generations"):
             for table_name in SHORT_NAMES:
-                self.reset(table_name) if replace else self._new_generation(table_name, 0)
-        if not self._exists(f"{self.root}/run_log"):
-            self._write_empty(f"{self.root}/run_log", RUN_LOG_SCHEMA)
+                self.reset(table_name)
+        elif not self._exists(f"{self.root}/generations"):
+            self._new_generations({name: 0 for name in SHORT_NAMES})
+        self._mkdirs(f"{self.root}/run_log")
         return self
 
-    def _new_generation(self, table_name: str, gen: int) -> None:
-        for kind, schema in (
-            ("tables", _with_load_id(TABLE_SCHEMAS[table_name])),
-            ("quarantine", _with_load_id(QUARANTINE_SCHEMA)),
-            ("history", _with_load_id(HISTORY_SCHEMA)),
-        ):
-            self._write_empty(self._gen_dir(kind, table_name, gen), schema, partition="load_id")
-        self._write_empty(self._gen_dir("commits", table_name, gen), COMMIT_SCHEMA)
-        row = self.spark.createDataFrame([(table_name, gen, _utcnow())], GENERATION_SCHEMA)
-        row.coalesce(1).write.mode("append").parquet(f"{self.root}/generations")
-        self._generations[table_name] = gen
-
-    def _write_empty(self, path: str, schema: T.StructType, partition: str | None = None) -> None:
-        writer = self.spark.createDataFrame([], schema).write.mode("append")
-        if partition:
-            writer = writer.partitionBy(partition)
-        writer.parquet(path)
-
-    def _exists(self, path: str) -> bool:
+    def _new_generations(self, gens: dict[str, int]) -> None:
+        """Start the given generations: empty folders, then one recorded row each."""
+        for table_name, gen in gens.items():
+            for kind in ("tables", "quarantine", "history", "commits"):
+                self._mkdirs(self._gen_dir(kind, table_name, gen))
+        rows = [(name, gen, _utcnow()) for name, gen in gens.items()]
+        frame = self.spark.createDataFrame(rows, GENERATION_SCHEMA)
+        frame.coalesce(1).write.mode("append").parquet(f"{self.root}/generations")
+        self._generations.update(gens)
+
+    def _fs(self, path: str):
         jvm = self.spark.sparkContext._jvm
         hpath = jvm.org.apache.hadoop.fs.Path(path)
-        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return hpath, hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+
+    def _mkdirs(self, path: str) -> None:
+        """An empty folder reads as an empty table with the declared schema."""
+        hpath, fs = self._fs(path)
+        fs.mkdirs(hpath)
+
+    def _exists(self, path: str) -> bool:
+        hpath, fs = self._fs(path)
         return bool(fs.exists(hpath))
 
     # ------------------------------------------------------------ metadata
@@ -318,7 +319,7 @@ class Bronze:
             gen = self.generation(table_name) + 1
         else:
             counts, gen = (0, 0), 0
-        self._new_generation(table_name, gen)
+        self._new_generations({table_name: gen})
         return self.spark.createDataFrame(
             [(table_name, int(counts[0]), int(counts[1]))],
             "table_name string, rows_removed bigint, history_rows_removed bigint",
