@@ -249,3 +249,43 @@ def recent_copy_history(
 def latest_load_time(history: DataFrame) -> Column:
     """A scalar subquery: the newest ``last_load_time`` in the history."""
     return history.select(F.max("last_load_time")).scalar()
+
+
+def reloaded_files(tables: Iterable[tuple[str, DataFrame]]) -> DataFrame:
+    """Per raw table and source file: how many loads appended it and how many
+    rows each version holds. A changed file is appended again, so ``loads``
+    above 1 flags files whose rows appear more than once in the raw table.
+
+    Two-level aggregate: (file, load) first, then file, so one file holding
+    most rows is still counted in parallel.
+    """
+    frames = []
+    for label, df in tables:
+        per_load = df.groupBy("source_file", "load_ts").agg(F.count(F.lit(1)).alias("n"))
+        per_file = per_load.groupBy("source_file").agg(
+            F.count("load_ts").alias("loads"),
+            F.sum("n").cast("long").alias("total_rows"),
+            F.max("load_ts").alias("latest_load_ts"),
+            F.max_by("n", "load_ts").cast("long").alias("latest_rows"),
+        )
+        frames.append(per_file.select(F.lit(label).alias("tabla"), "*"))
+    out = frames[0]
+    for frame in frames[1:]:
+        out = out.unionByName(frame)
+    return out.orderBy("tabla", F.asc_nulls_last("source_file"))
+
+
+def current_version(df: DataFrame) -> DataFrame:
+    """Rows of the latest load of each source file: the raw table as it would
+    read had each changed file replaced its earlier version.
+
+    The per-file latest load time is a small aggregate (one row per file);
+    adaptive execution broadcasts it when its measured size allows.
+    """
+    latest = df.groupBy("source_file").agg(F.max("load_ts").alias("_latest"))
+    joined = df.join(
+        latest,
+        (df["source_file"] == latest["source_file"]) & (df["load_ts"] == latest["_latest"]),
+        "left_semi",
+    )
+    return joined

@@ -264,3 +264,21 @@ def rejected_trip_records(spark: SparkSession, folder: str) -> DataFrame:
 def rejected_weather_records(spark: SparkSession, folder: str) -> DataFrame:
     """Weather records the yearly load rejects, with file, line and reason."""
     return plan_load(spark, folder, FD.WEATHER_YEAR).rejects.drop("table_name", "member")
+
+
+# ---------------------------------------------------------------- re-appended files
+
+
+def reloaded_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Source files appended by more than one load, per raw table (all files listed)."""
+    return audit.reloaded_files(_labelled_tables(spark, folder))
+
+
+def current_trips_ny(spark: SparkSession, folder: str) -> DataFrame:
+    """NY trips of the latest load of each source file."""
+    return audit.current_version(_t(spark, folder, "trips_ny"))
+
+
+def current_weather_obs(spark: SparkSession, folder: str) -> DataFrame:
+    """Weather observations of the latest load of each yearly file."""
+    return audit.current_version(_t(spark, folder, "weather_obs"))
