@@ -11,18 +11,22 @@ is computed as a parallel scan instead of one sequential pass per file:
 
 1. Each line maps the state at its start (at a record boundary, or inside a
    quoted field) to the state at its end. There are four such maps: keep,
-   flip, or force either state. Lines without quotes keep the state.
-2. Lines are cut into blocks of ``block_lines`` consecutive line numbers. A
-   window per (file, block) composes the maps within the block; composing is
-   "the last forcing line, flipped once per flipping line after it", which
-   running ``last``/``sum`` windows express directly.
-3. One row per block then composes across the blocks of a file (a window over
-   block summaries), giving each block's start state.
-4. A join brings the block start state back to the lines.
+   flip, or force either state. A line without quotes keeps the state.
+2. Lines are cut into blocks of ``block_lines`` consecutive line numbers. One
+   aggregate over the lines that contain a quote gives each block's map, and
+   a window over the small block table composes them per file: the start
+   state of every block.
+3. A block is *cold* when it starts outside a quoted field and no line in it
+   can open one: each of its lines is then a whole record. Cold lines (the
+   common case) meet only an anti join with the list of hot blocks, which is
+   counted first and broadcast when small, so they are not shuffled or sorted.
+4. Hot blocks take the exact scan: a window per (file, block) composes the
+   maps line by line ("the last forcing line, flipped once per flipping line
+   after it", which running ``last``/``sum`` windows express directly), and
+   multi-line records are grouped by their first line.
 
 No task ever holds a whole file: the largest unit is a block, so one file
-holding a third of all rows still spreads over many tasks. Multi-line records
-(rare) are then grouped by their first line, again via a blocked scan.
+holding a third of all rows still spreads over many tasks.
 """
 
 from __future__ import annotations
@@ -35,7 +39,7 @@ from pyspark.sql import functions as F
 from ..functions.csvfields import decoded_text, ends_inside, null_if_tokens, split_record
 
 # Lines per scan block. A block is the unit of work of the line-level windows.
-DEFAULT_BLOCK_LINES = 1 << 17
+DEFAULT_BLOCK_LINES = 1 << 14
 
 # Internal key of a staged file or archive member.
 FILE_KEYS = ("stage", "file_name", "member_k")
@@ -92,44 +96,76 @@ def decode_lines(lines: DataFrame, header_lines: int = 1) -> DataFrame:
     )
 
 
-def assemble_records(
-    lines: DataFrame, header_lines: int = 1, block_lines: int = DEFAULT_BLOCK_LINES
-) -> DataFrame:
-    """Records of the staged files: ``stage, file_name, member, line_no, record``.
+def block_states(qtext: DataFrame, spans: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Hot blocks with their start state: ``keys, block, block_start``.
 
-    ``line_no`` is the line where the record starts; a multi-line record's
-    text joins its lines with one line feed. Blank lines between records are
-    ignored; an unclosed quote runs to the end of its file.
+    ``qtext`` holds only the lines that contain a quote (with ``e0``/``e1``);
+    every other line keeps the state, so it changes no block's map. A plain
+    aggregate gives each such block's map: the last forcing line (the greatest
+    line number among them, with its value) and the flipping lines, which
+    only lines with an odd number of quotes are, so the list is short and in
+    any case bounded by the block size. A window over the small block table
+    composes the blocks of each file.
+
+    A block is hot when it starts inside a quoted field or one of its lines
+    can open one. Blocks without quoted lines that lie inside a long quoted
+    field (after a block that ends inside one) are hot too; ``spans`` gives
+    each file's last block for a field left open to the end of its file.
     """
-    keys = list(FILE_KEYS)
-    text = decode_lines(lines, header_lines)
-    text = text.withColumn("block", F.floor(F.col("line_no") / F.lit(block_lines)).cast("long"))
-    text = text.withColumn("e0", ends_inside(F.col("text"), from_inside=False))
-    text = text.withColumn("e1", ends_inside(F.col("text"), from_inside=True))
-
-    # Within each block: composition of the maps of the lines before each line.
-    scanned = _prefix_maps(text, keys + ["block"], "line_no", "e0", "e1", "p")
-
-    # One row per block: the map of the whole block, then the start state of
-    # each block from the maps of the blocks before it (files start outside).
-    p0 = F.col("last")["p_val"]
-    p1 = _apply_prefix(F.col("last")["p_const"], F.col("last")["p_val"], F.lit(True))
-    blocks = (
-        scanned.groupBy(*keys, "block")
-        .agg(F.max_by(F.struct("p_const", "p_val", "e0", "e1"), F.col("line_no")).alias("last"))
-        .select(
-            *keys,
-            "block",
-            F.when(p0, F.col("last")["e1"]).otherwise(F.col("last")["e0"]).alias("b0"),
-            F.when(p1, F.col("last")["e1"]).otherwise(F.col("last")["e0"]).alias("b1"),
-        )
+    is_const = F.col("e0") == F.col("e1")
+    is_flip = F.col("e0") & ~F.col("e1")
+    agg = qtext.groupBy(*keys, "block").agg(
+        F.max(F.when(is_const, F.struct(F.col("line_no").alias("n"), F.col("e0").alias("v")))).alias(
+            "last_const"
+        ),
+        F.collect_list(F.when(is_flip, F.col("line_no"))).alias("flips"),
+        F.max(F.col("e0").cast("int")).alias("can_open"),
+    )
+    after = F.coalesce(F.col("last_const")["n"], F.lit(-1))
+    flips_after = F.size(F.filter(F.col("flips"), lambda x: x > after))
+    forced = F.col("last_const").isNotNull()
+    forced_val = F.col("last_const")["v"] != _parity(flips_after)
+    all_flips = _parity(F.size("flips"))
+    maps = agg.select(
+        *keys,
+        "block",
+        "can_open",
+        F.when(forced, forced_val).otherwise(all_flips).alias("b0"),
+        F.when(forced, forced_val).otherwise(~all_flips).alias("b1"),
+    )
+    states = _prefix_maps(maps, keys, "block", "b0", "b1", "s")
+    states = states.select(
+        *keys,
+        "block",
+        "can_open",
+        F.col("s_val").alias("block_start"),
+        F.when(F.col("s_val"), F.col("b1")).otherwise(F.col("b0")).alias("ends_inside"),
+        F.lead("block").over(Window.partitionBy(*keys).orderBy("block")).alias("next_block"),
+    )
+    present = states.where(F.col("block_start") | (F.col("can_open") == 1)).select(
+        *keys, "block", "block_start"
+    )
+    runs = states.where(F.col("ends_inside")).join(spans, on=keys, how="inner")
+    first = F.col("block") + 1
+    last = F.coalesce(F.col("next_block") - 1, F.col("last_block"))
+    inside = runs.where(last >= first).select(
+        *keys,
+        F.explode(F.sequence(first, last)).alias("block"),
+        F.lit(True).alias("block_start"),
     )
-    blocks = _prefix_maps(blocks, keys, "block", "b0", "b1", "s")
-    blocks = blocks.select(*keys, "block", F.col("s_val").alias("block_start"))
+    return present.unionByName(inside)
 
-    lined = scanned.join(blocks, on=keys + ["block"], how="inner")
+
+# Hot blocks up to this many are joined as a broadcast local table; beyond it,
+# as a regular shuffle join.
+BROADCAST_HOT_BLOCKS = 200_000
+
+
+def _hot_records(hot: DataFrame, keys: list[str]) -> DataFrame:
+    """Records of hot blocks, from each line's exact start state."""
+    scanned = _prefix_maps(hot, keys + ["block"], "line_no", "e0", "e1", "p")
     state = _apply_prefix(F.col("p_const"), F.col("p_val"), F.col("block_start"))
-    lined = lined.withColumn("inside", state).withColumn(
+    lined = scanned.withColumn("inside", state).withColumn(
         "ends_inside", F.when(F.col("inside"), F.col("e1")).otherwise(F.col("e0"))
     )
     starts = ~F.col("inside") & (F.col("text") != F.lit(""))
@@ -164,8 +200,58 @@ def assemble_records(
         .agg(F.expr("listagg(text, '\\n') WITHIN GROUP (ORDER BY line_no)").alias("record"))
         .withColumnRenamed("start", "line_no")
     )
+    return single.unionByName(grouped)
+
 
-    records = single.unionByName(grouped)
+def assemble_records(
+    lines: DataFrame, header_lines: int = 1, block_lines: int = DEFAULT_BLOCK_LINES
+) -> DataFrame:
+    """Records of the staged files: ``stage, file_name, member, line_no, record``.
+
+    ``line_no`` is the line where the record starts; a multi-line record's
+    text joins its lines with one line feed. Blank lines between records are
+    ignored; an unclosed quote runs to the end of its file.
+
+    Only lines that contain a quote are examined to find hot blocks. Lines of
+    cold blocks (the common case) are complete records as they are: they are
+    decoded and pass through an anti join with the hot-block list, broadcast
+    when that list is within :data:`BROADCAST_HOT_BLOCKS` rows, so they are
+    neither shuffled nor sorted. Hot blocks take the exact windowed scan.
+    """
+    keys = list(FILE_KEYS)
+    body = lines.where(F.col("line_no") > F.lit(header_lines)).select(
+        "stage",
+        "file_name",
+        F.coalesce(F.col("member"), F.lit("")).alias("member_k"),
+        "line_no",
+        "line",
+        F.floor(F.col("line_no") / F.lit(block_lines)).cast("long").alias("block"),
+    )
+    # A quote byte never occurs inside a multi-byte UTF-8 sequence, so the raw
+    # bytes can be tested before decoding.
+    quoted = body.where(F.instr(F.col("line").cast("string"), '"') > 0)
+    qtext = quoted.select(*keys, "block", "line_no", decoded_text(F.col("line")).alias("text"))
+    qtext = qtext.withColumn("e0", ends_inside(F.col("text"), from_inside=False))
+    qtext = qtext.withColumn("e1", ends_inside(F.col("text"), from_inside=True))
+    spans = body.groupBy(*keys).agg(F.max("block").alias("last_block"))
+
+    hot_blocks = block_states(qtext, spans, keys)
+    n_hot = hot_blocks.count()
+    if n_hot <= BROADCAST_HOT_BLOCKS:
+        hot_blocks = F.broadcast(resolve_local(hot_blocks))
+    else:
+        hot_blocks = hot_blocks.cache()
+
+    text = body.select(*keys, "block", "line_no", decoded_text(F.col("line")).alias("text"))
+    cold = (
+        text.join(hot_blocks.select(*keys, "block"), on=keys + ["block"], how="left_anti")
+        .where(F.col("text") != F.lit(""))
+        .select(*keys, "line_no", F.col("text").alias("record"))
+    )
+    hot = text.join(hot_blocks, on=keys + ["block"], how="inner")
+    hot = hot.withColumn("e0", ends_inside(F.col("text"), from_inside=False))
+    hot = hot.withColumn("e1", ends_inside(F.col("text"), from_inside=True))
+    records = cold.unionByName(_hot_records(hot, keys))
     return records.select(
         "stage",
         "file_name",
@@ -175,6 +261,11 @@ def assemble_records(
     )
 
 
+def resolve_local(df: DataFrame) -> DataFrame:
+    """A small, counted plan as a local relation."""
+    return df.sparkSession.createDataFrame(df.collect(), df.schema)
+
+
 def validate_records(records: DataFrame, fields: Sequence[str], max_chars: int) -> DataFrame:
     """Split records into fields and classify them.
 

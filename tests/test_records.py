@@ -30,6 +30,8 @@ CASES = {
     "escaped_end": [HEADER, b'1,"ab""', b'cd",3'],
     "header_only": [HEADER],
     "empty_quoted": [HEADER, b'"",NULL,"NULL"'],
+    "long_field": [HEADER, b'1,"a', b"b", b"c", b"", b"d", b"e", b"f", b'g",3', b"4,5,6"],
+    "long_unclosed": [HEADER, b"1,2,3", b'4,"x', b"y", b"z", b"w", b"v"],
 }
 
 
@@ -83,6 +85,8 @@ def test_specific_outcomes(spark):
     assert by[("counts", 2)]["reason"] == "FIELD_COUNT"
     assert by[("unclosed_to_end", 3)]["record"] == '4,"5\n6,7\n8'
     assert ("header_only", 1) not in by
+    assert by[("long_field", 2)]["values"] == ["1", "a\nb\nc\n\nd\ne\nf\ng", "3"]
+    assert by[("long_field", 10)]["accepted"] is True
     assert ("blank_between", 3) not in by and ("blank_between", 4) not in by
     assert by[("blank_between", 5)]["accepted"] is True
 
@@ -135,3 +139,13 @@ def test_one_hot_file_is_spread_over_blocks(spark):
     assert "block" in plan
     accepted = parsed.where(F.col("accepted")).count()
     assert accepted == sum(1 for _, _, f in expected if len(f) == 3)
+
+
+def test_large_hot_block_list_uses_a_shuffle_join(spark, monkeypatch):
+    """Beyond the broadcast limit the hot-block list is joined without a
+    broadcast; the records are the same."""
+    from stagecraft.operators import records as R
+
+    monkeypatch.setattr(R, "BROADCAST_HOT_BLOCKS", 0)
+    parsed = parse_lines(_lines_df(spark, CASES), ("a", "b", "c"), block_lines=2)
+    assert _actual(parsed, 3) == _expected(CASES, 3)
