@@ -289,3 +289,35 @@ def current_version(df: DataFrame) -> DataFrame:
         "left_semi",
     )
     return joined
+
+
+# A raw trip time: date, time and up to six fractional digits.
+TRIP_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
+
+
+def _trip_time(col: str) -> Column:
+    text = F.col(col)
+    return F.when(text.rlike(TRIP_TIME_PATTERN), F.try_to_timestamp(text)).cast("timestamp_ntz")
+
+
+def trip_time_checks(trips: DataFrame, city: str, month_offset: int) -> DataFrame:
+    """Plausibility of the raw trip times, per source file.
+
+    ``bad_times``: rows whose start or end is missing or not a valid
+    ``YYYY-MM-DD HH:MM:SS[.ffffff]`` time; ``end_before_start``;
+    ``over_a_day``: rides longer than 24 hours; ``outside_month``: starts whose
+    ``YYYYMM`` differs from the month in the file name. One aggregate, partial
+    before the shuffle, so a file holding most rows is still spread.
+    """
+    start, end = _trip_time("started_at"), _trip_time("ended_at")
+    both = start.isNotNull() & end.isNotNull()
+    month = F.date_format(start, "yyyyMM")
+    return trips.groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("num_rows"),
+        F.count_if(~both).alias("bad_times"),
+        F.count_if(both & (end < start)).alias("end_before_start"),
+        F.count_if(both & (end > F.timestamp_add("HOUR", F.lit(24), start))).alias("over_a_day"),
+        F.count_if(start.isNotNull() & (month != month_of_file(month_offset))).alias(
+            "outside_month"
+        ),
+    ).select(F.lit(city).alias("city"), "*")

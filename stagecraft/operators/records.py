@@ -236,9 +236,10 @@ def assemble_records(
     spans = body.groupBy(*keys).agg(F.max("block").alias("last_block"))
 
     hot_blocks = block_states(qtext, spans, keys)
-    n_hot = hot_blocks.count()
-    if n_hot <= BROADCAST_HOT_BLOCKS:
-        hot_blocks = F.broadcast(resolve_local(hot_blocks))
+    # One pass decides: at most the limit (plus one, to tell) rows come back.
+    found = hot_blocks.limit(BROADCAST_HOT_BLOCKS + 1).collect()
+    if len(found) <= BROADCAST_HOT_BLOCKS:
+        hot_blocks = F.broadcast(spark_local(hot_blocks, found))
     else:
         hot_blocks = hot_blocks.cache()
 
@@ -261,9 +262,9 @@ def assemble_records(
     )
 
 
-def resolve_local(df: DataFrame) -> DataFrame:
-    """A small, counted plan as a local relation."""
-    return df.sparkSession.createDataFrame(df.collect(), df.schema)
+def spark_local(df: DataFrame, rows: list) -> DataFrame:
+    """Rows already fetched from a small plan, as a local relation."""
+    return df.sparkSession.createDataFrame(rows, df.schema)
 
 
 def validate_records(records: DataFrame, fields: Sequence[str], max_chars: int) -> DataFrame:

@@ -282,3 +282,11 @@ def current_trips_ny(spark: SparkSession, folder: str) -> DataFrame:
 def current_weather_obs(spark: SparkSession, folder: str) -> DataFrame:
     """Weather observations of the latest load of each yearly file."""
     return audit.current_version(_t(spark, folder, "weather_obs"))
+
+
+def trip_time_checks(spark: SparkSession, folder: str) -> DataFrame:
+    """Per city and source file: rows with unusable, reversed, over-a-day or
+    out-of-month trip times."""
+    ny = audit.trip_time_checks(_t(spark, folder, "trips_ny"), "NY", audit.NY_MONTH_OFFSET)
+    jc = audit.trip_time_checks(_t(spark, folder, "trips_jc"), "JC", audit.JC_MONTH_OFFSET)
+    return ny.unionByName(jc)
