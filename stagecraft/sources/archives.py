@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from ..feeds import JC_ARCHIVE_TEMPLATES, STAGE_ROOTS
 from ..functions.paths import last_segment
-from ..operators.loading import csv_member_rule, zip_member_select
+from ..operators.loading import csv_member_rule, resolve_small, zip_member_select
 
 CHUNK_BYTES = 1 << 20
 LINE_BATCH = 8192
@@ -229,10 +229,15 @@ def extract_and_land(archives: DataFrame, landing_dir: str, members: str = "firs
 
 
 def _gzip_chunks(zf: zipfile.ZipFile, member: str) -> Iterator[bytes]:
+    with zf.open(member) as src:
+        yield from _gzip_stream(src)
+
+
+def _gzip_stream(src) -> Iterator[bytes]:
+    """Gzip a byte stream in bounded chunks, with a fixed header time so equal
+    content gives equal bytes."""
     buf = io.BytesIO()
-    with zf.open(member) as src, gzip.GzipFile(
-        filename="", mode="wb", fileobj=buf, mtime=0
-    ) as gz:
+    with gzip.GzipFile(filename="", mode="wb", fileobj=buf, mtime=0) as gz:
         while True:
             chunk = src.read(CHUNK_BYTES)
             if not chunk:
@@ -245,6 +250,69 @@ def _gzip_chunks(zf: zipfile.ZipFile, member: str) -> Iterator[bytes]:
     yield buf.getvalue()
 
 
+def stage_put(files: DataFrame, stage_dir: str, compress: bool = True,
+              partitions: int | None = None) -> DataFrame:
+    """Land files in a stage under their own names, replacing earlier copies.
+
+    ``files`` has a ``path`` column. With ``compress`` each file is written
+    gzip-compressed as ``<name>.gz`` (fixed header time: equal content, equal
+    bytes); a name already ending in ``.gz`` is copied as it is. Writes go to
+    a temporary name first. Output: ``source, target, size, status``.
+    """
+    target_dir = stage_dir.rstrip("/")
+
+    def put(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            out = []
+            for path in batch["path"]:
+                name = path.rsplit("/", 1)[-1]
+                gzip_it = compress and not name.endswith(".gz")
+                target = f"{target_dir}/{name}.gz" if gzip_it else f"{target_dir}/{name}"
+                with _open_input(path) as src:
+                    chunks = (
+                        _gzip_stream(src)
+                        if gzip_it
+                        else iter(lambda: src.read(CHUNK_BYTES), b"")
+                    )
+                    size = _write_atomically(target, chunks)
+                out.append((path, target, size, "UPLOADED"))
+            yield pd.DataFrame(out, columns=["source", "target", "size", "status"])
+
+    n = partitions or max(1, files.sparkSession.sparkContext.defaultParallelism)
+    return files.select("path").repartition(n, "path").mapInPandas(
+        put, "source string, target string, size long, status string"
+    )
+
+
+def land_monthly_archives(spark: SparkSession, start: str, end: str, base_uri: str,
+                          fetch_dir: str, landing_dir: str) -> DataFrame:
+    """Fetch, unpack and land each month's archive as one job.
+
+    One row per month: ``yyyymm, archive, status, member, landed_name``;
+    unavailable months are reported, not errors. Fetched archives are kept in
+    ``fetch_dir``; the first CSV member of each is landed gzip-compressed in
+    ``landing_dir``.
+    """
+    months = month_range(spark, start, end)
+    # One row per month: resolved once, so the fetch runs exactly once.
+    fetched = resolve_small(archive_fetch(months, base_uri, fetch_dir))
+    ok = fetched.where(F.col("status") == "FETCHED").select(
+        F.concat(F.lit(fetch_dir.rstrip("/") + "/"), F.col("archive")).alias("path")
+    )
+    landed = extract_and_land(ok, landing_dir, members="first").select(
+        F.col("archive").alias("_archive"),
+        F.col("member"),
+        F.col("landed_name"),
+        F.col("status").alias("_land_status"),
+    )
+    joined = fetched.join(landed, fetched["archive"] == landed["_archive"], "left")
+    status = F.when(F.col("_land_status").isNotNull(), F.col("_land_status")).otherwise(
+        F.col("status")
+    )
+    return joined.select("yyyymm", "archive", status.alias("status"), "member",
+                         "landed_name").orderBy("yyyymm")
+
+
 # ---------------------------------------------------------------- physical lines of real files
 
 
@@ -263,13 +331,14 @@ LINES_DDL = "stage string, file_name string, member string, line_no long, line b
 
 
 def file_lines(files: DataFrame, stage: str, archives: bool = False,
-               partitions: int | None = None) -> DataFrame:
+               partitions: int | None = None, members: str = "all") -> DataFrame:
     """Physical lines of staged files: ``stage, file_name, member, line_no, line``.
 
     ``files`` has ``path`` (where to read) and ``file_name`` (the path inside
-    the stage). Gzip files are decompressed by name; with ``archives`` every
-    CSV member of each ZIP archive is read. Each task streams one file at a
-    time and yields bounded batches.
+    the stage). Gzip files are decompressed by name; with ``archives`` the CSV
+    members of each ZIP archive are read: ``members="all"``, or ``"first"``
+    for only the first in archive order. Each task streams one file at a time
+    and yields bounded batches.
     """
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -278,7 +347,8 @@ def file_lines(files: DataFrame, stage: str, archives: bool = False,
                 with _open_input(path) as raw:
                     if archives:
                         with zipfile.ZipFile(raw) as zf:
-                            for member in _csv_members(zf.namelist()):
+                            chosen = _csv_members(zf.namelist())
+                            for member in chosen[:1] if members == "first" else chosen:
                                 with zf.open(member) as src:
                                     yield from _numbered(src, stage, file_name, member)
                     elif path.endswith(".gz"):

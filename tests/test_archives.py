@@ -91,3 +91,43 @@ def test_list_stage_keeps_names_and_matches_whole_path(spark, scratch):
     assert all(r["md5"] == hashlib.md5(b"x").hexdigest() for r in rows)
     picked = list_stage(spark, root, "landing", pattern=r".*JC-202[4-9][0-9]{2}-citibike-tripdata\.csv\.gz")
     assert picked.count() == 1
+
+
+def test_first_member_lines_only(spark, scratch):
+    z = os.path.join(scratch, "JC-202401-citibike-tripdata.zip")
+    _zip(z, [("__MACOSX/._a.csv", b"x"), ("a.csv", b"h\n1"), ("b.csv", b"h\n2")])
+    files = spark.createDataFrame([(z, os.path.basename(z))], "path string, file_name string")
+    rows = archives.file_lines(files, "tripdata", archives=True, members="first").collect()
+    assert {r["member"] for r in rows} == {"a.csv"}
+
+
+def test_stage_put_compresses_and_replaces(spark, scratch):
+    src = os.path.join(scratch, "JC-202401-citibike-tripdata.csv")
+    with open(src, "wb") as fh:
+        fh.write(CSV)
+    stage = os.path.join(scratch, "stage")
+    files = spark.createDataFrame([(src,)], "path string")
+    out = archives.stage_put(files, stage).collect()
+    target = os.path.join(stage, "JC-202401-citibike-tripdata.csv.gz")
+    assert out[0]["target"] == target and out[0]["status"] == "UPLOADED"
+    first = open(target, "rb").read()
+    assert gzip.decompress(first) == CSV
+    archives.stage_put(files, stage).collect()
+    assert open(target, "rb").read() == first
+    assert sorted(os.listdir(stage)) == ["JC-202401-citibike-tripdata.csv.gz"]
+
+
+def test_land_monthly_archives(spark, scratch):
+    src = os.path.join(scratch, "source")
+    os.makedirs(src)
+    _zip(os.path.join(src, "JC-202401-citibike-tripdata.csv.zip"), [("JC-202401-citibike-tripdata.csv", CSV)])
+    _zip(os.path.join(src, "JC-202402-citibike-tripdata.zip"), [("readme.txt", b"r")])
+    out = {r["yyyymm"]: r for r in archives.land_monthly_archives(
+        spark, "202401", "202403", f"file://{src}", os.path.join(scratch, "fetched"),
+        os.path.join(scratch, "landing")).collect()}
+    assert out["202401"]["status"] == "LANDED"
+    assert out["202401"]["member"] == "JC-202401-citibike-tripdata.csv"
+    assert out["202402"]["status"] == "NO_CSV"
+    assert out["202403"]["status"] == "UNAVAILABLE"
+    landed = os.path.join(scratch, "landing", "JC-202401-citibike-tripdata.csv.gz")
+    assert gzip.decompress(open(landed, "rb").read()) == CSV
