@@ -84,7 +84,8 @@ def lines_of_files(lines: DataFrame, files: DataFrame, feed: Feed) -> DataFrame:
     chosen = files.select(F.lit(feed.stage).alias("stage"), "file_name").distinct()
     picked = lines.join(chosen, on=["stage", "file_name"], how="left_semi")
     if feed.members is not None:
-        picked = picked.where(csv_member_rule(F.col("member")))
+        unreadable_marker = F.col("line_no") == F.lit(0)
+        picked = picked.where(csv_member_rule(F.col("member")) | unreadable_marker)
     return picked
 
 
@@ -122,13 +123,28 @@ def rejected_rows(parsed: DataFrame, table_name: str) -> DataFrame:
     )
 
 
+UNREADABLE = "source object could not be read"
+
+
+def unreadable_files(lines: DataFrame) -> DataFrame:
+    """Files a reader could not read: ``file_name, reason`` (marker line 0)."""
+    return (
+        lines.where(F.col("line_no") == F.lit(0))
+        .groupBy("file_name")
+        .agg(F.min(F.col("line").cast("string")).alias("reason"))
+    )
+
+
 def load_history_rows(
-    parsed: DataFrame, files: DataFrame, table_name: str, load_ts: Column
+    parsed: DataFrame, files: DataFrame, table_name: str, load_ts: Column,
+    unreadable: DataFrame | None = None,
 ) -> DataFrame:
     """One history row per attempted file, including files with no records.
 
     ``row_parsed = row_count + error_count``; the first error is the one of
-    the earliest rejected record (by member, then line).
+    the earliest rejected record (by member, then line). A file that could
+    not be read is ``LOAD_FAILED``: whatever was parsed from it before the
+    failure counts as errors (at least one), and nothing of it is loaded.
     """
     per_file = parsed.groupBy("file_name").agg(
         F.count_if(F.col("accepted")).alias("row_count"),
@@ -140,6 +156,21 @@ def load_history_rows(
     )
     attempted = files.select("file_name", "md5").distinct()
     joined = attempted.join(per_file, on="file_name", how="left")
+    if unreadable is not None:
+        joined = joined.join(unreadable, on="file_name", how="left")
+        failed = F.col("reason").isNotNull()
+        parsed_n = F.coalesce(F.col("row_count"), F.lit(0)) + F.coalesce(F.col("error_count"), F.lit(0))
+        joined = joined.select(
+            "file_name",
+            "md5",
+            F.when(failed, F.lit(0)).otherwise(F.col("row_count")).alias("row_count"),
+            F.when(failed, F.greatest(parsed_n, F.lit(1))).otherwise(F.col("error_count")).alias(
+                "error_count"
+            ),
+            F.when(failed, F.concat(F.lit(UNREADABLE + ": "), F.col("reason"))).otherwise(
+                F.col("first_error_message")
+            ).alias("first_error_message"),
+        )
     rows = F.coalesce(F.col("row_count"), F.lit(0)).cast("long")
     errors = F.coalesce(F.col("error_count"), F.lit(0)).cast("long")
     status = (
@@ -201,11 +232,14 @@ def plan_feed_load(
     files = resolve_small(files_to_load(listing, history, feed, roots))
     picked = lines_of_files(lines, files, feed)
     parsed = parse_lines(picked, feed.fields, feed.header_lines, MAX_FIELD_CHARS, block_lines)
+    # Files that could not be read: few, so listed once and kept local.
+    unreadable = resolve_small(unreadable_files(picked))
+    loadable = parsed.join(unreadable.select("file_name"), on="file_name", how="left_anti")
     return FeedLoad(
         feed=feed,
         files=files,
         parsed=parsed,
-        rows=accepted_rows(parsed, feed.fields, ts),
+        rows=accepted_rows(loadable, feed.fields, ts),
         rejects=rejected_rows(parsed, feed.table_name),
-        history=load_history_rows(parsed, files, feed.table_name, ts),
+        history=load_history_rows(parsed, files, feed.table_name, ts, unreadable),
     )

@@ -25,6 +25,7 @@ from __future__ import annotations
 
 import datetime as dt
 import time
+import uuid
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -36,6 +37,7 @@ from ..feeds import FEEDS_BY_TABLE, STAGE_ROOTS, Feed
 from ..operators import loading
 from ..schemas import (
     HISTORY_SCHEMA,
+    LINES_SCHEMA,
     QUARANTINE_SCHEMA,
     RUN_LOG_SCHEMA,
     RUN_LOG_WIDTHS,
@@ -279,6 +281,18 @@ class Bronze:
             self.log(feed_task(feed), "SUCCEEDED", f"files={n_files} rows={rows} rejected={errors}")
         return LoadResult(table_name, load_id, n_files, rows, errors)
 
+    def stage_lines(self, lines: DataFrame) -> DataFrame:
+        """Write physical lines read from files once, as Parquet below the
+        layer's root, and read them back.
+
+        Parsing reads its input several times (quoted lines, file spans,
+        cold and hot blocks); staging decompresses each file once and cuts
+        the lineage back to the source files.
+        """
+        path = f"{self.root}/staging/lines-{uuid.uuid4().hex}"
+        lines.write.parquet(path)
+        return self.spark.read.schema(LINES_SCHEMA).parquet(path)
+
     def load_rows(self, result: LoadResult) -> DataFrame:
         """The rows a load appended (empty when nothing was loaded)."""
         df = self.table(result.table_name, with_load_id=True)

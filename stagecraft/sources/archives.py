@@ -16,10 +16,11 @@ import urllib.error
 import urllib.request
 import uuid
 import zipfile
+import zlib
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..feeds import JC_ARCHIVE_TEMPLATES, STAGE_ROOTS
@@ -29,6 +30,9 @@ from ..operators.loading import csv_member_rule, resolve_small, zip_member_selec
 CHUNK_BYTES = 1 << 20
 LINE_BATCH = 8192
 
+# Line number of the marker row reporting a file that could not be read.
+UNREADABLE_LINE_NO = 0
+
 
 # ---------------------------------------------------------------- months
 
@@ -341,21 +345,33 @@ def file_lines(files: DataFrame, stage: str, archives: bool = False,
     and yields bounded batches.
     """
 
+    def one_file(path: str, file_name: str) -> Iterator[pd.DataFrame]:
+        with _open_input(path) as raw:
+            if archives:
+                with zipfile.ZipFile(raw) as zf:
+                    chosen = _csv_members(zf.namelist())
+                    for member in chosen[:1] if members == "first" else chosen:
+                        with zf.open(member) as src:
+                            yield from _numbered(src, stage, file_name, member)
+            elif path.endswith(".gz"):
+                with gzip.GzipFile(fileobj=raw) as src:
+                    yield from _numbered(src, stage, file_name, None)
+            else:
+                yield from _numbered(io.BufferedReader(raw, CHUNK_BYTES), stage, file_name, None)
+
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for path, file_name in zip(batch["path"], batch["file_name"]):
-                with _open_input(path) as raw:
-                    if archives:
-                        with zipfile.ZipFile(raw) as zf:
-                            chosen = _csv_members(zf.namelist())
-                            for member in chosen[:1] if members == "first" else chosen:
-                                with zf.open(member) as src:
-                                    yield from _numbered(src, stage, file_name, member)
-                    elif path.endswith(".gz"):
-                        with gzip.GzipFile(fileobj=raw) as src:
-                            yield from _numbered(src, stage, file_name, None)
-                    else:
-                        yield from _numbered(raw, stage, file_name, None)
+                try:
+                    yield from one_file(path, file_name)
+                except (OSError, EOFError, zipfile.BadZipFile, zlib.error) as err:
+                    # A file that cannot be read is reported, not fatal: one
+                    # marker line 0 carries the reason (lines start at 1).
+                    reason = f"{type(err).__name__}: {err}".encode()
+                    yield pd.DataFrame(
+                        [(stage, file_name, None, UNREADABLE_LINE_NO, reason)],
+                        columns=["stage", "file_name", "member", "line_no", "line"],
+                    )
 
     n = partitions or max(1, files.sparkSession.sparkContext.defaultParallelism)
     return files.select("path", "file_name").repartition(n, "path").mapInPandas(read, LINES_DDL)
@@ -381,6 +397,54 @@ def file_md5(files: DataFrame, partitions: int | None = None) -> DataFrame:
     return files.select("path").repartition(n, "path").mapInPandas(digest, "path string, md5 string")
 
 
+def text_lines(spark: SparkSession, files: DataFrame, stage: str, staging_dir: str) -> DataFrame:
+    """Physical lines of gzip or plain text files, read by Spark's text source.
+
+    The JVM reads and decompresses (gzip by extension); lines split on
+    ``\n`` only, so a trailing ``\r`` stays for the parser to drop. Rows are
+    staged once as Parquet with their position in the scan; line numbers
+    then come from small aggregates: per file split (``file_block_start``),
+    its first position and line count, summed over the earlier splits of the
+    file. A large plain file split over many tasks is numbered exactly; no
+    line is shuffled. ``files`` has ``path`` and ``file_name`` columns.
+    """
+    names = files.select(F.col("path").alias("_path"), "file_name")
+    paths = [r[0] for r in names.select("_path").distinct().collect()]
+    if not paths:
+        return spark.createDataFrame([], LINES_DDL)
+    raw = spark.read.option("lineSep", "\n").text(paths).select(
+        F.col("_metadata.file_path").alias("_file_path"),
+        F.col("_metadata.file_block_start").alias("_split"),
+        F.monotonically_increasing_id().alias("_pos"),
+        F.col("value").cast("binary").alias("line"),
+    )
+    raw.write.parquet(staging_dir)
+    staged = spark.read.parquet(staging_dir)
+    splits = staged.groupBy("_file_path", "_split").agg(
+        F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_n")
+    )
+    before = F.sum("_n").over(
+        Window.partitionBy("_file_path").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
+    )
+    splits = splits.withColumn("_before", F.coalesce(before, F.lit(0)))
+    numbered = staged.join(F.broadcast(splits) if len(paths) <= 10_000 else splits,
+                           on=["_file_path", "_split"])
+    # Spark reports local paths as file:/..., the manifest may not.
+    # and percent-encodes names ("+" is kept literally, so protect it first).
+    local = F.regexp_replace(F.col("_file_path"), "^file:(//)?", "")
+    key = F.url_decode(F.replace(local, F.lit("+"), F.lit("%2B")))
+    keyed_names = names.select(F.regexp_replace("_path", "^file:(//)?", "").alias("_key"),
+                               "file_name")
+    out = numbered.join(keyed_names, key == F.col("_key"))
+    return out.select(
+        F.lit(stage).alias("stage"),
+        "file_name",
+        F.lit(None).cast("string").alias("member"),
+        (F.col("_before") + F.col("_pos") - F.col("_first") + 1).alias("line_no"),
+        "line",
+    )
+
+
 def staged_files(listing: DataFrame, stage: str, roots=STAGE_ROOTS) -> DataFrame:
     """``path`` and ``file_name`` of a listing's files, ready for :func:`file_lines`."""
     root = roots[stage]

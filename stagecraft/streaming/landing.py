@@ -3,8 +3,9 @@
 The landing folder is read as a Structured Streaming file source
 (``binaryFile``, metadata columns only, so file contents are not read by the
 stream itself). Each micro-batch names the newly seen files; ``foreachBatch``
-hashes them on the executors, reads their lines and runs the feed's
-incremental load through the raw layer's commit protocol. The stream
+hashes them on the executors, reads their lines with Spark's text source
+(falling back to a file-by-file reader that isolates unreadable files) and
+runs the feed's incremental load through the raw layer's commit protocol. The stream
 checkpoint remembers which files were seen; the load history remembers which
 contents were loaded, so a batch replayed after a restart loads nothing twice.
 """
@@ -12,6 +13,7 @@ contents were loaded, so a batch replayed after a restart loads nothing twice.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +21,7 @@ from pyspark.sql import functions as F
 from ..feeds import JC_TRIPS, Feed
 from ..functions.paths import full_match
 from ..plans.bronze import Bronze, LoadResult
-from ..sources.archives import file_lines, file_md5
+from ..sources.archives import file_lines, file_md5, text_lines
 
 
 # Columns of Spark's binaryFile source.
@@ -63,7 +65,16 @@ def landing_stream_load(
             "last_modified",
             F.lit(feed.stage).alias("stage"),
         )
-        lines = file_lines(hashed.select("path", "file_name"), feed.stage)
+        manifest = hashed.select("path", "file_name")
+        try:
+            # Spark's text source reads and decompresses in the JVM.
+            staging = f"{bronze.root}/staging/text-{uuid.uuid4().hex}"
+            lines = text_lines(spark, manifest, feed.stage, staging)
+        except Exception:
+            # A file the text source cannot read fails its whole batch; read
+            # the batch again file by file so the bad file is reported and
+            # the others load.
+            lines = bronze.stage_lines(file_lines(manifest, feed.stage))
         ts = load_ts or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         results.append(bronze.load(feed, listing, lines, ts, roots={feed.stage: root}))
 

@@ -131,3 +131,63 @@ def test_land_monthly_archives(spark, scratch):
     assert out["202403"]["status"] == "UNAVAILABLE"
     landed = os.path.join(scratch, "landing", "JC-202401-citibike-tripdata.csv.gz")
     assert gzip.decompress(open(landed, "rb").read()) == CSV
+
+
+def test_corrupt_file_is_reported_and_the_rest_loads(spark, scratch):
+    import datetime as dt
+
+    from stagecraft import feeds
+    from stagecraft.plans.bronze import Bronze
+    from stagecraft.schemas import LISTING_SCHEMA
+
+    land = os.path.join(scratch, "landing")
+    os.makedirs(land)
+    good = os.path.join(land, "JC-202401-citibike-tripdata.csv.gz")
+    row = b"1,classic_bike,2024-01-01 00:00:00,2024-01-01 00:10:00,a,b,c,d,1,2,3,4,member"
+    with gzip.open(good, "wb") as fh:
+        fh.write(b"header\n" + row + b"\n" + row)
+    bad = os.path.join(land, "JC-202402-citibike-tripdata.csv.gz")
+    with open(bad, "wb") as fh:
+        # Made-up damaged bytes: a gzip header followed by garbage.
+        fh.write(b"\x1f\x8b\x08\x00" + b"\x00" * 6 + b"not deflate data at all")
+    roots = {"landing": land + "/"}
+    listing = spark.createDataFrame(
+        [(p, 1, os.path.basename(p), "x", "landing") for p in (good, bad)], LISTING_SCHEMA
+    )
+    bronze = Bronze(spark, os.path.join(scratch, "bronze")).create()
+    lines = bronze.stage_lines(
+        archives.file_lines(archives.staged_files(listing, "landing", roots), "landing")
+    )
+    result = bronze.load(feeds.JC_TRIPS, listing, lines, dt.datetime(2026, 1, 4, 3), roots=roots)
+    assert result.rows_loaded == 2 and result.files == 2
+    hist = {r["file_name"]: r for r in bronze.history(feeds.JC_TRIPS.table_name).collect()}
+    failed = hist["JC-202402-citibike-tripdata.csv.gz"]
+    assert failed["status"] == "LOAD_FAILED" and failed["row_count"] == 0
+    assert failed["row_parsed"] == failed["error_count"] >= 1
+    assert failed["first_error_message"].startswith("source object could not be read")
+    assert hist["JC-202401-citibike-tripdata.csv.gz"]["status"] == "LOADED"
+
+
+def test_text_lines_match_python_reader(spark, scratch):
+    """The JVM line reader numbers lines like the Python reader, including a
+    plain file split over several tasks and a name with '+' and a space."""
+    src = os.path.join(scratch, "in")
+    os.makedirs(src)
+    body = b"".join(b"%d,x,\"q\"\r\n" % i if i % 7 else b"%d,y\n" % i for i in range(1, 3001))
+    with gzip.open(os.path.join(src, "JC-202401-citibike-tripdata.csv.gz"), "wb") as fh:
+        fh.write(b"head\n" + body)
+    with open(os.path.join(src, "a+b c.csv"), "wb") as fh:
+        fh.write(b"head\n" + body + b"last-no-newline")
+    paths = [os.path.join(src, n) for n in sorted(os.listdir(src))]
+    files = spark.createDataFrame([(p, os.path.basename(p)) for p in paths],
+                                  "path string, file_name string")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8192")
+    try:
+        fast = archives.text_lines(spark, files, "landing", os.path.join(scratch, "staging"))
+        got = sorted((r["file_name"], r["line_no"], bytes(r["line"])) for r in fast.collect())
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    slow = archives.file_lines(files, "landing")
+    want = sorted((r["file_name"], r["line_no"], bytes(r["line"])) for r in slow.collect())
+    assert got == want
+    assert len(got) == 2 * 3001 + 1
