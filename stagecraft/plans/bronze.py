@@ -64,6 +64,7 @@ COMMIT_SCHEMA = T.StructType(
         T.StructField("rows_loaded", T.LongType(), False),
         T.StructField("rows_rejected", T.LongType(), False),
         T.StructField("committed_at", T.TimestampNTZType(), False),
+        T.StructField("location", T.StringType(), True),
     ]
 )
 GENERATION_SCHEMA = T.StructType(
@@ -171,8 +172,20 @@ class Bronze:
         return df.join(ids, on="load_id", how="left_semi")
 
     def table(self, table_name: str, with_load_id: bool = False) -> DataFrame:
-        """Committed rows of a raw table."""
-        df = self._read_committed("tables", table_name, TABLE_SCHEMAS[table_name])
+        """Committed rows of a raw table: its own loads plus adopted tables."""
+        schema = TABLE_SCHEMAS[table_name]
+        df = self._read_committed("tables", table_name, schema)
+        adopted = (
+            self.commits(table_name)
+            .where(F.col("location").isNotNull())
+            .select("load_id", "location")
+            .collect()
+        )
+        for load_id, location in adopted:
+            rows = self.spark.read.parquet(location).select(
+                [F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields]
+            )
+            df = df.unionByName(rows.withColumn("load_id", F.lit(load_id).cast("long")))
         return df if with_load_id else df.drop("load_id")
 
     def history(self, table_name: str | None = None) -> DataFrame:
@@ -198,9 +211,9 @@ class Bronze:
         return int(time.time() * 1000)
 
     def _commit(self, table_name: str, load_id: int, load_ts, files: int, rows: int,
-                rejected: int) -> None:
+                rejected: int, location: str | None = None) -> None:
         row = self.spark.createDataFrame(
-            [(load_id, load_ts, files, rows, rejected, _utcnow())], COMMIT_SCHEMA
+            [(load_id, load_ts, files, rows, rejected, _utcnow(), location)], COMMIT_SCHEMA
         )
         row.coalesce(1).write.mode("append").parquet(self._gen_dir("commits", table_name))
 
@@ -230,6 +243,21 @@ class Bronze:
         row = written.agg(F.count(F.lit(1)), F.max("load_ts")).first()
         self._commit(table_name, load_id, row[1], 0, int(row[0]), 0)
 
+    def adopt_table(self, table_name: str, location: str) -> None:
+        """Adopt an existing Parquet table as one baseline load, by reference.
+
+        Nothing is copied: the commit records the location, and reads of the
+        table include it (cast to the declared schema). Rows keep their own
+        ``load_ts``; the commit records the newest. A reset of the table drops
+        the reference and leaves the files alone.
+        """
+        schema = TABLE_SCHEMAS[table_name]
+        rows = self.spark.read.parquet(location).select(
+            [F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields]
+        )
+        stats = rows.agg(F.count(F.lit(1)), F.max("load_ts")).first()
+        self._commit(table_name, self._next_load_id(), stats[1], 0, int(stats[0]), 0, location)
+
     def _append(self, kind: str, table_name: str, rows: DataFrame, load_id: int,
                 coalesce: int | None = None) -> None:
         path = f"{self._gen_dir(kind, table_name)}/load_id={load_id}"

@@ -3,7 +3,8 @@
 Each function takes ``(spark, folder)``. Jobs with side effects build a fresh
 raw layer (:class:`~stagecraft.plans.bronze.Bronze`) under the session's shared
 checkpoint folder, adopt the folder's load history (and, where the job needs
-them, its raw tables), run, and return what they did as a DataFrame.
+them, its raw tables, by reference), run, and return what they did as a
+DataFrame.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from .. import feeds as FD
 from ..session import scratch_path
 from ..sources import archives
-from ..sources.tables import read_raw_table, read_table
+from ..sources.tables import RAW_TABLE_FILES, read_table, table_path
 from ..streaming.change_feed import consume_changes
 from . import refresh
 from .bronze import Bronze
@@ -83,13 +84,13 @@ def reset_bronze_table(spark: SparkSession, folder: str,
                        table_name: str = FD.JC_TRIPS.table_name) -> DataFrame:
     """Rerun setup with replace on one raw table of an adopted layer."""
     bronze = seeded_bronze(spark, folder, "reset")
-    bronze.import_table(table_name, read_raw_table(spark, folder, table_name))
+    bronze.adopt_table(table_name, table_path(folder, RAW_TABLE_FILES[table_name]))
     return bronze.reset(table_name)
 
 
 def _change_feed(spark: SparkSession, folder: str, table_name: str) -> DataFrame:
     bronze = Bronze(spark, scratch_path(spark, "change-feed")).create()
-    bronze.import_table(table_name, read_raw_table(spark, folder, table_name))
+    bronze.adopt_table(table_name, table_path(folder, RAW_TABLE_FILES[table_name]))
     return consume_changes(bronze, table_name, consumer="weather", offset=None)
 
 

@@ -155,3 +155,24 @@ def test_failed_weather_load_keeps_positions(spark, bronze, monkeypatch):
     assert before == refresh.Positions()
     monkeypatch.undo()
     assert bronze.run_log().where(F.col("outcome") == "FAILED").count() == 1
+
+
+def test_adopted_table_is_read_by_reference(spark, bronze, scratch):
+    import os
+
+    from stagecraft.schemas import TRIP_SCHEMA
+
+    rows = [tuple([str(i)] + [None] * 12 + ["JC-202401-citibike-tripdata.csv.gz", TS1])
+            for i in range(4)]
+    path = os.path.join(scratch, "existing")
+    spark.createDataFrame(rows, TRIP_SCHEMA).write.parquet(path)
+    before = sorted(os.listdir(path))
+    bronze.adopt_table(JC, path)
+    assert bronze.table(JC).count() == 4
+    assert not os.path.exists(os.path.join(bronze.root, "tables", "trips_jc", "gen=0", "load_id=0"))
+    assert consume_changes(bronze, JC, "c3").count() == 4
+    assert consume_changes(bronze, JC, "c4", offset=TS1).count() == 0
+    out = bronze.reset(JC).first()
+    assert out["rows_removed"] == 4
+    assert bronze.table(JC).count() == 0
+    assert sorted(os.listdir(path)) == before
