@@ -24,8 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..feeds import JC_ARCHIVE_TEMPLATES, STAGE_ROOTS
-from ..functions.paths import last_segment
-from ..operators.loading import csv_member_rule, resolve_small, zip_member_select
+from ..operators.loading import resolve_small, zip_member_select
 
 CHUNK_BYTES = 1 << 20
 LINE_BATCH = 8192
@@ -454,14 +453,3 @@ def staged_files(listing: DataFrame, stage: str, roots=STAGE_ROOTS) -> DataFrame
         F.substring(F.col("name"), len(root) + 1, 1 << 30).alias("file_name"),
     )
 
-
-__all__ = [
-    "archive_fetch",
-    "csv_member_rule",
-    "extract_and_land",
-    "file_lines",
-    "land_plan",
-    "last_segment",
-    "month_range",
-    "staged_files",
-]
