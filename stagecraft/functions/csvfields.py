@@ -65,10 +65,26 @@ def ends_inside(text: Column, from_inside: bool) -> Column:
 
 
 def unquote(token: Column) -> Column:
-    """The value of one raw token: quotes removed and ``""`` unescaped."""
+    """The value of one raw token: quotes removed and ``""`` unescaped.
+
+    A token that is just a quoted value (it ends with its closing quote and
+    holds only doubled quotes inside) is unquoted with plain string functions;
+    only the rare other shapes (text after the closing quote, an unclosed
+    quote) go through the regular expressions.
+    """
+    inner = F.substring(token, F.lit(2), F.length(token) - 2)
+    simple = (
+        (F.length(token) >= 2)
+        & token.endswith('"')
+        & (F.instr(F.replace(inner, F.lit('""'), F.lit("")), '"') == 0)
+    )
     body = F.replace(F.regexp_extract(token, _QUOTED_BODY, 1), F.lit('""'), F.lit('"'))
     tail = F.regexp_extract(token, _QUOTED_TAIL, 1)
-    return F.when(token.startswith('"'), F.concat(body, tail)).otherwise(token)
+    return (
+        F.when(~token.startswith('"'), token)
+        .when(simple, F.replace(inner, F.lit('""'), F.lit('"')))
+        .otherwise(F.concat(body, tail))
+    )
 
 
 def split_record(record: Column) -> Column:

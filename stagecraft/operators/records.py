@@ -274,7 +274,10 @@ def validate_records(records: DataFrame, fields: Sequence[str], max_chars: int)
     (``FIELD_COUNT`` or ``TOO_LONG``) and ``error`` (a readable message).
     """
     n = len(fields)
-    df = records.withColumn("values", split_record(F.col("record")))
+    # Produced by a one-row generator: filters on the outcome are then not
+    # pushed below it, so the tokenizer runs once per record instead of once
+    # per use of its result.
+    df = records.select("*", F.explode(F.array(split_record(F.col("record")))).alias("values"))
     df = df.withColumn("field_count", F.size("values").cast("int"))
     lengths = F.transform("values", lambda v: F.length(v))
     first_long = F.array_position(F.transform(lengths, lambda k: k > F.lit(max_chars)), True)
