@@ -74,6 +74,7 @@ def _lines(spark, files):
     return spark.createDataFrame(rows, LINES_SCHEMA)
 
 
+# Made-up trip lines for the test: a header, a valid record and a short one.
 HEADER = b"ride_id,rideable_type,started_at,ended_at,a,b,c,d,e,f,g,h,member_casual"
 GOOD = b"1,electric_bike,2024-01-01 00:00:00,2024-01-01 00:10:00,Dock 1,01.10,,\\N,40.7,-73.9,40.7,-73.9,member"
 SHORT = b"2,classic_bike,x,y,z,1,2,3,4,5,6,member"
