@@ -85,4 +85,6 @@ def with_measures(docs: DataFrame, text: str = "text") -> DataFrame:
         *(F.col(c).cast("long").alias(name) for c, name in zip(counts, COUNTS, strict=True)),
         *(share.alias(name) for share, name in zip(shares, SHARES, strict=True)),
     )
-    return counted.select("_row", measures.alias("measures")).select("_row.*", "measures")
+    # As the output of a generator, measures are computed once: a filter on them would otherwise
+    # be moved below these projections, with every expression written out in full.
+    return counted.select("_row", F.explode(F.array(measures)).alias("measures")).select("_row.*", "measures")

@@ -32,8 +32,10 @@ from .words import shingle_sets
 
 #: Size of the table of frequent shingles that go last in the order. It only
 #: decides which shingles are indexed, never which documents are linked.
-FREQUENT_SHINGLES = 500_000
-HISTOGRAM = 32
+FREQUENT_SHINGLES = 250_000
+HISTOGRAM_BITS = 7
+#: Larger sets have no histogram; their texts are compared without that filter.
+HISTOGRAM_MOST = 1_000_000
 
 
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -66,7 +68,7 @@ def frequent_shingles(docs: DataFrame, text: str, words: int) -> np.ndarray:
 
     counts = docs.select(F.col(text).alias("text")).mapInArrow(count, "shingle long, n long")
     ranked = counts.groupBy("shingle").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "shingle")
-    top = ranked.limit(FREQUENT_SHINGLES).select("shingle").toPandas()["shingle"].to_numpy(np.int64)
+    top = ranked.limit(FREQUENT_SHINGLES).select("shingle").toArrow()["shingle"].to_numpy()
     return np.sort(top.view(np.uint64))
 
 
@@ -93,13 +95,14 @@ def set_prints(docs: DataFrame, key: str, text: str, words: int, percent: int) -
                 sizes.append(size)
                 digests.append(hashlib.blake2b(shingles.tobytes(), digest_size=16).digest())
                 firsts.append(ordered[: size - _least_overlap(size, percent) + 1 if size else 0].view(np.int64))
-                histograms.append(np.bincount(shingles >> np.uint64(59), minlength=HISTOGRAM).astype(np.int32))
+                bins = np.bincount(shingles >> np.uint64(64 - HISTOGRAM_BITS), minlength=1 << HISTOGRAM_BITS)
+                histograms.append(bins.astype(np.int16) if size <= HISTOGRAM_MOST and bins.max() < 1 << 15 else None)
             arrays = [part["key"], part["version"], pa.array(sizes, pa.int64()), pa.array(digests, pa.binary())]
-            arrays += [pa.array(firsts, pa.list_(pa.int64())), pa.array(histograms, pa.list_(pa.int32()))]
+            arrays += [pa.array(firsts, pa.list_(pa.int64())), pa.array(histograms, pa.list_(pa.int16()))]
             yield pa.RecordBatch.from_arrays(arrays, ["key", "version", "size", "digest", "first", "histogram"])
 
     source = docs.select(F.col(key).alias("key"), F.xxhash64(text).alias("version"), F.col(text).alias("text"))
-    schema = f"key {key_type}, version long, size long, digest binary, first array<long>, histogram array<int>"
+    schema = f"key {key_type}, version long, size long, digest binary, first array<long>, histogram array<smallint>"
     return source.mapInArrow(prints, schema)
 
 
@@ -111,10 +114,10 @@ def _may_link(percent: int) -> Column:
     """
     sizes = F.col("x.size") + F.col("y.size")
     most = F.aggregate(
-        F.zip_with("x.histogram", "y.histogram", lambda a, b: F.least(a, b)), F.lit(0), lambda total, n: total + n
+        F.zip_with("x.histogram", "y.histogram", lambda a, b: F.least(a, b)), F.lit(0), lambda total, n: total + n.cast("int")
     )
     near = F.least("x.size", "y.size") * 100 >= F.greatest("x.size", "y.size") * percent
-    return near & (most * (100 + percent) >= sizes * percent)
+    return near & F.coalesce(most * (100 + percent) >= sizes * percent, F.lit(True))
 
 
 def _linked(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ..session import scratch_path
 from .byte_pairs import decode_bytes, encode_bytes
+from .language_id import identify_languages, learn_languages
 from .measures import COUNTS, with_measures
 from .near_duplicates import near_duplicate_groups
 from .packing import cut_documents, pack_pieces
@@ -21,7 +22,9 @@ from .quality_model import learn_quality, score_quality
 from .quality_rules import judge
 from .storage import read_documents
 from .token_files import read_token_files, write_token_files
+from .suffix_model import score_texts
 from .tokens import ID_BYTES
+from .vector_search import largest_products
 
 SEQUENCE_TOKENS = 2048
 QUALITY_FROM = 0.7
@@ -86,3 +89,35 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate group of every document, named by its smallest doc_id."""
     return near_duplicate_groups(read_documents(spark, folder), words=4, percent=85)
+
+
+def detected_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, learnt from labelled documents outside the held-out quarter."""
+    docs = read_documents(spark, folder)
+    held_out = _remainder("doc_id", 4) == 2
+    samples = learn_languages(docs.filter(~held_out))
+    return identify_languages(docs, samples).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five largest inner products of every 50th vector with all others.
+
+    Components become whole numbers, ``floor(256 * x)``, so products are exact.
+    Vectors with a null, infinite or undefined component take no part.
+    """
+    limit = float("inf")
+    stored = spark.read.parquet(f"{folder}/embeddings.parquet").select("vec_id", F.col("embedding").cast("array<double>"))
+    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < limit))
+    vectors = stored.filter(finite).select(
+        F.col("vec_id").alias("id"), F.transform("embedding", lambda x: F.floor(x * 256)).alias("vector")
+    )
+    return largest_products(vectors, vectors.filter(F.col("id") % 50 == 0), k=5)
+
+
+def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probability of every document, learnt from four fifths of them."""
+    held_out = _remainder("doc_id", 5) == 1
+    scored = score_texts(read_documents(spark, folder), learnt=~held_out)
+    return scored.select(
+        "doc_id", (~F.col("learnt")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
