@@ -36,7 +36,8 @@ def _blocks(vectors: DataFrame, rows: int, by_length: bool) -> DataFrame:
                 matrix = part["vector"].flatten().to_numpy(zero_copy_only=False).astype("<i4")
                 yield pa.RecordBatch.from_pydict({"ids": [part["id"].to_pylist()], "vectors": [matrix.tobytes()]})
 
-    spread = vectors.repartitionByRange(*order).sortWithinPartitions(*order)
+    parts = -(-vectors.count() // rows) or 1  # full blocks: every query block meets every bucket
+    spread = vectors.repartitionByRange(parts, *order).sortWithinPartitions(*order)
     blocks = spread.select("id", "vector").mapInArrow(gather, "ids array<long>, vectors binary")
     return staged(blocks.select(F.monotonically_increasing_id().alias("number"), "*"), "vectors")
 
