@@ -30,10 +30,10 @@ _FIELD = rf"(?:{_Q_CLOSED}|{_BARE}|)"
 # A line read from the start of a record ends inside an unclosed quoted field.
 ENDS_INSIDE_FROM_START = rf'^(?:{_FIELD},)*+"{_Q_BODY}\z'
 # A line read from inside a quoted field is still inside it at its end.
-ENDS_INSIDE_FROM_INSIDE = rf'^{_Q_BODY}(?:"[^,]*+(?:,{_FIELD})*+,"{_Q_BODY})?\z'
+ENDS_INSIDE_FROM_INSIDE = rf'^{_Q_BODY}(?:"[^,]*+,(?:{_FIELD},)*+"{_Q_BODY})?\z'
 # One raw token per field: a quoted field (closed or running to the end of the
-# record) or a bare one. The lookbehind anchors each token at a field start.
-FIELD_TOKEN = rf'(?<=^|,)("{_Q_BODY}(?:"[^,]*+)?|[^,]*+)'
+# record) or a bare one. It is matched on the record with a comma put before it.
+FIELD_TOKEN = rf',("{_Q_BODY}(?:"[^,]*+)?|[^,]*+)'
 
 _QUOTED_BODY = rf'^"({_Q_BODY})'
 _QUOTED_TAIL = rf'(?s)^"{_Q_BODY}"(.*)$'
@@ -94,7 +94,7 @@ def split_record(record: Column) -> Column:
     the tokenizer and :func:`unquote`.
     """
     plain = F.split(record, ",", -1)
-    tokens = F.regexp_extract_all(record, F.lit(FIELD_TOKEN), 1)
+    tokens = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(FIELD_TOKEN), 1)
     quoted = F.transform(tokens, unquote)
     return F.when(has_quote(record), quoted).otherwise(plain)
 

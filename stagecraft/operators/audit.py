@@ -13,6 +13,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.times import wall_time
 from ..feeds import TRACKED_STATIONS
 
 
@@ -53,7 +54,7 @@ def name_ilike_filter(df: DataFrame, col: str, pattern: str) -> DataFrame:
 
 def lookback_filter(df: DataFrame, col: str, now: Column | dt.datetime, days: int = 7) -> DataFrame:
     """Rows with ``col`` in ``[now - days, now]``."""
-    now_col = now if isinstance(now, Column) else F.lit(now).cast("timestamp_ntz")
+    now_col = now if isinstance(now, Column) else wall_time(now)
     lower = F.timestamp_add("DAY", F.lit(-days), now_col)
     return df.where((F.col(col) >= lower) & (F.col(col) <= now_col))
 

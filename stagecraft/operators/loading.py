@@ -20,6 +20,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.times import wall_time
 from ..feeds import STAGE_ROOTS, Feed
 from ..functions.paths import last_segment
 from ..schemas import MAX_FIELD_CHARS
@@ -215,7 +216,7 @@ class FeedLoad:
 
 
 def as_ts(value: Column | dt.datetime) -> Column:
-    return value if isinstance(value, Column) else F.lit(value).cast("timestamp_ntz")
+    return value if isinstance(value, Column) else wall_time(value)
 
 
 def plan_feed_load(

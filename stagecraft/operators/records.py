@@ -156,11 +156,6 @@ def block_states(qtext: DataFrame, spans: DataFrame, keys: Sequence[str]) -> Dat
     return present.unionByName(inside)
 
 
-# Hot blocks up to this many are joined as a broadcast local table; beyond it,
-# as a regular shuffle join.
-BROADCAST_HOT_BLOCKS = 200_000
-
-
 def _hot_records(hot: DataFrame, keys: list[str]) -> DataFrame:
     """Records of hot blocks, from each line's exact start state."""
     scanned = _prefix_maps(hot, keys + ["block"], "line_no", "e0", "e1", "p")
@@ -214,9 +209,8 @@ def assemble_records(
 
     Only lines that contain a quote are examined to find hot blocks. Lines of
     cold blocks (the common case) are complete records as they are: they are
-    decoded and pass through an anti join with the hot-block list, broadcast
-    when that list is within :data:`BROADCAST_HOT_BLOCKS` rows, so they are
-    neither shuffled nor sorted. Hot blocks take the exact windowed scan.
+    decoded and pass through an anti join with the hot-block list, whose size
+    decides how Spark joins it. Hot blocks take the exact windowed scan.
     """
     keys = list(FILE_KEYS)
     body = lines.where(F.col("line_no") > F.lit(header_lines)).select(
@@ -236,12 +230,6 @@ def assemble_records(
     spans = body.groupBy(*keys).agg(F.max("block").alias("last_block"))
 
     hot_blocks = block_states(qtext, spans, keys)
-    # One pass decides: at most the limit (plus one, to tell) rows come back.
-    found = hot_blocks.limit(BROADCAST_HOT_BLOCKS + 1).collect()
-    if len(found) <= BROADCAST_HOT_BLOCKS:
-        hot_blocks = F.broadcast(spark_local(hot_blocks, found))
-    else:
-        hot_blocks = hot_blocks.cache()
 
     text = body.select(*keys, "block", "line_no", decoded_text(F.col("line")).alias("text"))
     cold = (
@@ -262,11 +250,6 @@ def assemble_records(
     )
 
 
-def spark_local(df: DataFrame, rows: list) -> DataFrame:
-    """Rows already fetched from a small plan, as a local relation."""
-    return df.sparkSession.createDataFrame(rows, df.schema)
-
-
 def validate_records(records: DataFrame, fields: Sequence[str], max_chars: int) -> DataFrame:
     """Split records into fields and classify them.
 

@@ -40,7 +40,6 @@ from ..schemas import (
     LINES_SCHEMA,
     QUARANTINE_SCHEMA,
     RUN_LOG_SCHEMA,
-    RUN_LOG_WIDTHS,
     TRIP_SCHEMA,
     WEATHER_SCHEMA,
 )
@@ -330,16 +329,8 @@ class Bronze:
 
     def log(self, task_name: str | None, outcome: str, details: str | None = None,
             run_ts: dt.datetime | None = None) -> None:
-        """Append one run-log row; text is cut to the column widths."""
-        def cut(value, width):
-            return None if value is None else value[:width]
-
-        row = (
-            run_ts or _utcnow(),
-            cut(task_name, RUN_LOG_WIDTHS["task_name"]),
-            cut(outcome, RUN_LOG_WIDTHS["outcome"]),
-            cut(details, RUN_LOG_WIDTHS["details"]),
-        )
+        """Append one run-log row with its whole text."""
+        row = (run_ts or _utcnow(), task_name, outcome, details)
         df = self.spark.createDataFrame([row], RUN_LOG_SCHEMA)
         df.coalesce(1).write.mode("append").parquet(f"{self.root}/run_log")
 

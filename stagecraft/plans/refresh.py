@@ -17,6 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.times import wall_time
 from ..feeds import JC_TRIPS, NY_TRIPS, TRIP_TASK, WEATHER_TASK, WEATHER_YEAR
 from .bronze import Bronze, LoadResult
 
@@ -54,7 +55,7 @@ def save_positions(bronze: Bronze, positions: Positions, consumer: str = "weathe
 
 def pending_rows(trips: DataFrame, offset: dt.datetime | None) -> DataFrame:
     """One row: trips with ``load_ts`` after ``offset`` (all when null)."""
-    rows = trips if offset is None else trips.where(F.col("load_ts") > F.lit(offset))
+    rows = trips if offset is None else trips.where(F.col("load_ts") > wall_time(offset))
     return rows.agg(F.count(F.lit(1)).alias("pending"), F.max("load_ts").alias("newest"))
 
 
@@ -64,7 +65,7 @@ def stream_gate(ny: DataFrame, jc: DataFrame, positions: Positions) -> DataFrame
     ``load_ts`` columns; nothing else is read."""
 
     def after(offset):
-        return F.lit(True) if offset is None else F.col("load_ts") > F.lit(offset)
+        return F.lit(True) if offset is None else F.col("load_ts") > wall_time(offset)
 
     both = ny.select(F.lit(True).alias("_ny"), "load_ts").unionByName(
         jc.select(F.lit(False).alias("_ny"), "load_ts")

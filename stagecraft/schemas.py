@@ -105,7 +105,6 @@ RUN_LOG_SCHEMA = T.StructType(
 )
 
 # Widths of the run log's text columns.
-RUN_LOG_WIDTHS = {"task_name": 128, "outcome": 32, "details": 1024}
 
 # The session-scoped capture of stage listings, all text.
 CAPTURE_SCHEMA = T.StructType(

@@ -363,8 +363,9 @@ def file_lines(files: DataFrame, stage: str, archives: bool = False,
             for path, file_name in zip(batch["path"], batch["file_name"]):
                 try:
                     yield from one_file(path, file_name)
-                except (OSError, EOFError, zipfile.BadZipFile, zlib.error) as err:
-                    # A file that cannot be read is reported, not fatal: one
+                except (gzip.BadGzipFile, EOFError, zipfile.BadZipFile, zlib.error) as err:
+                    # A damaged file is reported, not fatal (an I/O error is: the next
+                    # run has to read that file): one
                     # marker line 0 carries the reason (lines start at 1).
                     reason = f"{type(err).__name__}: {err}".encode()
                     yield pd.DataFrame(
@@ -426,8 +427,7 @@ def text_lines(spark: SparkSession, files: DataFrame, stage: str, staging_dir: s
         Window.partitionBy("_file_path").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
     )
     splits = splits.withColumn("_before", F.coalesce(before, F.lit(0)))
-    numbered = staged.join(F.broadcast(splits) if len(paths) <= 10_000 else splits,
-                           on=["_file_path", "_split"])
+    numbered = staged.join(splits, on=["_file_path", "_split"])
     # Spark reports local paths as file:/..., the manifest may not.
     # and percent-encodes names ("+" is kept literally, so protect it first).
     local = F.regexp_replace(F.col("_file_path"), "^file:(//)?", "")

@@ -17,6 +17,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.times import wall_time
 from ..plans.bronze import COMMIT_SCHEMA, Bronze
 
 
@@ -41,15 +42,16 @@ def consume_changes(
     spark = bronze.spark
     base = consumer_dir(bronze, table_name, consumer)
     sink = f"{base}/delivered"
-    table = bronze.table(table_name, with_load_id=True)
 
     def deliver(batch: DataFrame, batch_id: int) -> None:
+        # Listed here, so that loads committed since the stream started are in it.
+        table = bronze.table(table_name, with_load_id=True)
         ids = batch.select("load_id", "load_ts")
         if offset is not None:
-            ids = ids.where(F.col("load_ts").isNull() | (F.col("load_ts") > F.lit(offset)))
+            ids = ids.where(F.col("load_ts").isNull() | (F.col("load_ts") > wall_time(offset)))
         rows = table.join(ids.select("load_id"), on="load_id", how="left_semi")
         if offset is not None:
-            rows = rows.where(F.col("load_ts") > F.lit(offset))
+            rows = rows.where(F.col("load_ts") > wall_time(offset))
         target = f"{sink}/batch_id={batch_id}"
         # A batch whose output was committed before a restart is not written
         # again; an uncommitted attempt left no data files behind.

@@ -82,6 +82,7 @@ def landing_stream_load(
         spark.readStream.format("binaryFile")
         .schema(BINARY_FILE_SCHEMA)
         .option("recursiveFileLookup", "true")
+        .option("maxFileAge", "36500d")  # a file counts as new when it lands, however old its timestamp
         .load(landing_dir)
         .select("path", "length", "modificationTime")
     )

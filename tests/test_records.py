@@ -1,11 +1,14 @@
 """Record assembly and validation against the sequential reader in brute_csv."""
 
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
+from stagecraft.functions.csvfields import split_record
 from stagecraft.operators.loading import parse_lines
+from stagecraft.operators.records import assemble_records
 from stagecraft.schemas import LINES_SCHEMA, TRIP_FIELDS, WEATHER_FIELDS
 from stagecraft.sources.tables import read_table
 
@@ -141,11 +144,18 @@ def test_one_hot_file_is_spread_over_blocks(spark):
     assert accepted == sum(1 for _, _, f in expected if len(f) == 3)
 
 
-def test_large_hot_block_list_uses_a_shuffle_join(spark, monkeypatch):
-    """Beyond the broadcast limit the hot-block list is joined without a
-    broadcast; the records are the same."""
-    from stagecraft.operators import records as R
-
-    monkeypatch.setattr(R, "BROADCAST_HOT_BLOCKS", 0)
-    parsed = parse_lines(_lines_df(spark, CASES), ("a", "b", "c"), block_lines=2)
-    assert _actual(parsed, 3) == _expected(CASES, 3)
+@pytest.mark.parametrize("block_lines", [2, 16_384])
+def test_random_files_match_sequential_reader(spark, block_lines):
+    """Made-up files of a few lines, many with quotes in odd places; the first
+    has a line that closes one quoted field and opens another."""
+    rng = random.Random(7)
+    files = [[b'1,"a', b'b","c', b'd",4']]
+    files += [[bytes(rng.choices(b'",ab', k=rng.randint(0, 8))) for _ in range(rng.randint(1, 5))] for _ in range(400)]
+    rows = [("test", f"f{i}", None, no, bytearray(line)) for i, lines in enumerate(files)
+            for no, line in enumerate([b"header", *lines], start=1)]
+    found = assemble_records(spark.createDataFrame(rows, LINES_SCHEMA), block_lines=block_lines)
+    got = {(r.file_name, r.line_no): (r.record, r.fields)
+           for r in found.withColumn("fields", split_record(F.col("record"))).collect()}
+    expected = {(f"f{i}", no): (text, fields) for i, lines in enumerate(files)
+                for no, text, fields in records(list(enumerate([b"header", *lines], start=1)))}
+    assert got == expected
