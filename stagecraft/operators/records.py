@@ -229,7 +229,8 @@ def assemble_records(
     qtext = qtext.withColumn("e1", ends_inside(F.col("text"), from_inside=True))
     spans = body.groupBy(*keys).agg(F.max("block").alias("last_block"))
 
-    hot_blocks = block_states(qtext, spans, keys)
+    # Several branches below need the list, so it is worked out once.
+    hot_blocks = block_states(qtext, spans, keys).checkpoint()
 
     text = body.select(*keys, "block", "line_no", decoded_text(F.col("line")).alias("text"))
     cold = (
