@@ -74,7 +74,6 @@ WEATHER_YEAR = Feed(
 )
 
 FEEDS = (NY_TRIPS, JC_TRIPS, WEATHER_YEAR)
-FEEDS_BY_TABLE = {f.table_name: f for f in FEEDS}
 
 # Listing patterns used to compare the two weather layouts. In the yearly
 # pattern the dots are unescaped and so match any character.

@@ -247,11 +247,6 @@ def recent_copy_history(
     return rows.select(*cols).orderBy(F.desc("last_load_time"), F.asc("file_name"))
 
 
-def latest_load_time(history: DataFrame) -> Column:
-    """A scalar subquery: the newest ``last_load_time`` in the history."""
-    return history.select(F.max("last_load_time")).scalar()
-
-
 def reloaded_files(tables: Iterable[tuple[str, DataFrame]]) -> DataFrame:
     """Per raw table and source file: how many loads appended it and how many
     rows each version holds. A changed file is appended again, so ``loads``
@@ -298,7 +293,7 @@ TRIP_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[
 
 def _trip_time(col: str) -> Column:
     text = F.col(col)
-    return F.when(text.rlike(TRIP_TIME_PATTERN), F.try_to_timestamp(text)).cast("timestamp_ntz")
+    return F.when(text.rlike(TRIP_TIME_PATTERN), text.try_cast("timestamp_ntz"))
 
 
 def trip_time_checks(trips: DataFrame, city: str, month_offset: int) -> DataFrame:

@@ -85,17 +85,6 @@ def _apply_prefix(const: Column, val: Column, state: Column) -> Column:
     return F.when(const, val).otherwise(state != val)
 
 
-def decode_lines(lines: DataFrame, header_lines: int = 1) -> DataFrame:
-    """Decoded text of each line after dropping each file's first lines."""
-    return lines.where(F.col("line_no") > F.lit(header_lines)).select(
-        "stage",
-        "file_name",
-        F.coalesce(F.col("member"), F.lit("")).alias("member_k"),
-        "line_no",
-        decoded_text(F.col("line")).alias("text"),
-    )
-
-
 def block_states(qtext: DataFrame, spans: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Hot blocks with their start state: ``keys, block, block_start``.
 

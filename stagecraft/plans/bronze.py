@@ -33,7 +33,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..feeds import FEEDS_BY_TABLE, STAGE_ROOTS, Feed
+from ..feeds import STAGE_ROOTS, Feed
 from ..operators import loading
 from ..schemas import (
     HISTORY_SCHEMA,
@@ -217,8 +217,13 @@ class Bronze:
         row.coalesce(1).write.mode("append").parquet(self._gen_dir("commits", table_name))
 
     def import_history(self, history: DataFrame) -> None:
-        """Adopt load-history rows recorded before this layer existed."""
+        """Adopt load-history rows recorded before this layer existed.
+
+        Tables that already have commits or were reset are left as they are.
+        """
         for table_name in SHORT_NAMES:
+            if self.generation(table_name) or not self.commits(table_name).isEmpty():
+                continue
             rows = history.where(F.col("table_name") == table_name).select(
                 [F.col(f.name).cast(f.dataType) for f in HISTORY_SCHEMA.fields]
             )
@@ -226,22 +231,6 @@ class Bronze:
             self._append("history", table_name, rows, load_id, coalesce=1)
             self._commit(table_name, load_id, None, 0, 0, 0)
 
-    def import_table(self, table_name: str, rows: DataFrame) -> None:
-        """Adopt rows loaded before this layer existed as one baseline load.
-
-        Rows keep their own ``load_ts``; the commit records the newest one.
-        One write, one commit, whatever the number of earlier loads.
-        """
-        schema = TABLE_SCHEMAS[table_name]
-        typed = rows.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
-        load_id = self._next_load_id()
-        self._append("tables", table_name, typed, load_id)
-        written = self.spark.read.schema(schema).parquet(
-            f"{self._gen_dir('tables', table_name)}/load_id={load_id}"
-        )
-        row = written.agg(F.count(F.lit(1)), F.max("load_ts")).first()
-        self._commit(table_name, load_id, row[1], 0, int(row[0]), 0)
-
     def adopt_table(self, table_name: str, location: str) -> None:
         """Adopt an existing Parquet table as one baseline load, by reference.
 
@@ -322,10 +311,19 @@ class Bronze:
 
     def load_rows(self, result: LoadResult) -> DataFrame:
         """The rows a load appended (empty when nothing was loaded)."""
-        df = self.table(result.table_name, with_load_id=True)
-        return df.where(F.col("load_id") == F.lit(result.load_id if result.load_id else -1)).drop(
-            "load_id"
-        )
+        return self._of_load("tables", result, TABLE_SCHEMAS[result.table_name])
+
+    def load_rejects(self, result: LoadResult) -> DataFrame:
+        """The records a load put into quarantine."""
+        return self._of_load("quarantine", result, QUARANTINE_SCHEMA)
+
+    def load_history(self, result: LoadResult) -> DataFrame:
+        """The history rows a load recorded, one for each file it attempted."""
+        return self._of_load("history", result, HISTORY_SCHEMA)
+
+    def _of_load(self, kind: str, result: LoadResult, schema: T.StructType) -> DataFrame:
+        rows = self._read_committed(kind, result.table_name, schema)
+        return rows.where(F.col("load_id") == F.lit(result.load_id or -1)).drop("load_id")
 
     def log(self, task_name: str | None, outcome: str, details: str | None = None,
             run_ts: dt.datetime | None = None) -> None:
@@ -364,7 +362,3 @@ def feed_task(feed: Feed) -> str:
     return {"ny": "LOAD_CITYBIKE_NY", "jc": "LOAD_CITYBIKE_JC", "weather": "LOAD_NOAA_YEAR"}[
         feed.key
     ]
-
-
-def feed_for(table_name: str) -> Feed:
-    return FEEDS_BY_TABLE[table_name]

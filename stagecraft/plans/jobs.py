@@ -1,14 +1,17 @@
 """Named jobs that run the raw layer end to end over a folder of tables.
 
-Each function takes ``(spark, folder)``. Jobs with side effects build a fresh
-raw layer (:class:`~stagecraft.plans.bronze.Bronze`) under the session's shared
-checkpoint folder, adopt the folder's load history (and, where the job needs
-them, its raw tables, by reference), run, and return what they did as a
-DataFrame.
+Each function takes ``(spark, folder)``. Jobs with side effects work on a raw
+layer (:class:`~stagecraft.plans.bronze.Bronze`). Loads and refreshes keep it in
+the folder ``root``, where their next run finds what was loaded before; without
+one, a fresh layer is made under the session's shared checkpoint folder. A new
+layer adopts the folder's load history (and, where the job needs them, its raw
+tables, by reference).
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,13 +21,13 @@ from ..sources import archives
 from ..sources.tables import RAW_TABLE_FILES, read_table, table_path
 from ..streaming.change_feed import consume_changes
 from . import refresh
-from .bronze import Bronze
+from .bronze import Bronze, LoadResult
 from .queries import next_weekly_run
 
 
-def seeded_bronze(spark: SparkSession, folder: str, purpose: str) -> Bronze:
-    """A new raw layer that has adopted the folder's load history."""
-    bronze = Bronze(spark, scratch_path(spark, purpose)).create()
+def seeded_bronze(spark: SparkSession, folder: str, purpose: str, root: str | None = None) -> Bronze:
+    """The raw layer in ``root``, or a new one; a new one adopts the folder's load history."""
+    bronze = Bronze(spark, root or scratch_path(spark, purpose)).create()
     bronze.import_history(read_table(spark, folder, "load_history"))
     return bronze
 
@@ -35,9 +38,56 @@ def weekly_slot(spark: SparkSession, folder: str):
     return spark.range(1).select(next_weekly_run(history)).first()[0]
 
 
-def refresh_trips(spark: SparkSession, folder: str) -> DataFrame:
+def _load(spark: SparkSession, folder: str, feeds: tuple[FD.Feed, ...], root: str | None) -> tuple[Bronze, list[LoadResult]]:
+    """Load each feed's new and changed files at the next weekly slot."""
+    bronze = seeded_bronze(spark, folder, "loads", root)
+    listing, slot = read_table(spark, folder, "stage_files"), weekly_slot(spark, folder)
+    results = []
+    for feed in feeds:
+        lines = read_table(spark, folder, "weather_lines" if feed == FD.WEATHER_YEAR else "trip_lines")
+        results.append(bronze.load(feed, listing, lines, slot))
+    return bronze, results
+
+
+def load_trips_ny(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Run the NY trip load; returns the rows it appended."""
+    bronze, (result,) = _load(spark, folder, (FD.NY_TRIPS,), root)
+    return bronze.load_rows(result)
+
+
+def load_trips_jc(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Run the JC trip load; returns the rows it appended."""
+    bronze, (result,) = _load(spark, folder, (FD.JC_TRIPS,), root)
+    return bronze.load_rows(result)
+
+
+def load_weather_year(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Run the yearly weather load; returns the rows it appended."""
+    bronze, (result,) = _load(spark, folder, (FD.WEATHER_YEAR,), root)
+    return bronze.load_rows(result)
+
+
+def file_load_history(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Run all three loads; returns the history row of each file they attempted."""
+    bronze, results = _load(spark, folder, FD.FEEDS, root)
+    return reduce(DataFrame.unionByName, map(bronze.load_history, results)).drop("md5")
+
+
+def rejected_trip_records(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Run both trip loads; returns the records they quarantined, with file, line and reason."""
+    bronze, results = _load(spark, folder, (FD.NY_TRIPS, FD.JC_TRIPS), root)
+    return reduce(DataFrame.unionByName, map(bronze.load_rejects, results))
+
+
+def rejected_weather_records(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Run the yearly weather load; returns the records it quarantined, with file, line and reason."""
+    bronze, (result,) = _load(spark, folder, (FD.WEATHER_YEAR,), root)
+    return bronze.load_rejects(result).drop("table_name", "member")
+
+
+def refresh_trips(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Weekly parent task: NY load, then JC load; one summary row per table."""
-    bronze = seeded_bronze(spark, folder, "refresh-trips")
+    bronze = seeded_bronze(spark, folder, "refresh-trips", root)
     _, summary = refresh.refresh_trips(
         bronze,
         read_table(spark, folder, "stage_files"),
@@ -47,9 +97,9 @@ def refresh_trips(spark: SparkSession, folder: str) -> DataFrame:
     return summary
 
 
-def gated_weather_refresh(spark: SparkSession, folder: str) -> DataFrame:
+def gated_weather_refresh(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Weekly child task with the weather consumer starting from nothing read."""
-    bronze = seeded_bronze(spark, folder, "gated-weather")
+    bronze = seeded_bronze(spark, folder, "gated-weather", root)
     positions = refresh.load_positions(bronze)
     outcome = refresh.gated_weather_refresh(
         bronze,
@@ -65,9 +115,9 @@ def gated_weather_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return refresh.gate_outcome_frame(bronze, outcome)
 
 
-def weekly_bronze_refresh(spark: SparkSession, folder: str) -> DataFrame:
+def weekly_bronze_refresh(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """The scheduled weekly run: trip task, then the gated weather task."""
-    bronze = seeded_bronze(spark, folder, "weekly")
+    bronze = seeded_bronze(spark, folder, "weekly", root)
     return refresh.weekly_bronze_refresh(
         bronze,
         read_table(spark, folder, "stage_files"),

@@ -212,60 +212,6 @@ def station_year_counts(spark: SparkSession, folder: str) -> DataFrame:
     return audit.station_year_counts(by_station, _t(spark, folder, "weather_obs"))
 
 
-# ---------------------------------------------------------------- loads (planned, not written)
-
-
-def plan_load(spark: SparkSession, folder: str, feed: FD.Feed, load_ts=None) -> loading.FeedLoad:
-    """Plan a feed's incremental load from the folder's tables."""
-    history = _t(spark, folder, "load_history")
-    lines_table = "weather_lines" if feed.fields == FD.WEATHER_YEAR.fields else "trip_lines"
-    if load_ts is None:
-        load_ts = spark.range(1).select(next_weekly_run(history)).first()[0]
-    return loading.plan_feed_load(
-        feed,
-        _t(spark, folder, "stage_files"),
-        _t(spark, folder, lines_table),
-        history,
-        load_ts,
-    )
-
-
-def load_trips_ny(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows the NY trip load appends at the next weekly slot."""
-    return plan_load(spark, folder, FD.NY_TRIPS).rows
-
-
-def load_trips_jc(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows the JC trip load appends at the next weekly slot."""
-    return plan_load(spark, folder, FD.JC_TRIPS).rows
-
-
-def load_weather_year(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows the yearly weather load appends at the next weekly slot."""
-    return plan_load(spark, folder, FD.WEATHER_YEAR).rows
-
-
-def file_load_history(spark: SparkSession, folder: str) -> DataFrame:
-    """Per-file outcome of the three loads as they would run now."""
-    frames = [plan_load(spark, folder, feed).history for feed in FD.FEEDS]
-    out = frames[0]
-    for frame in frames[1:]:
-        out = out.unionByName(frame)
-    return out.drop("md5")
-
-
-def rejected_trip_records(spark: SparkSession, folder: str) -> DataFrame:
-    """Trip records the NY and JC loads reject, with file, line and reason."""
-    ny = plan_load(spark, folder, FD.NY_TRIPS).rejects
-    jc = plan_load(spark, folder, FD.JC_TRIPS).rejects
-    return ny.unionByName(jc)
-
-
-def rejected_weather_records(spark: SparkSession, folder: str) -> DataFrame:
-    """Weather records the yearly load rejects, with file, line and reason."""
-    return plan_load(spark, folder, FD.WEATHER_YEAR).rejects.drop("table_name", "member")
-
-
 # ---------------------------------------------------------------- re-appended files
 
 

@@ -30,25 +30,25 @@ class Positions:
     jc: dt.datetime | None = None
 
 
-POSITIONS_SCHEMA = "consumer string, table_name string, position timestamp_ntz, saved_at timestamp_ntz"
+POSITIONS_SCHEMA = "consumer string, table_name string, gen long, position timestamp_ntz, saved_at timestamp_ntz"
 
 
 def load_positions(bronze: Bronze, consumer: str = "weather") -> Positions:
-    """The consumer's saved positions (null when it has read nothing)."""
+    """The consumer's saved positions (null when it has read nothing, or the table was reset since)."""
     path = f"{bronze.root}/consumers/{consumer}/positions"
     if not bronze._exists(path):
         return Positions()
     rows = bronze.spark.read.schema(POSITIONS_SCHEMA).parquet(path)
-    latest = rows.groupBy("table_name").agg(F.max_by("position", "saved_at").alias("p")).collect()
-    found = {r["table_name"]: r["p"] for r in latest}
+    latest = rows.groupBy("table_name", "gen").agg(F.max_by("position", "saved_at").alias("p")).collect()
+    found = {r["table_name"]: r["p"] for r in latest if r["gen"] == bronze.generation(r["table_name"])}
     return Positions(ny=found.get(NY_TRIPS.table_name), jc=found.get(JC_TRIPS.table_name))
 
 
 def save_positions(bronze: Bronze, positions: Positions, consumer: str = "weather") -> None:
     """Record the consumer's positions (appended; the newest save wins)."""
     now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    rows = [(consumer, NY_TRIPS.table_name, positions.ny, now),
-            (consumer, JC_TRIPS.table_name, positions.jc, now)]
+    read = {NY_TRIPS.table_name: positions.ny, JC_TRIPS.table_name: positions.jc}
+    rows = [(consumer, name, bronze.generation(name), position, now) for name, position in read.items()]
     df = bronze.spark.createDataFrame(rows, POSITIONS_SCHEMA)
     df.coalesce(1).write.mode("append").parquet(f"{bronze.root}/consumers/{consumer}/positions")
 
@@ -78,12 +78,15 @@ def stream_gate(ny: DataFrame, jc: DataFrame, positions: Positions) -> DataFrame
 
 
 def refresh_trips(bronze: Bronze, listing: DataFrame, lines: DataFrame,
-                  load_ts: dt.datetime) -> tuple[list[LoadResult], DataFrame]:
+                  load_ts: dt.datetime,
+                  results: list[LoadResult] | None = None) -> tuple[list[LoadResult], DataFrame]:
     """Run the NY load, then the JC load, and log the task run.
 
-    Returns the two load results and one summary row per table.
+    Returns the two load results and one summary row per table. Each result is
+    added to ``results`` as soon as its load has committed, so a caller that
+    passes a list still has them when a later load fails.
     """
-    results: list[LoadResult] = []
+    results = [] if results is None else results
     try:
         for feed in (NY_TRIPS, JC_TRIPS):
             results.append(bronze.load(feed, listing, lines, load_ts))
@@ -155,13 +158,17 @@ def weekly_bronze_refresh(bronze: Bronze, listing: DataFrame, trip_lines: DataFr
     """The scheduled weekly run: trip refresh, then the gated weather refresh.
 
     ``ny`` and ``jc`` are the trip tables as the gate sees them; the rows the
-    trip task appends are added to them. One row per task.
+    trip task appends are added to them. The weather consumer's positions are
+    saved after its load. One row per task; a failed trip task counts the rows
+    that it had committed before.
     """
+    results: list[LoadResult] = []
     try:
-        results, _ = refresh_trips(bronze, listing, trip_lines, load_ts)
+        refresh_trips(bronze, listing, trip_lines, load_ts, results)
     except Exception:
+        committed = sum(r.rows_loaded for r in results)
         return bronze.spark.createDataFrame(
-            [(TRIP_TASK, "FAILED", 0), (WEATHER_TASK, "SKIPPED", 0)],
+            [(TRIP_TASK, "FAILED", committed), (WEATHER_TASK, "SKIPPED", 0)],
             "task_name string, outcome string, rows_loaded bigint",
         )
     trip_rows = sum(r.rows_loaded for r in results)
@@ -170,9 +177,12 @@ def weekly_bronze_refresh(bronze: Bronze, listing: DataFrame, trip_lines: DataFr
     try:
         gate = gated_weather_refresh(bronze, listing, weather_lines, ny_all, jc_all, positions,
                                      load_ts)
-        weather = (WEATHER_TASK, gate.outcome, gate.weather_rows)
     except Exception:
         weather = (WEATHER_TASK, "FAILED", 0)
+    else:
+        weather = (WEATHER_TASK, gate.outcome, gate.weather_rows)
+        if gate.outcome == "SUCCEEDED":
+            save_positions(bronze, gate.positions)
     return bronze.spark.createDataFrame(
         [(TRIP_TASK, "SUCCEEDED", trip_rows), weather],
         "task_name string, outcome string, rows_loaded bigint",

@@ -41,9 +41,6 @@ WEATHER_FIELDS = (
 # Width of every text column of the raw tables, in characters.
 MAX_FIELD_CHARS = 256
 
-LINEAGE_FIELDS = ("source_file", "load_ts")
-
-
 def raw_table_schema(fields: tuple[str, ...]) -> T.StructType:
     """Schema of a raw table: the text fields plus lineage."""
     cols = [T.StructField(f, T.StringType(), True) for f in fields]
@@ -93,8 +90,6 @@ HISTORY_SCHEMA = T.StructType(
     ]
 )
 
-HISTORY_COLUMNS = tuple(f.name for f in HISTORY_SCHEMA.fields)
-
 RUN_LOG_SCHEMA = T.StructType(
     [
         T.StructField("run_ts", T.TimestampNTZType(), False),
@@ -107,15 +102,6 @@ RUN_LOG_SCHEMA = T.StructType(
 # Widths of the run log's text columns.
 
 # The session-scoped capture of stage listings, all text.
-CAPTURE_SCHEMA = T.StructType(
-    [
-        T.StructField("name_stage", T.StringType(), True),
-        T.StructField("size", T.StringType(), True),
-        T.StructField("md5_", T.StringType(), True),
-        T.StructField("last_modify", T.StringType(), True),
-    ]
-)
-
 # Rejected records kept for review.
 QUARANTINE_SCHEMA = T.StructType(
     [

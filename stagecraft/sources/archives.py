@@ -18,6 +18,7 @@ import uuid
 import zipfile
 import zlib
 from collections.abc import Iterator
+from http.client import HTTPException
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -121,10 +122,14 @@ def _write_atomically(dest_uri: str, chunks: Iterator[bytes]) -> int:
     fs.create_dir(parent, recursive=True)
     tmp = f"{parent}/.{uuid.uuid4().hex}.part"
     size = 0
-    with fs.open_output_stream(tmp) as out:
-        for chunk in chunks:
-            out.write(chunk)
-            size += len(chunk)
+    try:
+        with fs.open_output_stream(tmp) as out:
+            for chunk in chunks:
+                out.write(chunk)
+                size += len(chunk)
+    except BaseException:
+        fs.delete_file(tmp)
+        raise
     fs.move(tmp, path)
     return size
 
@@ -137,6 +142,16 @@ def _open_input(uri: str):
 # ---------------------------------------------------------------- fetch
 
 
+def _whole_body(resp) -> Iterator[bytes]:
+    """The body in chunks; one that ends before its announced length is an error."""
+    announced, size = resp.headers.get("Content-Length"), 0
+    while chunk := resp.read(CHUNK_BYTES):
+        size += len(chunk)
+        yield chunk
+    if announced is not None and size < int(announced):
+        raise EOFError(f"got {size} of {announced} bytes")
+
+
 def _try_fetch(url: str, dest: str, timeout: float) -> tuple[str, int, str | None]:
     try:
         resp = urllib.request.urlopen(url, timeout=timeout)
@@ -151,7 +166,10 @@ def _try_fetch(url: str, dest: str, timeout: float) -> tuple[str, int, str | Non
             return "NOT_FOUND", 0, None
         return "FAILED", 0, str(err.reason)
     with resp:
-        size = _write_atomically(dest, iter(lambda: resp.read(CHUNK_BYTES), b""))
+        try:
+            size = _write_atomically(dest, _whole_body(resp))
+        except (EOFError, OSError, HTTPException) as err:
+            return "FAILED", 0, f"{type(err).__name__}: {err}"
     return "FETCHED", size, None
 
 
@@ -194,13 +212,18 @@ def _csv_members(names: list[str]) -> list[str]:
     return [n for n in names if n.lower().endswith(".csv") and not n.startswith("__MACOSX")]
 
 
+def _inside(member: str) -> str:
+    """The member's path with its folders, without steps that lead out of the target folder."""
+    return "/".join(part for part in member.split("/") if part not in ("", ".", ".."))
+
+
 def extract_and_land(archives: DataFrame, landing_dir: str, members: str = "first",
                      partitions: int | None = None) -> DataFrame:
     """Extract CSV members of archives and land them gzip-compressed.
 
     ``archives`` has a ``path`` column. ``members`` is ``"first"`` (the first
     CSV member in archive order) or ``"all"``. Each member is written
-    unchanged as ``<member>.gz`` with a fixed gzip header time, so equal
+    unchanged as ``<member>.gz``, in its folder if it has one, with a fixed gzip header time, so equal
     content gives equal bytes; an earlier copy is replaced. An archive
     without a CSV member yields one ``NO_CSV`` row.
     """
@@ -218,7 +241,7 @@ def extract_and_land(archives: DataFrame, landing_dir: str, members: str = "firs
                     if not chosen:
                         out.append((archive, None, None, 0, "NO_CSV"))
                     for member in chosen:
-                        target = f"{landing}/{member.rsplit('/', 1)[-1]}.gz"
+                        target = f"{landing}/{_inside(member)}.gz"
                         size = _write_atomically(target, _gzip_chunks(zf, member))
                         out.append((archive, member, target, size, "LANDED"))
             yield pd.DataFrame(

@@ -46,8 +46,3 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     if name in _LINE_TABLES:
         df = as_lines(df)
     return df
-
-
-def read_raw_table(spark: SparkSession, folder: str, table_name: str) -> DataFrame:
-    """Read a raw table by its layer name, e.g. ``BRONZE.CITIBIKE_TRIPS_NY``."""
-    return read_table(spark, folder, RAW_TABLE_FILES[table_name])

@@ -3,11 +3,10 @@
 A consumer reads the rows of loads committed since its last position. The
 stream tails the table's commit log, not its data directory, so rows of a load
 whose history is not yet committed are never exposed. Each micro-batch names
-the newly committed load ids; ``foreachBatch`` reads exactly those partitions
-(partition pruning on ``load_id``) and writes them to the consumer's sink under
-the batch id. A batch replayed after a restart finds its output already
-committed and writes nothing, so no row is delivered twice; the Structured
-Streaming checkpoint keeps the consumer's position in the commit log.
+the newly committed load ids, and only these are recorded for the consumer: its
+rows are read from the table itself, nothing is copied. A batch replayed after
+a restart records the same ids again, which adds no row; the Structured Streaming
+checkpoint keeps the consumer's position in the commit log.
 """
 
 from __future__ import annotations
@@ -43,21 +42,10 @@ def consume_changes(
     base = consumer_dir(bronze, table_name, consumer)
     sink = f"{base}/delivered"
 
+    after = F.lit(None).cast("timestamp_ntz") if offset is None else wall_time(offset)
+
     def deliver(batch: DataFrame, batch_id: int) -> None:
-        # Listed here, so that loads committed since the stream started are in it.
-        table = bronze.table(table_name, with_load_id=True)
-        ids = batch.select("load_id", "load_ts")
-        if offset is not None:
-            ids = ids.where(F.col("load_ts").isNull() | (F.col("load_ts") > wall_time(offset)))
-        rows = table.join(ids.select("load_id"), on="load_id", how="left_semi")
-        if offset is not None:
-            rows = rows.where(F.col("load_ts") > wall_time(offset))
-        target = f"{sink}/batch_id={batch_id}"
-        # A batch whose output was committed before a restart is not written
-        # again; an uncommitted attempt left no data files behind.
-        if bronze._exists(f"{target}/_SUCCESS"):
-            return
-        rows.write.mode("append").parquet(target)
+        batch.select("load_id", after.alias("after")).coalesce(1).write.mode("append").parquet(sink)
 
     commits = spark.readStream.schema(COMMIT_SCHEMA).parquet(
         bronze._gen_dir("commits", table_name)
@@ -74,13 +62,15 @@ def consume_changes(
 
 def delivered(bronze: Bronze, table_name: str, consumer: str) -> DataFrame:
     """Every row delivered to the consumer so far (all batches)."""
-    base = consumer_dir(bronze, table_name, consumer)
-    schema = bronze.table(table_name).schema
-    path = f"{base}/delivered"
+    table = bronze.table(table_name, with_load_id=True)
+    columns = [name for name in table.columns if name != "load_id"]
+    path = f"{consumer_dir(bronze, table_name, consumer)}/delivered"
     if not bronze._exists(path):
-        return bronze.spark.createDataFrame([], schema)
-    df = bronze.spark.read.parquet(path)
-    return df.select([F.col(f.name).cast(f.dataType) for f in schema.fields])
+        return table.select(columns).limit(0)
+    taken = bronze.spark.read.schema("load_id long, after timestamp_ntz").parquet(path)
+    loads = taken.groupBy("load_id").agg(F.min("after").alias("_after"))
+    unread = F.col("_after").isNull() | (F.col("load_ts") > F.col("_after"))
+    return table.join(loads, "load_id").where(unread).select(columns)
 
 
 def consumer_position(bronze: Bronze, table_name: str, consumer: str):

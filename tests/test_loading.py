@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from stagecraft import feeds
 from stagecraft.operators import loading
-from stagecraft.plans import queries
+from stagecraft.plans import jobs, queries
 from stagecraft.schemas import LINES_SCHEMA, LISTING_SCHEMA
 from stagecraft.sources.stages import feed_file_selection
 
@@ -129,7 +129,7 @@ def test_archive_members_and_source_file(spark):
 
 
 def test_file_load_history_covers_attempted_files(spark, sf001):
-    hist = queries.file_load_history(spark, sf001)
+    hist = jobs.file_load_history(spark, sf001)
     todo = queries.files_to_load(spark, sf001)
     a = {(r["table_name"], r["file_name"]) for r in hist.collect()}
     b = {(r["table_name"], r["file_name"]) for r in todo.collect()}
@@ -139,8 +139,8 @@ def test_file_load_history_covers_attempted_files(spark, sf001):
 
 
 def test_rejected_records_agree_with_history(spark, sf001):
-    hist = queries.file_load_history(spark, sf001).where(
+    hist = jobs.file_load_history(spark, sf001).where(
         F.col("table_name") != feeds.WEATHER_YEAR.table_name
     )
     errors = hist.agg(F.sum("error_count")).first()[0] or 0
-    assert queries.rejected_trip_records(spark, sf001).count() == errors
+    assert jobs.rejected_trip_records(spark, sf001).count() == errors
