@@ -1,25 +1,24 @@
 """Score texts with a probabilistic suffix tree over words.
 
-The next word depends on the longest suffix of the words before it that the tree
-keeps. A context is kept if it is frequent enough and if the words after it
-diverge from those after the context one word shorter. Words that were not seen
-after a context share what probability is left there, in proportion to their
-probability after the shorter context; at the root that is the smoothed
-frequency of the word, so any text has a probability above 0.
-
-Texts are read once, in chunks that list each distinct word once. Spark counts
-the words over all chunks and joins the counts back to the chunks, so neither
-the vocabulary nor the corpus has to fit into one task. Words are compared by
-64-bit hashes.
+The tree holds the contexts, up to ``DEPTH`` words long, that learnt texts repeat
+and whose next words diverge from those after the context one word shorter. The
+probability of a word after a context mixes how often it came there with its
+probability after the next shorter context of the tree; the more different words
+follow a context, the more weight the shorter one has. At the root stands the
+smoothed frequency of the word, so any text has a probability above 0.
+
+Texts are read once, in chunks. A chunk sends every sequence of words in it, with
+its count, to the bucket that adds up the counts of that sequence, and gets the
+sums back in the same order. So the vocabulary, the tree and the corpus are spread
+over all tasks, and the scores do not depend on how texts are dealt into chunks.
+Words and sequences are compared by 64-bit hashes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from typing import NamedTuple
+from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,26 +29,30 @@ from .words import LOWER, find_words, hash_words, mixed, text_bytes
 
 #: Longest context in words.
 DEPTH = 3
-#: Least share of all tokens that a context and the word after it make up. It
-#: bounds the tree: for each length, at most 1 / LEAST_SHARE entries reach it.
-LEAST_SHARE = 2e-6
-#: Least divergence from the corpus, in bits a token.
+#: Least number of times that learnt texts hold a context.
+LEAST_COUNT = 2
+#: Least divergence from the context one word shorter, in bits a token.
 LEAST_DIVERGENCE = 0.02
-#: Unseen occurrences added to each context.
-UNSEEN = 1.0
-CHUNK_BYTES = 8 << 20
+#: Text in a chunk and sequences in a bucket; they bound the memory of a task.
+CHUNK_BYTES = 4 << 20
+BUCKET_KEYS = 2 << 20
+#: Fractions are added up as whole multiples of these, so their order does not matter.
+KIND, BIT = 1 << 32, 1 << 20
 START, END = np.uint64(1), np.uint64(2)
 
 
-def contexts_of(stream: np.ndarray, length: int) -> np.ndarray:
-    """A hash of the ``length`` tokens before each token; 0 where a text's start is nearer."""
-    told = np.zeros(len(stream), dtype=np.uint64)
-    whole = np.ones(len(stream), dtype=bool)
-    for back in range(1, length + 1):
-        before = np.concatenate([np.full(back, END), stream[:-back]]) if back <= len(stream) else np.full(len(stream), END)
-        told = mixed(told + before + np.uint64(back))
-        whole &= before != END
-    return np.where(whole, told, np.uint64(0))
+def sequences_of(stream: np.ndarray) -> np.ndarray:
+    """For 1 to ``DEPTH + 1`` tokens, a hash of those that end at each place; 0 where
+    the text starts later."""
+    padded = np.concatenate([np.full(DEPTH, END), stream])
+    told, whole, rows = np.zeros(len(stream), dtype=np.uint64), np.ones(len(stream), dtype=bool), []
+    for back in range(DEPTH + 1):
+        token = padded[DEPTH - back : len(padded) - back]
+        if back:
+            whole &= token != END
+        told = mixed(told + token + np.uint64(back))
+        rows.append(np.where(whole, told, np.uint64(0)))
+    return np.stack(rows)
 
 
 def _streams(words: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -65,29 +68,9 @@ def _streams(words: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 def split_chunks(docs: DataFrame, key: str, text: str, learnt: Column) -> DataFrame:
     """Rows of about ``CHUNK_BYTES`` of text: its documents, its distinct words with
-    their counts in learnt documents, each document's words as places in that
-    list, and the sequences of words that learnt documents repeat in it (with a
-    null word: how often their context occurs)."""
+    their counts in learnt documents, and each document's words as places in that list."""
     key_type = docs.schema[key].dataType.simpleString()
-    schema = (
-        f"keys array<{key_type}>, learnt array<boolean>, sizes array<int>, tokens binary, words array<long>, "
-        "counts array<long>, grams array<struct<length: int, context: long, word: long, n: long>>"
-    )
-
-    def repeated(stream: np.ndarray) -> list[dict]:
-        grams = []
-        for length in range(1, DEPTH + 1):
-            context = contexts_of(stream, length)
-            use = np.flatnonzero((context != 0) & (stream != START))
-            _, first, n = np.unique(mixed(context[use]) + stream[use], return_index=True, return_counts=True)
-            at, n = use[first[n > 1]], n[n > 1]
-            columns = (context[at].view(np.int64).tolist(), stream[at].view(np.int64).tolist(), n.tolist())
-            grams += [{"length": length, "context": c, "word": w, "n": k} for c, w, k in zip(*columns, strict=True)]
-            names, totals = np.unique(context[use], return_counts=True)
-            told = np.isin(names, context[at])
-            columns = (names[told].view(np.int64).tolist(), totals[told].tolist())
-            grams += [{"length": length, "context": c, "word": None, "n": k} for c, k in zip(*columns, strict=True)]
-        return grams
+    schema = f"keys array<{key_type}>, learnt array<boolean>, sizes array<int>, tokens binary, words array<long>, counts array<long>"
 
     def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -105,73 +88,101 @@ def split_chunks(docs: DataFrame, key: str, text: str, learnt: Column) -> DataFr
                     "tokens": [tokens.astype("<i4").tobytes()],
                     "words": pa.array([words.view(np.int64)], pa.list_(pa.int64())),
                     "counts": pa.array([np.bincount(tokens[in_learnt], minlength=len(words))], pa.list_(pa.int64())),
-                    "grams": pa.array([repeated(_streams(hashes[in_learnt], sizes[is_learnt]))], gram_type),
                 })
 
-    gram_type = pa.list_(pa.struct([("length", pa.int32()), *((c, pa.int64()) for c in ("context", "word", "n"))]))
     source = docs.select(
         F.col(key).alias("key"), F.col(text).alias("text"), F.coalesce(learnt, F.lit(False)).alias("learnt")
     )
     return source.mapInArrow(chunks, schema).select(F.monotonically_increasing_id().alias("chunk"), "*")
 
 
-def _find(table: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Places of the values in an ascending table, and whether they are there."""
-    if not len(table):
-        return np.zeros(len(values), dtype=int), np.zeros(len(values), dtype=bool)
-    at = np.minimum(np.searchsorted(table, values), len(table) - 1)
-    return at, table[at] == values
-
-
-class Level(NamedTuple):
-    """Kept contexts of one length: log10 probabilities of the words seen after them,
-    and the log10 factor for all other words."""
-
-    entries: np.ndarray
-    log_p: np.ndarray
-    contexts: np.ndarray
-    log_rest: np.ndarray
-
-
-def entry_keys(context: np.ndarray, word: np.ndarray) -> np.ndarray:
-    return mixed(context) + word
-
-
-def score_stream(levels: list[Level], stream: np.ndarray, root: np.ndarray) -> np.ndarray:
-    """Log10 probability of each token; ``root`` has those without a context."""
-    score = root.copy()
-    for length, level in enumerate(levels, 1):
-        context = contexts_of(stream, length)
-        node, kept = _find(level.contexts, context)
-        at, seen = _find(level.entries, entry_keys(context, stream))
-        score[kept] = root[kept] + level.log_rest[node[kept]]
-        score[kept & seen] = level.log_p[at[kept & seen]]
-    return score
-
-
-def grow_tree(grams: pd.DataFrame) -> list[Level]:
-    """Choose contexts by length. ``grams`` has ``length, context, word, n``, the
-    count ``total`` of the context and the word's probability ``root`` without one."""
-    levels: list[Level] = []
-    for length in range(1, DEPTH + 1):
-        rows = grams[grams["length"] == length]
-        context, word = (rows[c].to_numpy(np.int64).view(np.uint64) for c in ("context", "word"))
-        n, plain = rows["n"].to_numpy(float), rows["root"].to_numpy(float)
-        names, first, node = np.unique(context, return_index=True, return_inverse=True)
-        total = np.maximum(rows["total"].to_numpy(float)[first], np.bincount(node, n, len(names)))
-        p = n / (total + UNSEEN)[node]
-        seen, spent = np.bincount(node, n, len(names)), np.bincount(node, plain, len(names))
-        rest = (total - seen + UNSEEN) / (total + UNSEEN) / np.maximum(1 - spent, 1e-9)
-        gain = np.bincount(node, n * np.log2(p / plain), len(names)) + (total - seen) * np.log2(rest)
-        kept = gain >= LEAST_DIVERGENCE * total
-        keys, chosen = entry_keys(context, word), kept[node]
-        order = np.argsort(keys[chosen])
-        levels.append(Level(keys[chosen][order], np.log10(p[chosen])[order], names[kept], np.log10(rest[kept])))
-    return levels
-
-
-def _signed(token: np.uint64) -> int:
-    return int(token.view(np.int64))
+def pack_numbers(values: np.ndarray) -> bytes:
+    """64-bit integers as bytes: the lowest byte of each, then the next of each, up to
+    the highest one in use. Equal bytes then stand together and compress well."""
+    values = values.astype(np.int64, copy=False) if values.dtype != np.uint64 else values
+    values = values.view(np.uint64)
+    width = max(1, (int(values.max(initial=0)).bit_length() + 7) // 8)
+    return values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
+
+
+def unpack_numbers(data: bytes, n: int) -> np.ndarray:
+    parts = np.zeros((n, 8), dtype=np.uint8)
+    packed = np.frombuffer(data, np.uint8).reshape(-1, n)
+    parts[:, : len(packed)] = packed.T
+    return parts.view("<i8").ravel()
+
+
+REQUEST = "chunk long, bucket int, n int, keys binary, first binary, second binary"
+REPLY = "chunk long, bucket int, n int, sums binary"
+
+
+def _requests(chunk: int, buckets: int, keys: np.ndarray, first: np.ndarray, second: np.ndarray) -> pa.Table:
+    """A chunk's ascending keys and their two amounts, cut by the buckets that add them up."""
+    bounds = np.array([(b << 64) // buckets for b in range(1, buckets)], dtype=np.uint64)
+    edges = [0, *np.searchsorted(keys, bounds).tolist(), len(keys)]
+    rows = [(b, x, y) for b, (x, y) in enumerate(zip(edges, edges[1:], strict=False)) if y > x]
+    return pa.table({
+        "chunk": pa.array([chunk] * len(rows), pa.int64()),
+        "bucket": pa.array([b for b, _, _ in rows], pa.int32()),
+        "n": pa.array([y - x for _, x, y in rows], pa.int32()),
+        **{
+            name: pa.array([pack_numbers(values[x:y]) for _, x, y in rows], pa.binary())
+            for name, values in (("keys", keys), ("first", first), ("second", second))
+        },
+    })
+
+
+def _joined(table: pa.Table, column: str) -> np.ndarray:
+    parts = zip(table[column].to_pylist(), table["n"].to_pylist(), strict=True)
+    return np.concatenate([np.zeros(0, dtype=np.int64), *(unpack_numbers(data, n) for data, n in parts)])
+
+
+def add_up(requests: DataFrame, told: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
+    """Answer each request with what ``told`` makes of the sums of both amounts over all chunks."""
+
+    def answer(bucket: pa.Table) -> pa.Table:
+        names, at = np.unique(_joined(bucket, "keys"), return_inverse=True)
+        sums = np.zeros((2, len(names)), dtype=np.int64)
+        np.add.at(sums[0], at, _joined(bucket, "first"))
+        np.add.at(sums[1], at, _joined(bucket, "second"))
+        found = told(*sums)[at]
+        parts = np.split(found, np.cumsum(bucket["n"].to_numpy())[:-1])
+        return bucket.select(["chunk", "bucket", "n"]).append_column(
+            "sums", pa.array([pack_numbers(part) for part in parts], pa.binary())
+        )
+
+    return requests.groupBy("bucket").applyInArrow(answer, REPLY)
+
+
+class Chunk:
+    """A chunk's tokens with all their sequences, and the sums that came back for them."""
+
+    def __init__(self, row: pa.Table):
+        self.number = row["chunk"][0].as_py()
+        self.keys, self.learnt, self.sizes, words = (row[c][0].values for c in ("keys", "learnt", "sizes", "words"))
+        self.sizes, words = self.sizes.to_numpy(), words.to_numpy().view(np.uint64)
+        self.stream = _streams(words[np.frombuffer(row["tokens"][0].as_py(), "<i4")], self.sizes)
+        self.owner = np.repeat(np.arange(len(self.sizes)), self.sizes + 2)
+        self.in_learnt = self.learnt.to_numpy(zero_copy_only=False)[self.owner]
+        self.sequences = sequences_of(self.stream)
+        self.names, at = np.unique(self.sequences.ravel(), return_inverse=True)
+        self.at = at.reshape(self.sequences.shape)
+
+    def counts(self, replies: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        """For 0 to ``DEPTH`` words of context: how often learnt texts hold the context and
+        the token, and the context alone (with no words: not set)."""
+        n = np.where(self.sequences != 0, _joined(replies, "sums")[self.at], 0)
+        totals = np.zeros_like(n)
+        totals[1:, 1:] = n[:-1, :-1]
+        totals[:, self.stream == START] = 0
+        return n, totals
+
+    def contexts(self, totals: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Where a context is frequent enough, the distinct ones, and which of them stands there."""
+        where = np.flatnonzero(totals >= LEAST_COUNT)
+        length, place = np.divmod(where, len(self.stream))
+        used, at = np.unique(self.at[length - 1, place - 1], return_inverse=True)
+        return where, self.names[used], at
 
 
 def score_texts(docs: DataFrame, learnt: Column, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -183,59 +194,74 @@ def score_texts(docs: DataFrame, learnt: Column, key: str = "doc_id", text: str
     the suffix tree, ``base_score`` that of its tokens without their contexts:
     ``(count + 0.5) / (all + 0.5 * (distinct + 1))``.
     """
-    spark = docs.sparkSession
     chunks = staged(split_chunks(docs, key, text, learnt), "chunks")
-    listed = chunks.select("chunk", F.posexplode(F.arrays_zip("words", "counts")).alias("place", "entry"))
-    counted = listed.groupBy(F.col("entry.words").alias("word")).agg(F.sum("entry.counts").alias("n"))
-    vocabulary = staged(counted, "vocabulary")
-    texts = chunks.agg(F.sum(F.size(F.filter("learnt", lambda x: x)))).first()[0] or 0
-    words, kinds = vocabulary.agg(F.sum("n"), F.count_if(F.col("n") > 0)).first()
-    train_tokens, kinds = (words or 0) + texts, kinds + (texts > 0)
+    texts, words, size = chunks.agg(
+        F.sum(F.size(F.filter("learnt", lambda x: x))),
+        F.sum(F.aggregate("counts", F.lit(0).cast("long"), lambda x, y: x + y)),
+        F.sum(F.length("tokens") / 4 + 2 * F.size("sizes")),
+    ).first()
+    texts, train_tokens = texts or 0, (words or 0) + (texts or 0)
+    listed = chunks.select(F.explode(F.arrays_zip("words", "counts")).alias("entry")).filter("entry.counts > 0")
+    kinds = listed.select("entry.words").distinct().count() + (texts > 0)
     everything = train_tokens + 0.5 * (kinds + 1)
+    buckets = 1 + int(size or 0) * (DEPTH + 1) // BUCKET_KEYS
+    chunks = chunks.drop("counts")
 
-    grams = (
-        chunks.select(F.inline("grams"))
-        .groupBy("length", "context", "word")
-        .agg(F.sum("n").alias("n"))
-        .filter(F.col("n") >= LEAST_SHARE * train_tokens)
-    )
-    grams = staged(grams, "grams")
-    totals = grams.filter("word is null").select("length", "context", F.col("n").alias("total"))
-    tokens = vocabulary.union(spark.createDataFrame([(_signed(END), texts)], vocabulary.schema))
-    plain = tokens.select("word", ((F.col("n") + 0.5) / everything).alias("root"))
-    tree = grow_tree(grams.join(totals, ["length", "context"]).join(plain, "word").toPandas())
-    levels = spark.sparkContext.broadcast([tuple(level) for level in tree])
-
-    known = (
-        listed.select("chunk", "place", F.col("entry.words").alias("word"))
-        .join(vocabulary, "word")
-        .groupBy("chunk")
-        .agg(F.sort_array(F.collect_list(F.struct("place", "n"))).alias("found"))
-        .select("chunk", F.col("found.n").alias("n"))
-    )
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tree = [Level(*level) for level in levels.value]
+    def ask_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
-                keys, is_learnt, sizes, words = (batch[c][row].values for c in ("keys", "learnt", "sizes", "words"))
-                sizes, words = sizes.to_numpy(), words.to_numpy().view(np.uint64)
-                counts = batch["n"][row].values.to_numpy() if batch["n"][row].is_valid else np.zeros(0, dtype=np.int64)
-                places = np.frombuffer(batch["tokens"][row].as_py(), "<i4")
-                stream = _streams(words[places], sizes)
-                n = _streams(counts[places].view(np.uint64), sizes).view(np.int64)
-                n[stream == END] = texts
-                root = np.log10((n + 0.5) / everything)
-                owner, told = np.repeat(np.arange(len(sizes)), sizes + 2), stream != START
-                known, base, score = (
-                    np.bincount(owner[told], x[told], len(sizes)) for x in (n > 0, root, score_stream(tree, stream, root))
-                )
-                columns = [pa.array(sizes.astype(np.int64) + 1), pa.array(known.astype(np.int64))]
-                columns += [pa.array(np.full(len(sizes), train_tokens)), pa.array(base), pa.array(score)]
-                yield pa.RecordBatch.from_arrays([keys, is_learnt, *columns], names)
+                chunk = Chunk(pa.Table.from_batches([batch.slice(row, 1)]))
+                n = np.bincount(chunk.at[:, chunk.in_learnt].ravel(), minlength=len(chunk.names))
+                yield from _requests(chunk.number, buckets, chunk.names, n, np.zeros_like(n)).to_batches()
+
+    counted = staged(add_up(chunks.mapInArrow(ask_counts, REQUEST), lambda n, _: n), "counts")
+
+    def ask_contexts(row: pa.Table, replies: pa.Table) -> pa.Table:
+        chunk = Chunk(row)
+        n, totals = chunk.counts(replies.sort_by("bucket"))
+        where, names, at = chunk.contexts(totals)
+        use = chunk.in_learnt[where % len(chunk.stream)]
+        here, at = where[use], at[use]
+        totals[0] = train_tokens
+        shorter = here - len(chunk.stream)
+        n, totals = n.ravel(), totals.ravel()
+        gain = np.log2(n[here] / totals[here] / (n[shorter] / totals[shorter])) - LEAST_DIVERGENCE
+        sums = np.zeros((2, len(names)), dtype=np.int64)
+        np.add.at(sums[0], at, np.rint(KIND / n[here]).astype(np.int64))
+        np.add.at(sums[1], at, np.rint(BIT * gain).astype(np.int64))
+        return _requests(chunk.number, buckets, names, *sums)
+
+    def followers(kinds: np.ndarray, gain: np.ndarray) -> np.ndarray:
+        """How many different words follow a context; 0 if it is not in the tree."""
+        return np.where(gain >= 0, (kinds + KIND // 2) // KIND, 0)
+
+    by_chunk = chunks.groupBy("chunk")
+    tree = add_up(by_chunk.cogroup(counted.groupBy("chunk")).applyInArrow(ask_contexts, REQUEST), followers)
+    replies = counted.withColumn("of_tree", F.lit(False)).union(tree.withColumn("of_tree", F.lit(True)))
+
+    def score(row: pa.Table, replies: pa.Table) -> pa.Table:
+        chunk, replies = Chunk(row), replies.sort_by("bucket")
+        of_tree = replies["of_tree"].to_numpy()
+        n, totals = chunk.counts(replies.filter(pa.array(~of_tree)))
+        where, _, at = chunk.contexts(totals)
+        kinds = np.zeros(n.shape, dtype=np.int64)
+        kinds.ravel()[where] = _joined(replies.filter(pa.array(of_tree)), "sums")[at]
+        root = (n[0] + 0.5) / everything
+        p = root.copy()
+        for length in range(1, DEPTH + 1):
+            kept = kinds[length] > 0
+            others = kinds[length][kept]
+            p[kept] = (n[length][kept] + others * p[kept]) / (totals[length][kept] + others)
+        told = chunk.stream != START
+        known, base, full = (
+            np.bincount(chunk.owner[told], x[told], len(chunk.sizes)) for x in (n[0] > 0, np.log10(root), np.log10(p))
+        )
+        columns = [pa.array(chunk.sizes.astype(np.int64) + 1), pa.array(known.astype(np.int64))]
+        columns += [pa.array(np.full(len(chunk.sizes), train_tokens)), pa.array(base), pa.array(full)]
+        return pa.table([chunk.keys, chunk.learnt, *columns], names)
 
     names = ["key", "learnt", "n_tokens", "n_known", "train_tokens", "base_score", "score"]
     key_type = docs.schema[key].dataType.simpleString()
     schema = f"key {key_type}, learnt boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    joined = chunks.select("chunk", "keys", "learnt", "sizes", "tokens", "words").join(known, "chunk", "left")
-    return joined.mapInArrow(add_up, schema).withColumnRenamed("key", key)
+    scored = by_chunk.cogroup(replies.groupBy("chunk")).applyInArrow(score, schema)
+    return scored.withColumnRenamed("key", key)

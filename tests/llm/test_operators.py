@@ -194,3 +194,10 @@ def test_contexts_raise_the_probability_of_repeated_texts(docs):
     assert sum(r.score for r in rows if not r.learnt) > sum(r.base_score for r in rows if not r.learnt)
     assert score_texts(docs.limit(0), F.lit(True)).count() == 0
 
+
+def test_repeated_sequences_stay_known_in_a_large_corpus(spark):
+    rare = spark.createDataFrame([(-k, "amber falcon") for k in range(1, 5)], "doc_id long, text string")
+    many = spark.range(200_000).select(F.col("id").alias("doc_id"), F.expr("concat_ws(' ', transform(sequence(1, 10), x -> (id * x) % 97))"))
+    row = score_texts(rare.union(many), F.col("doc_id") != -1).filter("doc_id = -1").first()
+    assert row.train_tokens > 2_000_000
+    assert row.score > row.base_score + 4
