@@ -201,3 +201,14 @@ def test_repeated_sequences_stay_known_in_a_large_corpus(spark):
     row = score_texts(rare.union(many), F.col("doc_id") != -1).filter("doc_id = -1").first()
     assert row.train_tokens > 2_000_000
     assert row.score > row.base_score + 4
+
+
+def test_text_scores_do_not_depend_on_partitions(spark, docs):
+    spread = spark.createDataFrame([(i, f"amber falcon {i}") for i in range(100, 106)], "doc_id long, text string")
+    texts = docs.select("doc_id", "text").union(spread)
+    one, many = (
+        {r.doc_id: r for r in score_texts(texts.repartition(n, "doc_id"), F.col("doc_id") % 5 != 1).collect()} for n in (1, 16)
+    )
+    assert one.keys() == many.keys()
+    for k, r in one.items():
+        assert r.score == pytest.approx(many[k].score, rel=1e-12)
