@@ -3,7 +3,7 @@
 import math
 import os
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
@@ -20,7 +20,7 @@ from stagecraft.llm.near_duplicates import near_duplicate_groups
 from stagecraft.llm.packing import cut_documents, pack_pieces, plan_sequences
 from stagecraft.llm.quality_model import learn_quality, score_quality
 from stagecraft.llm.quality_rules import judge
-from stagecraft.llm.suffix_model import score_texts
+from stagecraft.llm.suffix_model import DEPTH, LEAST_COUNT, LEAST_DIVERGENCE, score_texts
 from stagecraft.llm.token_files import Boundaries, read_token_files, write_token_files
 from stagecraft.llm.tokens import TextEncoder, packed
 from stagecraft.llm.vector_search import largest_products
@@ -212,3 +212,42 @@ def test_text_scores_do_not_depend_on_partitions(spark, docs):
     assert one.keys() == many.keys()
     for k, r in one.items():
         assert r.score == pytest.approx(many[k].score, rel=1e-12)
+
+
+def _tree_score(learnt, text):
+    """The log10 probability of a text, word by word from counts in dictionaries."""
+    after = defaultdict(Counter)
+    for words in learnt:
+        tokens = ["<", *words, ">"]
+        for i in range(1, len(tokens)):
+            for length in range(min(i, DEPTH) + 1):
+                after[tuple(tokens[i - length : i])][tokens[i]] += 1
+    root, total = after[()], after[()].total()
+
+    def in_tree(context):
+        here, shorter = after[context], after[context[1:]]
+        n = here.total()
+        parts = (k / n * math.log2(k / n / (shorter[w] / shorter.total())) for w, k in here.items())
+        return n >= LEAST_COUNT and sum(parts) >= LEAST_DIVERGENCE
+
+    tokens, score = ["<", *text, ">"], 0.0
+    for i in range(1, len(tokens)):
+        p = (root[tokens[i]] + 0.5) / (total + 0.5 * (len(root) + 1))
+        for length in range(1, min(i, DEPTH) + 1):
+            context = tuple(tokens[i - length : i])
+            if context in after and in_tree(context):
+                here = after[context]
+                p = (here[tokens[i]] + len(here) * p) / (here.total() + len(here))
+        score += math.log10(p)
+    return score
+
+
+def test_words_unseen_after_a_context_are_scored_after_the_shorter_one(spark):
+    # "b c" is often followed by "d", but never after "a".
+    texts = [*_texts(), *["a b c e"] * 6, *["x b c d"] * 6, *["y b c d"] * 6, "a b c d"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    last = len(texts) - 1
+    scored = {r.doc_id: r.score for r in score_texts(rows, F.col("doc_id") != last).collect()}
+    learnt = [(t or "").lower().split() for t in texts]
+    for k, words in enumerate(learnt):
+        assert scored[k] == pytest.approx(_tree_score(learnt[:-1], words), rel=1e-6)
