@@ -163,11 +163,19 @@ def trip_stream_gate(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def land_jc_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """Landing plan for every month from 202401 to the newest JC archive listed."""
+def land_jc_archives(spark: SparkSession, folder: str, start: str = "202401", end: str | None = None,
+                     landing_dir: str | None = None) -> DataFrame:
+    """Land the CSV member of each month's JC archive, from ``start`` to ``end``
+    (by default the newest archive listed), gzip-compressed in ``landing_dir``;
+    without one, in a new folder under the session's shared checkpoint folder."""
     listing = read_table(spark, folder, "stage_files")
-    _, last = archives.months_between_files(
-        listing.where(F.col("stage") == F.lit("tripdata"))
+    if end is None:
+        _, last = archives.months_between_files(
+            listing.where(F.col("stage") == F.lit("tripdata"))
+        )
+        end = last or start
+    months = archives.month_range(spark, start, end)
+    plan = archives.land_plan(months, listing, read_table(spark, folder, "zip_members"))
+    return archives.land_planned(
+        plan, read_table(spark, folder, "source_archives"), landing_dir or scratch_path(spark, "landing")
     )
-    months = archives.month_range(spark, "202401", last or "202401")
-    return archives.land_plan(months, listing, read_table(spark, folder, "zip_members"))

@@ -25,14 +25,19 @@ WITH last_month AS (
     FROM zip_members
     WHERE lower(member_name) LIKE '%.csv' AND NOT starts_with(member_name, '__MACOSX')
     GROUP BY archive
+), readable AS (
+    -- An archive that was cut off lacks the record that ends its directory.
+    SELECT name AS archive FROM source_archives WHERE contains(hex(content), '504B0506')
 )
 SELECT m.yyyymm, ch.archive,
-       CASE WHEN ch.archive IS NOT NULL AND f.member IS NOT NULL THEN f.member END AS member,
-       CASE WHEN ch.archive IS NOT NULL AND f.member IS NOT NULL THEN f.member || '.gz' END AS landed_name,
+       CASE WHEN r.archive IS NOT NULL AND f.member IS NOT NULL THEN f.member END AS member,
+       CASE WHEN r.archive IS NOT NULL AND f.member IS NOT NULL THEN f.member || '.gz' END AS landed_name,
        CASE WHEN ch.archive IS NULL THEN 'UNAVAILABLE'
             WHEN f.member IS NULL THEN 'NO_CSV'
+            WHEN r.archive IS NULL THEN 'FAILED'
             ELSE 'LANDED' END AS status
 FROM months m
 LEFT JOIN chosen ch ON m.yyyymm = ch.yyyymm
 LEFT JOIN firsts f ON ch.archive = f.archive
+LEFT JOIN readable r ON ch.archive = r.archive
 ORDER BY m.yyyymm

@@ -254,6 +254,47 @@ def extract_and_land(archives: DataFrame, landing_dir: str, members: str = "firs
     )
 
 
+def land_planned(plan: DataFrame, contents: DataFrame, landing_dir: str,
+                 partitions: int | None = None) -> DataFrame:
+    """Carry out a :func:`land_plan`: write each chosen member to ``landing_dir``.
+
+    ``contents`` has the archives' bytes (``name, content``). Members are written
+    as in :func:`extract_and_land`. An archive that is damaged, or lacks the
+    member or its bytes, is ``FAILED`` and lands nothing; the other months land.
+    """
+    landing = landing_dir.rstrip("/")
+
+    def land(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            done = []
+            for archive, member, content in zip(batch["archive"], batch["member"], batch["content"]):
+                try:
+                    with zipfile.ZipFile(io.BytesIO(content)) as zf:
+                        _write_atomically(f"{landing}/{_inside(member)}.gz", _gzip_chunks(zf, member))
+                except (zipfile.BadZipFile, EOFError, KeyError, zlib.error):
+                    continue
+                done.append(archive)
+            yield pd.DataFrame({"_done": done}, dtype="object")
+
+    # One row per month: resolved once, so the listing is read and each member written exactly once.
+    plan = resolve_small(plan)
+    n = partitions or max(1, plan.sparkSession.sparkContext.defaultParallelism)
+    chosen = contents.withColumnRenamed("name", "archive").join(
+        F.broadcast(plan.where(F.col("status") == "LANDED").select("archive", "member")), on="archive"
+    )
+    written = resolve_small(
+        chosen.select("archive", "member", "content").repartition(n, "archive").mapInPandas(land, "_done string")
+    )
+    failed = (F.col("status") == "LANDED") & F.col("_done").isNull()
+    return plan.join(written, F.col("archive") == F.col("_done"), "left").select(
+        "yyyymm",
+        "archive",
+        F.when(~failed, F.col("member")).alias("member"),
+        F.when(~failed, F.col("landed_name")).alias("landed_name"),
+        F.when(failed, F.lit("FAILED")).otherwise(F.col("status")).alias("status"),
+    ).orderBy("yyyymm")
+
+
 def _gzip_chunks(zf: zipfile.ZipFile, member: str) -> Iterator[bytes]:
     with zf.open(member) as src:
         yield from _gzip_stream(src)

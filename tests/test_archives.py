@@ -2,11 +2,14 @@
 
 import gzip
 import hashlib
+import io
 import os
 import zipfile
 
+from stagecraft.plans import jobs
 from stagecraft.sources import archives
 from stagecraft.sources.stages import list_stage
+from stagecraft.sources.tables import read_table
 
 CSV = b"ride_id,x\r\n1,a\r\n2,b\r\n"
 
@@ -191,3 +194,20 @@ def test_text_lines_match_python_reader(spark, scratch):
     want = sorted((r["file_name"], r["line_no"], bytes(r["line"])) for r in slow.collect())
     assert got == want
     assert len(got) == 2 * 3001 + 1
+
+
+def test_land_jc_archives_writes_the_members(spark, sf001, scratch):
+    landing = os.path.join(scratch, "landing")
+    rows = {r["yyyymm"]: r for r in jobs.land_jc_archives(spark, sf001, "202405", "202512", landing).collect()}
+    assert (min(rows), max(rows), len(rows)) == ("202405", "202512", 20)
+    contents = {r["name"]: bytes(r["content"]) for r in read_table(spark, sf001, "source_archives").collect()}
+    landed = [r for r in rows.values() if r["status"] == "LANDED"]
+    assert landed and sorted(os.listdir(landing)) == sorted(r["landed_name"] for r in landed)
+    for r in landed:
+        with gzip.open(os.path.join(landing, r["landed_name"])) as fh, \
+                zipfile.ZipFile(io.BytesIO(contents[r["archive"]])) as zf:
+            assert fh.read() == zf.read(r["member"])
+    # The archive of this month was cut off.
+    assert rows["202509"]["status"] == "FAILED" and rows["202509"]["landed_name"] is None
+    assert rows["202411"]["status"] == "UNAVAILABLE"
+    assert jobs.land_jc_archives(spark, sf001, "202502", "202501", landing).count() == 0

@@ -12,7 +12,7 @@ from stagecraft.plans import jobs, queries
 from stagecraft.plans.sql import reference_sql
 
 TABLES = ["stage_files", "zip_members", "trip_lines", "weather_lines", "trips_ny", "trips_jc",
-          "weather_obs", "load_history", "run_log"]
+          "weather_obs", "load_history", "run_log", "source_archives"]
 SQL = reference_sql()
 
 
