@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from .tokens import KNOWN_PARTS, row_slices
 
-#: A language is learnt from so many texts of at most so many characters.
+#: A language is learnt from so many texts, and from so many characters of each.
 SAMPLE_TEXTS, SAMPLE_CHARS = 80, 20_000
 UNKNOWN = "und"
 LETTER = re.compile(r"[^\W\d_]")
@@ -90,20 +90,18 @@ def phrase_counts(samples: tuple[str, ...]) -> PhraseCounts:
 def learn_languages(labelled: DataFrame, text: str = "text", language: str = "lang") -> dict[str, str]:
     """A sample of each language: the distinct words of some of its texts.
 
-    Texts are chosen by their hash, at most ``SAMPLE_TEXTS`` for a language;
-    rows without a text or language and texts of over ``SAMPLE_CHARS``
-    characters are not learnt from.
+    Texts are chosen by their hash, at most ``SAMPLE_TEXTS`` different ones for a
+    language; of a longer text the first ``SAMPLE_CHARS`` characters are learnt.
+    Rows without a text or language are not learnt from.
     """
-    order = Window.partitionBy(language).orderBy(F.xxhash64(text), text)
-    rows = (
-        labelled.select(language, text)
-        .filter(F.col(language).isNotNull() & F.length(text).between(1, SAMPLE_CHARS))
-        .withColumn("_place", F.row_number().over(order))
-        .filter(F.col("_place") <= SAMPLE_TEXTS)
-        .collect()
+    texts = labelled.filter(F.col(language).isNotNull() & (F.length(text) > 0)).select(
+        F.col(language).alias("name"), F.xxhash64(text).alias("hash"), F.substring(text, 1, SAMPLE_CHARS).alias("passage")
     )
+    place = F.row_number().over(Window.partitionBy("name").orderBy("hash"))
+    chosen = texts.select("name", "hash").distinct().withColumn("place", place).filter(F.col("place") <= SAMPLE_TEXTS)
+    rows = texts.join(F.broadcast(chosen), ["name", "hash"]).groupBy("name", "place").agg(F.min("passage")).collect()
     words: dict[str, dict[str, None]] = {}
-    for name, value, _ in sorted(rows, key=lambda row: (row[0], row[2])):
+    for name, _, value in sorted(rows):
         words.setdefault(name, {}).update(dict.fromkeys(value.lower().split()))
     return {name: f" {' '.join(found)} " for name, found in words.items()}
 

@@ -186,6 +186,13 @@ def test_languages(spark):
     assert {r.lang_pred for r in identify_languages(table, {}).collect()} == {"und"}
 
 
+def test_languages_are_learnt_from_different_texts_and_from_long_ones(spark):
+    rows = [(f"wort{i} meer", "de") for i in range(5)] * 100 + [("wind sea " * 5000, "en")]
+    samples = learn_languages(spark.createDataFrame(rows, "text string, lang string"))
+    assert set(samples["de"].split()) == {"meer", *(f"wort{i}" for i in range(5))}
+    assert {"wind", "sea"} <= set(samples["en"].split())
+
+
 def test_contexts_raise_the_probability_of_repeated_texts(docs):
     repeated = docs.unionByName(docs.withColumn("doc_id", F.col("doc_id") + 100))
     rows = score_texts(repeated, F.col("doc_id") < 100).collect()
