@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 from ..session import scratch_path
 from .byte_pairs import decode_bytes, encode_bytes
 from .language_id import identify_languages, learn_languages
+from .lexical_search import ranked_documents
 from .measures import COUNTS, with_measures
 from .near_duplicates import near_duplicate_groups
 from .packing import cut_documents, pack_pieces
+from .personal_data import KINDS, find_personal_data, joined_spans
 from .quality_model import learn_quality, score_quality
 from .quality_rules import judge
 from .storage import read_documents
@@ -121,3 +123,20 @@ def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select(
         "doc_id", (~F.col("learnt")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )
+
+
+def documents_for_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, word by word."""
+    items = spark.read.parquet(f"{folder}/benchmark.parquet")
+    return ranked_documents(read_documents(spark, folder), items, k=10)
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Where documents hold e-mail and IP addresses, card and phone numbers."""
+    found = find_personal_data(read_documents(spark, folder))
+    kinds = F.transform("base", lambda span: span["kind"])
+    counts = [(F.size("base") - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{name}") for k, name in enumerate(KINDS)]
+    return found.select(
+        "doc_id", *counts, F.sha2(joined_spans(F.col("base")), 256).alias("base_sha256"),
+        joined_spans(F.concat("base", "added")).alias("spans"),
+    )

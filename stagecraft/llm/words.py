@@ -39,9 +39,14 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0]
 
 
-def find_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end of every word, and the number of words before each text (and in all)."""
-    inside = ~IS_SPACE[data]
+def find_words(
+    data: np.ndarray, offsets: np.ndarray, gaps: np.ndarray = IS_SPACE
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end of every word, and the number of words before each text (and in all).
+
+    ``gaps`` tells for each of the 256 bytes whether it lies between words.
+    """
+    inside = ~gaps[data]
     first = inside.copy()
     first[1:] &= ~inside[:-1]
     last = inside.copy()
