@@ -26,15 +26,21 @@ from __future__ import annotations
 import datetime as dt
 import time
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
+from py4j.protocol import Py4JJavaError
 from pyspark import StorageLevel
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..feeds import STAGE_ROOTS, Feed
+from ..functions.times import wall_time
 from ..operators import loading
+from ..sources import archives
 from ..schemas import (
     HISTORY_SCHEMA,
     LINES_SCHEMA,
@@ -64,6 +70,7 @@ COMMIT_SCHEMA = T.StructType(
         T.StructField("rows_rejected", T.LongType(), False),
         T.StructField("committed_at", T.TimestampNTZType(), False),
         T.StructField("location", T.StringType(), True),
+        T.StructField("history_location", T.StringType(), True),
     ]
 )
 GENERATION_SCHEMA = T.StructType(
@@ -80,6 +87,11 @@ def _with_load_id(schema: T.StructType) -> T.StructType:
     return T.StructType(list(schema.fields) + [_LOAD_ID])
 
 
+def declared(rows: DataFrame, schema: T.StructType) -> DataFrame:
+    """The columns of a declared schema, in its order and types."""
+    return rows.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
 def _utcnow() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
 
@@ -102,6 +114,7 @@ class Bronze:
         self.spark = spark
         self.root = root.rstrip("/")
         self._generations: dict[str, int] = {}
+        self._last_load_id = 0
 
     # ------------------------------------------------------------ paths
 
@@ -181,20 +194,19 @@ class Bronze:
             .collect()
         )
         for load_id, location in adopted:
-            rows = self.spark.read.parquet(location).select(
-                [F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields]
-            )
+            rows = declared(self.spark.read.parquet(location), schema)
             df = df.unionByName(rows.withColumn("load_id", F.lit(load_id).cast("long")))
         return df if with_load_id else df.drop("load_id")
 
     def history(self, table_name: str | None = None) -> DataFrame:
-        """Committed load-history rows (of one table, or of all)."""
-        names = [table_name] if table_name else list(SHORT_NAMES)
-        frames = [self._read_committed("history", n, HISTORY_SCHEMA).drop("load_id") for n in names]
-        out = frames[0]
-        for frame in frames[1:]:
-            out = out.unionByName(frame)
-        return out
+        """Committed load-history rows (of one table, or of all), adopted ones included."""
+        frames = []
+        for name in [table_name] if table_name else SHORT_NAMES:
+            frames.append(self._read_committed("history", name, HISTORY_SCHEMA).drop("load_id"))
+            adopted = self.commits(name).where(F.col("history_location").isNotNull())
+            for (location,) in adopted.select("history_location").distinct().collect():
+                frames.append(declared(self.spark.read.parquet(location), HISTORY_SCHEMA).where(F.col("table_name") == name))
+        return reduce(DataFrame.unionByName, frames)
 
     def quarantine(self, table_name: str) -> DataFrame:
         return self._read_committed("quarantine", table_name, QUARANTINE_SCHEMA).drop("load_id")
@@ -204,32 +216,27 @@ class Bronze:
 
     # ------------------------------------------------------------ writes
 
-    def _next_load_id(self) -> int:
+    def next_id(self) -> int:
+        """A new id for a load or another run."""
         # Milliseconds since the epoch: unique per attempt and increasing, so a
         # retried load never writes into the directories of a stopped one.
-        return int(time.time() * 1000)
+        self._last_load_id = max(int(time.time() * 1000), self._last_load_id + 1)
+        return self._last_load_id
 
     def _commit(self, table_name: str, load_id: int, load_ts, files: int, rows: int,
-                rejected: int, location: str | None = None) -> None:
+                rejected: int, location: str | None = None, history_location: str | None = None) -> None:
         row = self.spark.createDataFrame(
-            [(load_id, load_ts, files, rows, rejected, _utcnow(), location)], COMMIT_SCHEMA
+            [(load_id, load_ts, files, rows, rejected, _utcnow(), location, history_location)], COMMIT_SCHEMA
         )
         row.coalesce(1).write.mode("append").parquet(self._gen_dir("commits", table_name))
 
-    def import_history(self, history: DataFrame) -> None:
-        """Adopt load-history rows recorded before this layer existed.
+    def adopt_history(self, table_name: str, location: str) -> None:
+        """Adopt the load history recorded for a table before this layer existed, by reference.
 
-        Tables that already have commits or were reset are left as they are.
+        A table that already has commits or was reset is left as it is.
         """
-        for table_name in SHORT_NAMES:
-            if self.generation(table_name) or not self.commits(table_name).isEmpty():
-                continue
-            rows = history.where(F.col("table_name") == table_name).select(
-                [F.col(f.name).cast(f.dataType) for f in HISTORY_SCHEMA.fields]
-            )
-            load_id = self._next_load_id()
-            self._append("history", table_name, rows, load_id, coalesce=1)
-            self._commit(table_name, load_id, None, 0, 0, 0)
+        if not self.generation(table_name) and self.commits(table_name).isEmpty():
+            self._commit(table_name, self.next_id(), None, 0, 0, 0, history_location=location)
 
     def adopt_table(self, table_name: str, location: str) -> None:
         """Adopt an existing Parquet table as one baseline load, by reference.
@@ -237,14 +244,15 @@ class Bronze:
         Nothing is copied: the commit records the location, and reads of the
         table include it (cast to the declared schema). Rows keep their own
         ``load_ts``; the commit records the newest. A reset of the table drops
-        the reference and leaves the files alone.
+        the reference and leaves the files alone. A table that already has
+        loads, or was reset, is left as it is.
         """
-        schema = TABLE_SCHEMAS[table_name]
-        rows = self.spark.read.parquet(location).select(
-            [F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields]
-        )
+        loads = self.commits(table_name).where(F.col("history_location").isNull())
+        if self.generation(table_name) or not loads.isEmpty():
+            return
+        rows = declared(self.spark.read.parquet(location), TABLE_SCHEMAS[table_name])
         stats = rows.agg(F.count(F.lit(1)), F.max("load_ts")).first()
-        self._commit(table_name, self._next_load_id(), stats[1], 0, int(stats[0]), 0, location)
+        self._commit(table_name, self.next_id(), stats[1], 0, int(stats[0]), 0, location)
 
     def _append(self, kind: str, table_name: str, rows: DataFrame, load_id: int,
                 coalesce: int | None = None) -> None:
@@ -272,7 +280,7 @@ class Bronze:
             if log:
                 self.log(feed_task(feed), "SKIPPED", "no new or changed files")
             return LoadResult(table_name, None, 0, 0, 0)
-        load_id = self._next_load_id()
+        load_id = self.next_id()
         parsed = plan.parsed.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             self._append("tables", table_name, plan.rows, load_id)
@@ -297,6 +305,41 @@ class Bronze:
             self.log(feed_task(feed), "SUCCEEDED", f"files={n_files} rows={rows} rejected={errors}")
         return LoadResult(table_name, load_id, n_files, rows, errors)
 
+    def append_columns(self, table_name: str, delivery: DataFrame, columns: Sequence[str],
+                       now: dt.datetime | None = None) -> LoadResult:
+        """Append a delivery that carries only some columns of a raw table, in its own order.
+
+        ``columns`` names the table column of each delivered column, by position;
+        values (nulls too) go there unchanged. Omitted columns take their default:
+        ``load_ts`` is ``now`` (by default the current time, one value for the
+        whole append), all others are null. An unknown or repeated name, or a
+        wrong number of names, raises :class:`ValueError` and appends nothing.
+        """
+        schema = TABLE_SCHEMAS[table_name]
+        unknown = [name for name in columns if name not in schema.names]
+        repeated = sorted({name for name in columns if list(columns).count(name) > 1})
+        if unknown or repeated or len(columns) != len(delivery.columns):
+            raise ValueError(
+                f"{table_name}: unknown columns {unknown}, repeated columns {repeated}, "
+                f"{len(columns)} names for {len(delivery.columns)} delivered columns"
+            )
+        load_time = now or _utcnow()
+        delivered = delivery.toDF(*columns)
+        defaults = {name: F.lit(None) for name in schema.names} | {"load_ts": wall_time(load_time)}
+        rows = delivered.select(
+            *[(F.col(f.name) if f.name in columns else defaults[f.name]).cast(f.dataType).alias(f.name) for f in schema.fields]
+        )
+        load_id = self.next_id()
+        self._append("tables", table_name, rows, load_id)
+        written = self._written("tables", table_name, load_id, schema)
+        n, newest = written.agg(F.count(F.lit(1)), F.max("load_ts")).first()
+        self._commit(table_name, load_id, newest or load_time, 0, n, 0)
+        return LoadResult(table_name, load_id, 0, n, 0)
+
+    def _written(self, kind: str, table_name: str, load_id: int, schema: T.StructType) -> DataFrame:
+        """What a load has written, before or after its commit."""
+        return self.spark.read.schema(schema).parquet(f"{self._gen_dir(kind, table_name)}/load_id={load_id}")
+
     def stage_lines(self, lines: DataFrame) -> DataFrame:
         """Write physical lines read from files once, as Parquet below the
         layer's root, and read them back.
@@ -309,6 +352,18 @@ class Bronze:
         lines.write.parquet(path)
         return self.spark.read.schema(LINES_SCHEMA).parquet(path)
 
+    def file_lines(self, files: DataFrame, stage: str) -> DataFrame:
+        """Physical lines of gzip or plain text files (``path, file_name``), staged once.
+
+        Spark's text source reads and decompresses in the JVM. A file that it
+        cannot read fails the whole read; the files are then read one by
+        one, so the bad file is reported and the others load.
+        """
+        try:
+            return archives.text_lines(self.spark, files, stage, f"{self.root}/staging/text-{uuid.uuid4().hex}")
+        except (Py4JJavaError, PySparkException):
+            return self.stage_lines(archives.file_lines(files, stage))
+
     def load_rows(self, result: LoadResult) -> DataFrame:
         """The rows a load appended (empty when nothing was loaded)."""
         return self._of_load("tables", result, TABLE_SCHEMAS[result.table_name])

@@ -5,11 +5,13 @@ layer (:class:`~stagecraft.plans.bronze.Bronze`). Loads and refreshes keep it in
 the folder ``root``, where their next run finds what was loaded before; without
 one, a fresh layer is made under the session's shared checkpoint folder. A new
 layer adopts the folder's load history (and, where the job needs them, its raw
-tables, by reference).
+tables) by reference. ``load_ts`` stamps what a job loads; by default it is the next
+weekly slot after the newest known load.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,28 +22,40 @@ from ..session import scratch_path
 from ..sources import archives
 from ..sources.tables import RAW_TABLE_FILES, read_table, table_path
 from ..streaming.change_feed import consume_changes
-from . import refresh
+from . import backfill, refresh
 from .bronze import Bronze, LoadResult
 from .queries import next_weekly_run
 
+FEED_TABLES = tuple(feed.table_name for feed in FD.FEEDS)
+#: Columns of a partial trip delivery, in its own order.
+DELIVERED_COLUMNS = ("member_casual", "ride_id", "ended_at", "started_at", "source_file")
 
-def seeded_bronze(spark: SparkSession, folder: str, purpose: str, root: str | None = None) -> Bronze:
-    """The raw layer in ``root``, or a new one; a new one adopts the folder's load history."""
+
+def raw_layer(spark: SparkSession, folder: str, purpose: str, root: str | None = None,
+              tables: tuple[str, ...] = FEED_TABLES, with_rows: bool = False) -> Bronze:
+    """The raw layer in ``root``, or a new one. Its new ``tables`` adopt their part of the folder's
+    load history and, with ``with_rows``, the rows that the folder has of them."""
     bronze = Bronze(spark, root or scratch_path(spark, purpose)).create()
-    bronze.import_history(read_table(spark, folder, "load_history"))
+    for table_name in tables:
+        bronze.adopt_history(table_name, table_path(folder, "load_history"))
+        if with_rows:
+            bronze.adopt_table(table_name, table_path(folder, RAW_TABLE_FILES[table_name]))
     return bronze
 
 
-def weekly_slot(spark: SparkSession, folder: str):
-    """The next weekly run after the newest load in the history (a timestamp)."""
-    history = read_table(spark, folder, "load_history")
-    return spark.range(1).select(next_weekly_run(history)).first()[0]
+def weekly_slot(bronze: Bronze, folder: str) -> dt.datetime:
+    """The next weekly run after the newest load that the folder or the layer knows of."""
+    loads = read_table(bronze.spark, folder, "load_history").select(F.max("last_load_time").alias("last_load_time"))
+    for table_name in FEED_TABLES:
+        loads = loads.union(bronze.commits(table_name).select(F.max("load_ts")))
+    return bronze.spark.range(1).select(next_weekly_run(loads)).first()[0]
 
 
-def _load(spark: SparkSession, folder: str, feeds: tuple[FD.Feed, ...], root: str | None) -> tuple[Bronze, list[LoadResult]]:
-    """Load each feed's new and changed files at the next weekly slot."""
-    bronze = seeded_bronze(spark, folder, "loads", root)
-    listing, slot = read_table(spark, folder, "stage_files"), weekly_slot(spark, folder)
+def _load(spark: SparkSession, folder: str, feeds: tuple[FD.Feed, ...], root: str | None,
+          load_ts: dt.datetime | None) -> tuple[Bronze, list[LoadResult]]:
+    """Load each feed's new and changed files, by default at the next weekly slot."""
+    bronze = raw_layer(spark, folder, "loads", root, tuple(feed.table_name for feed in feeds))
+    listing, slot = read_table(spark, folder, "stage_files"), load_ts or weekly_slot(bronze, folder)
     results = []
     for feed in feeds:
         lines = read_table(spark, folder, "weather_lines" if feed == FD.WEATHER_YEAR else "trip_lines")
@@ -49,120 +63,150 @@ def _load(spark: SparkSession, folder: str, feeds: tuple[FD.Feed, ...], root: st
     return bronze, results
 
 
-def load_trips_ny(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+def load_trips_ny(spark: SparkSession, folder: str, root: str | None = None,
+                  load_ts: dt.datetime | None = None) -> DataFrame:
     """Run the NY trip load; returns the rows it appended."""
-    bronze, (result,) = _load(spark, folder, (FD.NY_TRIPS,), root)
+    bronze, (result,) = _load(spark, folder, (FD.NY_TRIPS,), root, load_ts)
     return bronze.load_rows(result)
 
 
-def load_trips_jc(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+def load_trips_jc(spark: SparkSession, folder: str, root: str | None = None,
+                  load_ts: dt.datetime | None = None) -> DataFrame:
     """Run the JC trip load; returns the rows it appended."""
-    bronze, (result,) = _load(spark, folder, (FD.JC_TRIPS,), root)
+    bronze, (result,) = _load(spark, folder, (FD.JC_TRIPS,), root, load_ts)
     return bronze.load_rows(result)
 
 
-def load_weather_year(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+def load_weather_year(spark: SparkSession, folder: str, root: str | None = None,
+                      load_ts: dt.datetime | None = None) -> DataFrame:
     """Run the yearly weather load; returns the rows it appended."""
-    bronze, (result,) = _load(spark, folder, (FD.WEATHER_YEAR,), root)
+    bronze, (result,) = _load(spark, folder, (FD.WEATHER_YEAR,), root, load_ts)
     return bronze.load_rows(result)
 
 
-def file_load_history(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+def file_load_history(spark: SparkSession, folder: str, root: str | None = None,
+                      load_ts: dt.datetime | None = None) -> DataFrame:
     """Run all three loads; returns the history row of each file they attempted."""
-    bronze, results = _load(spark, folder, FD.FEEDS, root)
+    bronze, results = _load(spark, folder, FD.FEEDS, root, load_ts)
     return reduce(DataFrame.unionByName, map(bronze.load_history, results)).drop("md5")
 
 
-def rejected_trip_records(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+def rejected_trip_records(spark: SparkSession, folder: str, root: str | None = None,
+                          load_ts: dt.datetime | None = None) -> DataFrame:
     """Run both trip loads; returns the records they quarantined, with file, line and reason."""
-    bronze, results = _load(spark, folder, (FD.NY_TRIPS, FD.JC_TRIPS), root)
+    bronze, results = _load(spark, folder, (FD.NY_TRIPS, FD.JC_TRIPS), root, load_ts)
     return reduce(DataFrame.unionByName, map(bronze.load_rejects, results))
 
 
-def rejected_weather_records(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+def rejected_weather_records(spark: SparkSession, folder: str, root: str | None = None,
+                             load_ts: dt.datetime | None = None) -> DataFrame:
     """Run the yearly weather load; returns the records it quarantined, with file, line and reason."""
-    bronze, (result,) = _load(spark, folder, (FD.WEATHER_YEAR,), root)
+    bronze, (result,) = _load(spark, folder, (FD.WEATHER_YEAR,), root, load_ts)
     return bronze.load_rejects(result).drop("table_name", "member")
 
 
-def refresh_trips(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+def refresh_trips(spark: SparkSession, folder: str, root: str | None = None,
+                  load_ts: dt.datetime | None = None) -> DataFrame:
     """Weekly parent task: NY load, then JC load; one summary row per table."""
-    bronze = seeded_bronze(spark, folder, "refresh-trips", root)
+    bronze = raw_layer(spark, folder, "refresh-trips", root, refresh.TRIP_TABLES)
     _, summary = refresh.refresh_trips(
         bronze,
         read_table(spark, folder, "stage_files"),
         read_table(spark, folder, "trip_lines"),
-        weekly_slot(spark, folder),
+        load_ts or weekly_slot(bronze, folder),
     )
     return summary
 
 
-def gated_weather_refresh(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """Weekly child task with the weather consumer starting from nothing read."""
-    bronze = seeded_bronze(spark, folder, "gated-weather", root)
-    positions = refresh.load_positions(bronze)
+def gated_weather_refresh(spark: SparkSession, folder: str, root: str | None = None,
+                          offset_ny: dt.datetime | None = None, offset_jc: dt.datetime | None = None,
+                          load_ts: dt.datetime | None = None) -> DataFrame:
+    """Weekly child task: load weather if the layer has trips that the weather consumer has not
+    read. Offsets (load times read up to) stand in for what the layer remembers of the consumer."""
+    bronze = raw_layer(spark, folder, "gated-weather", root, with_rows=True)
     outcome = refresh.gated_weather_refresh(
         bronze,
         read_table(spark, folder, "stage_files"),
         read_table(spark, folder, "weather_lines"),
-        read_table(spark, folder, "trips_ny"),
-        read_table(spark, folder, "trips_jc"),
-        positions,
-        weekly_slot(spark, folder),
+        load_ts or weekly_slot(bronze, folder),
+        refresh.Positions(offset_ny, offset_jc),
     )
-    if outcome.outcome == "SUCCEEDED":
-        refresh.save_positions(bronze, outcome.positions)
     return refresh.gate_outcome_frame(bronze, outcome)
 
 
-def weekly_bronze_refresh(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+def weekly_bronze_refresh(spark: SparkSession, folder: str, root: str | None = None,
+                          offset_ny: dt.datetime | None = None, offset_jc: dt.datetime | None = None,
+                          load_ts: dt.datetime | None = None) -> DataFrame:
     """The scheduled weekly run: trip task, then the gated weather task."""
-    bronze = seeded_bronze(spark, folder, "weekly", root)
+    bronze = raw_layer(spark, folder, "weekly", root, with_rows=True)
     return refresh.weekly_bronze_refresh(
         bronze,
         read_table(spark, folder, "stage_files"),
         read_table(spark, folder, "trip_lines"),
         read_table(spark, folder, "weather_lines"),
-        read_table(spark, folder, "trips_ny"),
-        read_table(spark, folder, "trips_jc"),
-        refresh.load_positions(bronze),
-        weekly_slot(spark, folder),
+        load_ts or weekly_slot(bronze, folder),
+        refresh.Positions(offset_ny, offset_jc),
     )
 
 
 def reset_bronze_table(spark: SparkSession, folder: str,
                        table_name: str = FD.JC_TRIPS.table_name) -> DataFrame:
     """Rerun setup with replace on one raw table of an adopted layer."""
-    bronze = seeded_bronze(spark, folder, "reset")
-    bronze.adopt_table(table_name, table_path(folder, RAW_TABLE_FILES[table_name]))
-    return bronze.reset(table_name)
+    return raw_layer(spark, folder, "reset", tables=(table_name,), with_rows=True).reset(table_name)
+
+
+def append_by_column_list(spark: SparkSession, folder: str, columns: tuple[str, ...] = DELIVERED_COLUMNS,
+                          now: dt.datetime | None = None, root: str | None = None) -> DataFrame:
+    """Append trips that carry only ``columns``, in that order, to the raw JC table;
+    returns the appended rows with all columns."""
+    bronze = Bronze(spark, root or scratch_path(spark, "append")).create()
+    delivery = read_table(spark, folder, "trips_jc")
+    result = bronze.append_columns(FD.JC_TRIPS.table_name, delivery.select(*columns), columns, now)
+    return bronze.load_rows(result)
 
 
-def _change_feed(spark: SparkSession, folder: str, table_name: str) -> DataFrame:
+def _change_feed(spark: SparkSession, folder: str, table_name: str, offset: dt.datetime | None) -> DataFrame:
     bronze = Bronze(spark, scratch_path(spark, "change-feed")).create()
     bronze.adopt_table(table_name, table_path(folder, RAW_TABLE_FILES[table_name]))
-    return consume_changes(bronze, table_name, consumer="weather", offset=None)
+    return consume_changes(bronze, table_name, consumer="weather", offset=offset)
 
 
-def ny_trip_change_feed(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows a new consumer of the NY trip change stream receives."""
-    return _change_feed(spark, folder, FD.NY_TRIPS.table_name)
+def ny_trip_change_feed(spark: SparkSession, folder: str, offset: dt.datetime | None = None) -> DataFrame:
+    """Rows that a new consumer of the NY trip change stream receives, from ``offset`` on."""
+    return _change_feed(spark, folder, FD.NY_TRIPS.table_name, offset)
 
 
-def jc_trip_change_feed(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows a new consumer of the JC trip change stream receives."""
-    return _change_feed(spark, folder, FD.JC_TRIPS.table_name)
+def jc_trip_change_feed(spark: SparkSession, folder: str, offset: dt.datetime | None = None) -> DataFrame:
+    """Rows that a new consumer of the JC trip change stream receives, from ``offset`` on."""
+    return _change_feed(spark, folder, FD.JC_TRIPS.table_name, offset)
 
 
-def trip_stream_gate(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether either trip stream has rows for a consumer that has read nothing."""
+def trip_stream_gate(spark: SparkSession, folder: str, offset_ny: dt.datetime | None = None,
+                     offset_jc: dt.datetime | None = None) -> DataFrame:
+    """Whether either trip stream has rows for a consumer that has read up to these load times."""
     return refresh.stream_gate(
         read_table(spark, folder, "trips_ny"),
         read_table(spark, folder, "trips_jc"),
-        refresh.Positions(),
+        refresh.Positions(offset_ny, offset_jc),
     )
 
 
+def jc_archive_backfill(spark: SparkSession, folder: str, start: str = "202401", end: str | None = None,
+                        load_ts: dt.datetime | None = None, root: str | None = None,
+                        landing_dir: str | None = None) -> DataFrame:
+    """Bring the monthly JC archives from ZIP bytes to raw trip rows; returns the appended rows.
+
+    ``end`` is the current month by default. With the same ``root`` and ``landing_dir`` a
+    later run appends only what has changed.
+    """
+    bronze = Bronze(spark, root or scratch_path(spark, "backfill")).create()
+    result = backfill.backfill_archives(
+        bronze, read_table(spark, folder, "source_archives"), landing_dir or f"{bronze.root}/landing",
+        start, end or f"{dt.date.today():%Y%m}", load_ts or weekly_slot(bronze, folder),
+    )
+    return bronze.load_rows(result)
+
+
 def land_jc_archives(spark: SparkSession, folder: str, start: str = "202401", end: str | None = None,
                      landing_dir: str | None = None) -> DataFrame:
     """Land the CSV member of each month's JC archive, from ``start`` to ``end``

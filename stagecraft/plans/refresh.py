@@ -22,41 +22,61 @@ from ..feeds import JC_TRIPS, NY_TRIPS, TRIP_TASK, WEATHER_TASK, WEATHER_YEAR
 from .bronze import Bronze, LoadResult
 
 
-@dataclass
+@dataclass(frozen=True)
 class Positions:
-    """Load times up to which the weather consumer has read each trip table."""
+    """Load times up to which a consumer has read each trip table (null: nothing read)."""
 
     ny: dt.datetime | None = None
     jc: dt.datetime | None = None
 
 
-POSITIONS_SCHEMA = "consumer string, table_name string, gen long, position timestamp_ntz, saved_at timestamp_ntz"
+TRIP_TABLES = (NY_TRIPS.table_name, JC_TRIPS.table_name)
+READS_SCHEMA = "table_name string, gen long, load_id long"
 
 
-def load_positions(bronze: Bronze, consumer: str = "weather") -> Positions:
-    """The consumer's saved positions (null when it has read nothing, or the table was reset since)."""
-    path = f"{bronze.root}/consumers/{consumer}/positions"
-    if not bronze._exists(path):
-        return Positions()
-    rows = bronze.spark.read.schema(POSITIONS_SCHEMA).parquet(path)
-    latest = rows.groupBy("table_name", "gen").agg(F.max_by("position", "saved_at").alias("p")).collect()
-    found = {r["table_name"]: r["p"] for r in latest if r["gen"] == bronze.generation(r["table_name"])}
-    return Positions(ny=found.get(NY_TRIPS.table_name), jc=found.get(JC_TRIPS.table_name))
+@dataclass(frozen=True)
+class Pending:
+    """What a consumer has not read of one table: rows, and the loads that brought them."""
 
+    rows: int
+    load_ids: tuple[int, ...]
+    newest: dt.datetime | None  # newest load time of the whole table
+    read_up_to: dt.datetime | None  # newest load time among the loads already read
 
-def save_positions(bronze: Bronze, positions: Positions, consumer: str = "weather") -> None:
-    """Record the consumer's positions (appended; the newest save wins)."""
-    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    read = {NY_TRIPS.table_name: positions.ny, JC_TRIPS.table_name: positions.jc}
-    rows = [(consumer, name, bronze.generation(name), position, now) for name, position in read.items()]
-    df = bronze.spark.createDataFrame(rows, POSITIONS_SCHEMA)
-    df.coalesce(1).write.mode("append").parquet(f"{bronze.root}/consumers/{consumer}/positions")
 
+def pending_loads(bronze: Bronze, table_name: str, consumer: str = "weather",
+                  offset: dt.datetime | None = None) -> Pending:
+    """Committed loads of a table that the consumer has not read yet.
 
-def pending_rows(trips: DataFrame, offset: dt.datetime | None) -> DataFrame:
-    """One row: trips with ``load_ts`` after ``offset`` (all when null)."""
-    rows = trips if offset is None else trips.where(F.col("load_ts") > wall_time(offset))
-    return rows.agg(F.count(F.lit(1)).alias("pending"), F.max("load_ts").alias("newest"))
+    The consumer keeps the ids of the loads that it has read, so every committed
+    load is pending exactly once, whatever its load time and whichever job
+    wrote it. Only the commit log is read, except with ``offset``: then all rows
+    loaded after that time are pending instead.
+    """
+    gen = bronze.generation(table_name)
+    path = f"{bronze.root}/consumers/{consumer}/reads"
+    reads = bronze.spark.read.schema(READS_SCHEMA).parquet(path) if bronze._exists(path) else None
+    commits = bronze.commits(table_name).select("load_id", "load_ts", "rows_loaded", F.lit(False).alias("read"))
+    if reads is not None:
+        mine = reads.where((F.col("table_name") == table_name) & (F.col("gen") == gen)).select("load_id").distinct()
+        commits = commits.drop("read").join(mine.withColumn("read", F.lit(True)), "load_id", "left").fillna(False, "read")
+    # One small row for each load since the table was set up.
+    loads = commits.collect()
+    unread = [r for r in loads if not r["read"]]
+    rows, newest = sum(r["rows_loaded"] for r in unread), max((r["load_ts"] for r in loads if r["load_ts"]), default=None)
+    read_up_to = max((r["load_ts"] for r in loads if r["read"] and r["load_ts"]), default=None)
+    if offset is not None:
+        rows = bronze.table(table_name).where(F.col("load_ts") > wall_time(offset)).count()
+        read_up_to = offset
+    return Pending(rows, tuple(r["load_id"] for r in unread), newest, read_up_to)
+
+
+def mark_read(bronze: Bronze, pending: dict[str, Pending], consumer: str = "weather") -> None:
+    """Record that the consumer has read these loads; loads committed since then stay pending."""
+    rows = [(name, bronze.generation(name), load_id) for name, p in pending.items() for load_id in p.load_ids]
+    bronze.spark.createDataFrame(rows, READS_SCHEMA).coalesce(1).write.mode("append").parquet(
+        f"{bronze.root}/consumers/{consumer}/reads"
+    )
 
 
 def stream_gate(ny: DataFrame, jc: DataFrame, positions: Positions) -> DataFrame:
@@ -102,7 +122,7 @@ def refresh_trips(bronze: Bronze, listing: DataFrame, lines: DataFrame,
     return results, summary
 
 
-@dataclass
+@dataclass(frozen=True)
 class GateOutcome:
     ny_pending: int
     jc_pending: int
@@ -110,37 +130,32 @@ class GateOutcome:
     outcome: str
     weather_rows: int
     positions: Positions
-    load: LoadResult | None
 
 
 def gated_weather_refresh(bronze: Bronze, listing: DataFrame, weather_lines: DataFrame,
-                          ny: DataFrame, jc: DataFrame, positions: Positions,
-                          load_ts: dt.datetime) -> GateOutcome:
-    """Load weather only when the gate is open; advance positions on success.
+                          load_ts: dt.datetime, offsets: Positions = Positions()) -> GateOutcome:
+    """Load weather only when the layer's trip tables hold loads that the weather
+    consumer has not read (or rows after ``offsets``, where given).
 
-    The gate reads two one-row aggregates (pending count and newest load
-    time per trip table); nothing is consumed by testing it. A failed weather
-    load re-raises after logging, leaving the positions as they were.
+    Testing the gate consumes nothing. The consumer advances only after the weather load: a failed one
+    re-raises after logging, and the next run finds the gate as it was.
     """
-    n = pending_rows(ny, positions.ny).first()
-    j = pending_rows(jc, positions.jc).first()
-    ny_pending, jc_pending = int(n["pending"]), int(j["pending"])
-    gate_open = ny_pending > 0 or jc_pending > 0
-    if not gate_open:
+    pending = {
+        name: pending_loads(bronze, name, offset=offset)
+        for name, offset in zip(TRIP_TABLES, (offsets.ny, offsets.jc), strict=True)
+    }
+    ny, jc = pending.values()
+    if not ny.rows and not jc.rows:
         bronze.log(WEATHER_TASK, "SKIPPED", "no new trip rows since the last weather refresh")
-        return GateOutcome(ny_pending, jc_pending, False, "SKIPPED", 0, positions, None)
+        return GateOutcome(0, 0, False, "SKIPPED", 0, Positions(ny.read_up_to, jc.read_up_to))
     try:
         result = bronze.load(WEATHER_YEAR, listing, weather_lines, load_ts)
     except Exception as exc:
         bronze.log(WEATHER_TASK, "FAILED", f"{type(exc).__name__}: {exc}")
         raise
-    advanced = Positions(
-        ny=n["newest"] if n["newest"] is not None else positions.ny,
-        jc=j["newest"] if j["newest"] is not None else positions.jc,
-    )
+    mark_read(bronze, pending)
     bronze.log(WEATHER_TASK, "SUCCEEDED", f"rows={result.rows_loaded}")
-    return GateOutcome(ny_pending, jc_pending, True, "SUCCEEDED", result.rows_loaded, advanced,
-                       result)
+    return GateOutcome(ny.rows, jc.rows, True, "SUCCEEDED", result.rows_loaded, Positions(ny.newest, jc.newest))
 
 
 def gate_outcome_frame(bronze: Bronze, out: GateOutcome) -> DataFrame:
@@ -153,37 +168,25 @@ def gate_outcome_frame(bronze: Bronze, out: GateOutcome) -> DataFrame:
 
 
 def weekly_bronze_refresh(bronze: Bronze, listing: DataFrame, trip_lines: DataFrame,
-                          weather_lines: DataFrame, ny: DataFrame, jc: DataFrame,
-                          positions: Positions, load_ts: dt.datetime) -> DataFrame:
+                          weather_lines: DataFrame, load_ts: dt.datetime,
+                          offsets: Positions = Positions()) -> DataFrame:
     """The scheduled weekly run: trip refresh, then the gated weather refresh.
 
-    ``ny`` and ``jc`` are the trip tables as the gate sees them; the rows the
-    trip task appends are added to them. The weather consumer's positions are
-    saved after its load. One row per task; a failed trip task counts the rows
-    that it had committed before.
+    One row per task; a failed trip task counts the rows that it had committed before.
     """
     results: list[LoadResult] = []
     try:
         refresh_trips(bronze, listing, trip_lines, load_ts, results)
     except Exception:
-        committed = sum(r.rows_loaded for r in results)
-        return bronze.spark.createDataFrame(
-            [(TRIP_TASK, "FAILED", committed), (WEATHER_TASK, "SKIPPED", 0)],
-            "task_name string, outcome string, rows_loaded bigint",
-        )
-    trip_rows = sum(r.rows_loaded for r in results)
-    ny_all = ny.unionByName(bronze.load_rows(results[0]))
-    jc_all = jc.unionByName(bronze.load_rows(results[1]))
-    try:
-        gate = gated_weather_refresh(bronze, listing, weather_lines, ny_all, jc_all, positions,
-                                     load_ts)
-    except Exception:
-        weather = (WEATHER_TASK, "FAILED", 0)
+        trips, weather = (TRIP_TASK, "FAILED"), (WEATHER_TASK, "SKIPPED", 0)
     else:
-        weather = (WEATHER_TASK, gate.outcome, gate.weather_rows)
-        if gate.outcome == "SUCCEEDED":
-            save_positions(bronze, gate.positions)
+        trips = (TRIP_TASK, "SUCCEEDED")
+        try:
+            gate = gated_weather_refresh(bronze, listing, weather_lines, load_ts, offsets)
+            weather = (WEATHER_TASK, gate.outcome, gate.weather_rows)
+        except Exception:
+            weather = (WEATHER_TASK, "FAILED", 0)
     return bronze.spark.createDataFrame(
-        [(TRIP_TASK, "SUCCEEDED", trip_rows), weather],
+        [(*trips, sum(r.rows_loaded for r in results)), weather],
         "task_name string, outcome string, rows_loaded bigint",
     )

@@ -10,8 +10,10 @@ through the driver. Paths are plain local paths or any URI that
 from __future__ import annotations
 
 import gzip
+import hashlib
 import io
 import os
+import re
 import urllib.error
 import urllib.request
 import uuid
@@ -21,6 +23,7 @@ from collections.abc import Iterator
 from http.client import HTTPException
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -30,6 +33,9 @@ from ..operators.loading import resolve_small, zip_member_select
 CHUNK_BYTES = 1 << 20
 LINE_BATCH = 8192
 
+# What reading a damaged or cut-off file raises.
+DAMAGED = (gzip.BadGzipFile, EOFError, zipfile.BadZipFile, zlib.error)
+
 # Line number of the marker row reporting a file that could not be read.
 UNREADABLE_LINE_NO = 0
 
@@ -225,7 +231,8 @@ def extract_and_land(archives: DataFrame, landing_dir: str, members: str = "firs
     CSV member in archive order) or ``"all"``. Each member is written
     unchanged as ``<member>.gz``, in its folder if it has one, with a fixed gzip header time, so equal
     content gives equal bytes; an earlier copy is replaced. An archive
-    without a CSV member yields one ``NO_CSV`` row.
+    without a CSV member yields one ``NO_CSV`` row; one that is damaged yields a
+    ``FAILED`` row and stops no other.
     """
     landing = landing_dir.rstrip("/")
 
@@ -234,16 +241,19 @@ def extract_and_land(archives: DataFrame, landing_dir: str, members: str = "firs
             out = []
             for path in batch["path"]:
                 archive = path.rsplit("/", 1)[-1]
-                with _open_input(path) as raw, zipfile.ZipFile(raw) as zf:
-                    chosen = _csv_members(zf.namelist())
-                    if members == "first":
-                        chosen = chosen[:1]
-                    if not chosen:
-                        out.append((archive, None, None, 0, "NO_CSV"))
-                    for member in chosen:
-                        target = f"{landing}/{_inside(member)}.gz"
-                        size = _write_atomically(target, _gzip_chunks(zf, member))
-                        out.append((archive, member, target, size, "LANDED"))
+                try:
+                    with _open_input(path) as raw, zipfile.ZipFile(raw) as zf:
+                        chosen = _csv_members(zf.namelist())
+                        if members == "first":
+                            chosen = chosen[:1]
+                        if not chosen:
+                            out.append((archive, None, None, 0, "NO_CSV"))
+                        for member in chosen:
+                            target = f"{landing}/{_inside(member)}.gz"
+                            size = _write_atomically(target, _gzip_chunks(zf, member))
+                            out.append((archive, member, target, size, "LANDED"))
+                except DAMAGED:
+                    out.append((archive, None, None, 0, "FAILED"))
             yield pd.DataFrame(
                 out, columns=["archive", "member", "landed_name", "size", "status"]
             )
@@ -254,6 +264,66 @@ def extract_and_land(archives: DataFrame, landing_dir: str, members: str = "firs
     )
 
 
+def newest_form(archives: DataFrame, start: str, end: str) -> DataFrame:
+    """The archive to take for each folder and month: ``folder, yyyymm, name``.
+
+    ``archives`` has a ``name`` that may begin with a folder. Of the two forms of
+    a month's name the first in ``JC_ARCHIVE_TEMPLATES`` wins; other names, and
+    months outside ``start`` to ``end``, are left out.
+    """
+    own = F.substring_index("name", "/", -1)
+    month = F.regexp_extract(own, r"^JC-([0-9]{6})-", 1)
+    forms = [F.when(own == F.concat(*(month if part == "{yyyymm}" else F.lit(part) for part in re.split(r"(\{yyyymm\})", form))), rank)
+             for rank, form in enumerate(JC_ARCHIVE_TEMPLATES)]
+    folder = F.substring("name", F.lit(1), F.length("name") - F.length(own))
+    known = archives.select(folder.alias("folder"), month.alias("yyyymm"), F.coalesce(*forms).alias("rank"), "name")
+    wanted = known.where(F.col("rank").isNotNull() & F.col("yyyymm").between(start, end))
+    return wanted.groupBy("folder", "yyyymm").agg(F.min_by("name", "rank").alias("name"))
+
+
+def land_month_files(archives: DataFrame, landing_dir: str) -> DataFrame:
+    """Land the first CSV member of each archive as its month's file: one row per archive with
+    ``folder, yyyymm, name, member, file_name, size, md5, status``.
+
+    ``archives`` has ``folder``, ``yyyymm``, ``name`` and the bytes (``content``).
+    The member is written unchanged and gzip-compressed to
+    ``<folder>JC-<month>-citibike-tripdata.csv.gz`` below ``landing_dir``; equal content gives
+    equal bytes. ``status`` is ``LANDED``, ``NO_CSV`` or, for a damaged archive, ``FAILED``.
+    """
+    landing = landing_dir.rstrip("/")
+
+    def land_one(folder: str, yyyymm: str, content: bytes) -> tuple:
+        with zipfile.ZipFile(io.BytesIO(content)) as zf:
+            members = _csv_members(zf.namelist())
+            if not members:
+                return None, None, None, None, "NO_CSV"
+            digest = hashlib.md5()
+
+            def chunks() -> Iterator[bytes]:
+                for chunk in _gzip_chunks(zf, members[0]):
+                    digest.update(chunk)
+                    yield chunk
+
+            file_name = f"{_inside(folder)}/JC-{yyyymm}-citibike-tripdata.csv.gz".lstrip("/")
+            size = _write_atomically(f"{landing}/{file_name}", chunks())
+            return members[0], file_name, size, digest.hexdigest(), "LANDED"
+
+    def land(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                key = [batch[name][row].as_py() for name in ("folder", "yyyymm", "name")]
+                try:
+                    outcome = land_one(*key[:2], batch["content"][row].as_py() or b"")
+                except DAMAGED:
+                    outcome = (None, None, None, None, "FAILED")
+                yield pa.RecordBatch.from_pylist([dict(zip(schema.names, (*key, *outcome), strict=True))], schema)
+
+    text = ("folder", "yyyymm", "name", "member", "file_name")
+    schema = pa.schema([*((c, pa.string()) for c in text), ("size", pa.int64()), ("md5", pa.string()), ("status", pa.string())])
+    columns = "folder string, yyyymm string, name string, member string, file_name string, size long, md5 string, status string"
+    return archives.select("folder", "yyyymm", "name", "content").repartition("name").mapInArrow(land, columns)
+
+
 def land_planned(plan: DataFrame, contents: DataFrame, landing_dir: str,
                  partitions: int | None = None) -> DataFrame:
     """Carry out a :func:`land_plan`: write each chosen member to ``landing_dir``.
@@ -271,7 +341,7 @@ def land_planned(plan: DataFrame, contents: DataFrame, landing_dir: str,
                 try:
                     with zipfile.ZipFile(io.BytesIO(content)) as zf:
                         _write_atomically(f"{landing}/{_inside(member)}.gz", _gzip_chunks(zf, member))
-                except (zipfile.BadZipFile, EOFError, KeyError, zlib.error):
+                except (*DAMAGED, KeyError):
                     continue
                 done.append(archive)
             yield pd.DataFrame({"_done": done}, dtype="object")
@@ -427,7 +497,7 @@ def file_lines(files: DataFrame, stage: str, archives: bool = False,
             for path, file_name in zip(batch["path"], batch["file_name"]):
                 try:
                     yield from one_file(path, file_name)
-                except (gzip.BadGzipFile, EOFError, zipfile.BadZipFile, zlib.error) as err:
+                except DAMAGED as err:
                     # A damaged file is reported, not fatal (an I/O error is: the next
                     # run has to read that file): one
                     # marker line 0 carries the reason (lines start at 1).
@@ -444,7 +514,6 @@ def file_lines(files: DataFrame, stage: str, archives: bool = False,
 def file_md5(files: DataFrame, partitions: int | None = None) -> DataFrame:
     """``path, md5``: content hashes computed on the executors, streaming each
     file in chunks (no size limit, nothing sent to the driver)."""
-    import hashlib
 
     def digest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

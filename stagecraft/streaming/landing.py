@@ -13,7 +13,6 @@ contents were loaded, so a batch replayed after a restart loads nothing twice.
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +20,7 @@ from pyspark.sql import functions as F
 from ..feeds import JC_TRIPS, Feed
 from ..functions.paths import full_match
 from ..plans.bronze import Bronze, LoadResult
-from ..sources.archives import file_lines, file_md5, text_lines
+from ..sources.archives import file_md5
 
 
 # Columns of Spark's binaryFile source.
@@ -65,16 +64,7 @@ def landing_stream_load(
             "last_modified",
             F.lit(feed.stage).alias("stage"),
         )
-        manifest = hashed.select("path", "file_name")
-        try:
-            # Spark's text source reads and decompresses in the JVM.
-            staging = f"{bronze.root}/staging/text-{uuid.uuid4().hex}"
-            lines = text_lines(spark, manifest, feed.stage, staging)
-        except Exception:
-            # A file the text source cannot read fails its whole batch; read
-            # the batch again file by file so the bad file is reported and
-            # the others load.
-            lines = bronze.stage_lines(file_lines(manifest, feed.stage))
+        lines = bronze.file_lines(files.select("path", "file_name"), feed.stage)
         ts = load_ts or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         results.append(bronze.load(feed, listing, lines, ts, roots={feed.stage: root}))
 

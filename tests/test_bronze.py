@@ -120,41 +120,58 @@ def test_change_feed_delivers_each_row_once(spark, bronze):
     assert delivered(bronze, JC, "c1").count() == 5
 
 
-def test_gate_and_weather_positions(spark, bronze):
+def test_stream_gate_compares_load_times(spark):
     ny = spark.createDataFrame([("1", TS1)], "ride_id string, load_ts timestamp_ntz")
     jc = spark.createDataFrame([("2", TS2)], "ride_id string, load_ts timestamp_ntz")
     gate = refresh.stream_gate(ny, jc, refresh.Positions(ny=TS1, jc=None)).first()
     assert (gate["ny_has_data"], gate["jc_has_data"], gate["gate_open"]) == (False, True, True)
-    shut = refresh.stream_gate(ny, jc, refresh.Positions(ny=TS1, jc=TS2)).first()
-    assert shut["gate_open"] is False
+    assert refresh.stream_gate(ny, jc, refresh.Positions(ny=TS1, jc=TS2)).first()["gate_open"] is False
     empty = spark.createDataFrame([], "ride_id string, load_ts timestamp_ntz")
     assert refresh.stream_gate(empty, empty, refresh.Positions()).first()["gate_open"] is False
-    listing = spark.createDataFrame([], LISTING_SCHEMA)
-    lines = spark.createDataFrame([], LINES_SCHEMA)
-    out = refresh.gated_weather_refresh(bronze, listing, lines, ny, jc,
-                                        refresh.Positions(ny=TS1, jc=TS2), TS2)
-    assert (out.outcome, out.weather_rows) == ("SKIPPED", 0)
-    out = refresh.gated_weather_refresh(bronze, listing, lines, ny, jc, refresh.Positions(), TS2)
-    assert out.outcome == "SUCCEEDED" and out.positions == refresh.Positions(ny=TS1, jc=TS2)
-    refresh.save_positions(bronze, out.positions)
-    assert refresh.load_positions(bronze) == out.positions
-
-
-def test_failed_weather_load_keeps_positions(spark, bronze, monkeypatch):
-    ny = spark.createDataFrame([("1", TS1)], "ride_id string, load_ts timestamp_ntz")
-    listing = spark.createDataFrame([], LISTING_SCHEMA)
-    lines = spark.createDataFrame([], LINES_SCHEMA)
 
-    def fail(*args, **kwargs):
-        raise RuntimeError("weather source unreadable")
 
-    monkeypatch.setattr(bronze, "load", fail)
-    before = refresh.Positions()
-    with pytest.raises(RuntimeError):
-        refresh.gated_weather_refresh(bronze, listing, lines, ny, ny, before, TS2)
-    assert before == refresh.Positions()
+def test_every_committed_load_opens_the_weather_gate_once(spark, bronze, monkeypatch):
+    listing, lines = spark.createDataFrame([], LISTING_SCHEMA), spark.createDataFrame([], LINES_SCHEMA)
+
+    def run(**offsets):
+        out = refresh.gated_weather_refresh(bronze, listing, lines, TS2, refresh.Positions(**offsets))
+        return out.outcome, out.ny_pending, out.jc_pending, out.positions
+
+    assert run() == ("SKIPPED", 0, 0, refresh.Positions())
+    stage = Stage(spark)
+    stage.land("202401", 3)
+    bronze.load(feeds.JC_TRIPS, stage.listing(), stage.lines(), TS2)
+    monkeypatch.setattr(bronze, "load", lambda *args: 1 / 0)
+    for _ in range(2):  # a failed weather load leaves the gate open
+        with pytest.raises(ZeroDivisionError):
+            run()
     monkeypatch.undo()
-    assert bronze.run_log().where(F.col("outcome") == "FAILED").count() == 1
+    assert bronze.run_log().where(F.col("outcome") == "FAILED").count() == 2
+    assert run() == ("SUCCEEDED", 0, 3, refresh.Positions(jc=TS2))
+    assert run() == ("SKIPPED", 0, 0, refresh.Positions(jc=TS2))
+    stage.land("202402", 2)
+    bronze.load(feeds.JC_TRIPS, stage.listing(), stage.lines(), TS1)  # with an older time stamp
+    assert run() == ("SUCCEEDED", 0, 2, refresh.Positions(jc=TS2))
+    assert run(jc=TS1)[:3] == ("SUCCEEDED", 0, 3)
+    bronze.reset(JC)
+    assert run() == ("SKIPPED", 0, 0, refresh.Positions())
+
+
+def test_append_by_column_list(spark, bronze):
+    delivery = spark.createDataFrame([("member", "r1", None), ("casual", None, "x.csv")], "a string, b string, c string")
+    names = ["member_casual", "ride_id", "source_file"]
+    result = bronze.append_columns(JC, delivery, names, TS1)
+    turned = bronze.append_columns(JC, delivery.select("c", "a", "b"), ["source_file", "member_casual", "ride_id"], TS1)
+    rows, again = (sorted(map(tuple, bronze.load_rows(r).collect()), key=str) for r in (result, turned))
+    assert bronze.load_rows(result).columns == bronze.table(JC).columns
+    assert rows == again == sorted(
+        [("r1", *[None] * 11, "member", None, TS1), (None, *[None] * 11, "casual", "x.csv", TS1)], key=str)
+    for wrong in (["ride_id", "ride_id", "source_file"], ["ride_id", "nothing", "source_file"], ["ride_id"]):
+        with pytest.raises(ValueError):
+            bronze.append_columns(JC, delivery, wrong)
+    assert bronze.table(JC).count() == 4
+    timed = spark.createDataFrame([(TS2,), (None,)], "t timestamp_ntz")
+    assert {r.load_ts for r in bronze.load_rows(bronze.append_columns(JC, timed, ["load_ts"], TS1)).collect()} == {TS2, None}
 
 
 def test_adopted_table_is_read_by_reference(spark, bronze, scratch):

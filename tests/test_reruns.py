@@ -30,10 +30,17 @@ def test_weather_gate_is_shut_in_a_week_without_trips(spark, sf001, scratch):
     second = [tuple(row) for row in jobs.weekly_bronze_refresh(spark, sf001, root).collect()]
     assert [(outcome, rows) for _, outcome, rows in second] == [("SUCCEEDED", 0), ("SKIPPED", 0)]
     layer = Bronze(spark, root)
-    assert refresh.load_positions(layer).jc is not None
-    layer.reset(JC_TRIPS.table_name)
-    positions = refresh.load_positions(layer)
-    assert positions.jc is None and positions.ny is not None
+    assert refresh.pending_loads(layer, JC_TRIPS.table_name).read_up_to is not None
+
+
+def test_trips_loaded_by_another_job_open_the_weather_gate(spark, sf001, scratch):
+    root = os.path.join(scratch, "layer")
+    read = jobs.gated_weather_refresh(spark, sf001, root).first()
+    assert read.outcome == "SUCCEEDED" and read.new_offset_jc is not None
+    loaded = {r.table_name: r.rows_loaded for r in jobs.refresh_trips(spark, sf001, root, load_ts=read.new_offset_jc).collect()}
+    again = jobs.gated_weather_refresh(spark, sf001, root).first()
+    assert (again.ny_pending, again.jc_pending, again.weather_rows) == (*loaded.values(), 0) and again.outcome == "SUCCEEDED"
+    assert jobs.gated_weather_refresh(spark, sf001, root).first().outcome == "SKIPPED"
 
 
 def test_short_body_is_no_download(scratch, monkeypatch):
