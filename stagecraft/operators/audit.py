@@ -9,10 +9,12 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.paths import last_segment
 from ..functions.times import wall_time
 from ..feeds import TRACKED_STATIONS
 
@@ -317,3 +319,25 @@ def trip_time_checks(trips: DataFrame, city: str, month_offset: int) -> DataFram
             "outside_month"
         ),
     ).select(F.lit(city).alias("city"), "*")
+
+
+def load_completeness(history: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
+    """Rows that loads reported beside rows found, for each raw table and source file.
+
+    ``tables`` holds the raw tables by name. A history row belongs to the source file
+    that its path ends in; a side without the file counts 0.
+    """
+    reported = history.where(F.col("table_name").isin(*tables)).groupBy(
+        "table_name", last_segment(F.col("file_name")).alias("source_file")
+    ).agg(F.count("*").alias("attempts"), F.sum("row_count").alias("rows_reported"))
+    found = reduce(DataFrame.unionByName, (
+        rows.groupBy("source_file").agg(F.count("*").alias("rows_found")).withColumn("table_name", F.lit(name))
+        for name, rows in tables.items()
+    ))
+    same = reported["table_name"].eqNullSafe(found["table_name"]) & reported["source_file"].eqNullSafe(found["source_file"])
+    counts = [F.coalesce(name, F.lit(0)).cast("long").alias(name) for name in ("attempts", "rows_reported", "rows_found")]
+    return reported.join(found, same, "full").select(
+        F.coalesce(reported["table_name"], found["table_name"]).alias("table_name"),
+        F.coalesce(reported["source_file"], found["source_file"]).alias("source_file"),
+        *counts,
+    ).withColumn("difference", F.col("rows_found") - F.col("rows_reported"))

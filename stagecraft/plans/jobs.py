@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import feeds as FD
+from ..operators import gold
 from ..session import scratch_path
 from ..sources import archives
 from ..sources.tables import RAW_TABLE_FILES, read_table, table_path
@@ -25,6 +26,7 @@ from ..streaming.change_feed import consume_changes
 from . import backfill, refresh
 from .bronze import Bronze, LoadResult
 from .queries import next_weekly_run
+from .warehouse import Warehouse
 
 FEED_TABLES = tuple(feed.table_name for feed in FD.FEEDS)
 #: Columns of a partial trip delivery, in its own order.
@@ -223,3 +225,59 @@ def land_jc_archives(spark: SparkSession, folder: str, start: str = "202401", en
     return archives.land_planned(
         plan, read_table(spark, folder, "source_archives"), landing_dir or scratch_path(spark, "landing")
     )
+
+
+def _warehouse(spark: SparkSession, folder: str, root: str | None, tables: tuple[str, ...] = refresh.TRIP_TABLES) -> Warehouse:
+    return Warehouse(raw_layer(spark, folder, "warehouse", root, tables, with_rows=True))
+
+
+def silver_trips(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Bring the silver trip table up to date; returns each ride of both cities once, typed."""
+    return _warehouse(spark, folder, root).merge_trips()
+
+
+def silver_weather(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Bring the silver weather table up to date and return it."""
+    return _warehouse(spark, folder, root, (FD.WEATHER_YEAR.table_name,)).refresh_weather()
+
+
+def station_hourly_flow(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Bikes that leave and reach each station, hour by hour."""
+    warehouse = _warehouse(spark, folder, root)
+    return warehouse.replace("station_hourly_flow", gold.station_hourly_flow(warehouse.merge_trips()))
+
+
+def station_dimension(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Every station once, with its current name, its position and when it was in use."""
+    warehouse = _warehouse(spark, folder, root)
+    return warehouse.replace("station_dimension", gold.station_dimension(warehouse.merge_trips()))
+
+
+def route_ride_times(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """How many rides go from each station to each other one, and how long they usually take."""
+    warehouse = _warehouse(spark, folder, root)
+    return warehouse.replace("route_ride_times", gold.route_ride_times(warehouse.merge_trips()))
+
+
+def station_bikes_needed(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Bikes and free docks that each station needed at midnight to get through each day."""
+    warehouse = _warehouse(spark, folder, root)
+    return warehouse.replace("station_bikes_needed", gold.station_bikes_needed(warehouse.merge_trips()))
+
+
+def daily_trips_weather(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Daily trips of each city beside that day's weather."""
+    return _warehouse(spark, folder, root, FEED_TABLES).refresh_daily()
+
+
+def warehouse_refresh(spark: SparkSession, folder: str, root: str | None = None, load_ts: dt.datetime | None = None) -> DataFrame:
+    """The whole weekly run, from staged files to the daily table, which is returned.
+
+    When a load fails, silver and gold stay as they were and the run raises an error;
+    the next run goes on from the loads that were committed.
+    """
+    tasks = weekly_bronze_refresh(spark, folder, root := root or scratch_path(spark, "warehouse"), load_ts=load_ts)
+    failed = [row.task_name for row in tasks.where("outcome = 'FAILED'").collect()]
+    if failed:
+        raise RuntimeError(f"not refreshed, because these tasks failed: {', '.join(failed)}")
+    return Warehouse(Bronze(spark, root)).refresh_daily()

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from .. import feeds as FD
 from ..operators import audit, loading
 from ..sources import stages
-from ..sources.tables import read_table
+from ..sources.tables import RAW_TABLE_FILES, read_table
 
 
 def _t(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -236,3 +236,9 @@ def trip_time_checks(spark: SparkSession, folder: str) -> DataFrame:
     ny = audit.trip_time_checks(_t(spark, folder, "trips_ny"), "NY", audit.NY_MONTH_OFFSET)
     jc = audit.trip_time_checks(_t(spark, folder, "trips_jc"), "JC", audit.JC_MONTH_OFFSET)
     return ny.unionByName(jc)
+
+
+def load_completeness(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows that each file's loads reported beside the rows found in the raw tables."""
+    tables = {name: read_table(spark, folder, file) for name, file in RAW_TABLE_FILES.items()}
+    return audit.load_completeness(read_table(spark, folder, "load_history"), tables)
