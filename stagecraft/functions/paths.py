@@ -21,6 +21,7 @@ def path_in_stage(name: Column, stage: Column, roots: Mapping[str, str]) -> Colu
     """The object name without its stage's root (null for an unknown stage)."""
     expr = None
     for stage_name, root in roots.items():
+        root = f"{root.rstrip('/')}/"
         cond = (stage == F.lit(stage_name)) & name.startswith(root)
         value = F.substring(name, len(root) + 1, 1 << 30)
         expr = F.when(cond, value) if expr is None else expr.when(cond, value)

@@ -40,6 +40,7 @@ from pyspark.sql import types as T
 from ..feeds import STAGE_ROOTS, Feed
 from ..functions.times import wall_time
 from ..operators import loading
+from ..session import hadoop_path
 from ..sources import archives
 from ..schemas import (
     HISTORY_SCHEMA,
@@ -148,18 +149,13 @@ class Bronze:
         frame.coalesce(1).write.mode("append").parquet(f"{self.root}/generations")
         self._generations.update(gens)
 
-    def _fs(self, path: str):
-        jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        return hpath, hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-
     def _mkdirs(self, path: str) -> None:
         """An empty folder reads as an empty table with the declared schema."""
-        hpath, fs = self._fs(path)
+        hpath, fs = hadoop_path(self.spark, path)
         fs.mkdirs(hpath)
 
     def _exists(self, path: str) -> bool:
-        hpath, fs = self._fs(path)
+        hpath, fs = hadoop_path(self.spark, path)
         return bool(fs.exists(hpath))
 
     # ------------------------------------------------------------ metadata

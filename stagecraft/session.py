@@ -26,6 +26,12 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def hadoop_path(spark: SparkSession, path: str):
+    """A path and its file system, as Spark's own readers and writers see them."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def recommended_conf() -> dict[str, str]:
     """Settings the jobs are designed for (adaptive execution, UTC, NTZ)."""
     return {

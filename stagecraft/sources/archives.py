@@ -28,9 +28,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..feeds import JC_ARCHIVE_TEMPLATES, STAGE_ROOTS
+from ..functions.paths import path_in_stage
 from ..operators.loading import resolve_small, zip_member_select
+from .hashes import CHUNK_BYTES, fs_and_path, open_input
 
-CHUNK_BYTES = 1 << 20
 LINE_BATCH = 8192
 
 # What reading a damaged or cut-off file raises.
@@ -110,20 +111,9 @@ def land_plan(months: DataFrame, listing: DataFrame, members: DataFrame,
 # ---------------------------------------------------------------- storage helpers
 
 
-def _fs_and_path(uri: str):
-    import pyarrow.fs as pafs
-
-    if uri.startswith("file:"):
-        # Spark writes local paths as ``file:/path``; names are not percent-encoded.
-        return pafs.LocalFileSystem(), "/" + uri[len("file:"):].lstrip("/")
-    if "://" not in uri:
-        return pafs.LocalFileSystem(), os.path.abspath(uri)
-    return pafs.FileSystem.from_uri(uri)
-
-
-def _write_atomically(dest_uri: str, chunks: Iterator[bytes]) -> int:
+def write_atomically(dest_uri: str, chunks: Iterator[bytes]) -> int:
     """Stream chunks to a temporary name beside ``dest_uri``, then rename."""
-    fs, path = _fs_and_path(dest_uri)
+    fs, path = fs_and_path(dest_uri)
     parent = path.rsplit("/", 1)[0]
     fs.create_dir(parent, recursive=True)
     tmp = f"{parent}/.{uuid.uuid4().hex}.part"
@@ -140,11 +130,6 @@ def _write_atomically(dest_uri: str, chunks: Iterator[bytes]) -> int:
     return size
 
 
-def _open_input(uri: str):
-    fs, path = _fs_and_path(uri)
-    return fs.open_input_file(path)
-
-
 # ---------------------------------------------------------------- fetch
 
 
@@ -173,7 +158,7 @@ def _try_fetch(url: str, dest: str, timeout: float) -> tuple[str, int, str | Non
         return "FAILED", 0, str(err.reason)
     with resp:
         try:
-            size = _write_atomically(dest, _whole_body(resp))
+            size = write_atomically(dest, _whole_body(resp))
         except (EOFError, OSError, HTTPException) as err:
             return "FAILED", 0, f"{type(err).__name__}: {err}"
     return "FETCHED", size, None
@@ -242,7 +227,7 @@ def extract_and_land(archives: DataFrame, landing_dir: str, members: str = "firs
             for path in batch["path"]:
                 archive = path.rsplit("/", 1)[-1]
                 try:
-                    with _open_input(path) as raw, zipfile.ZipFile(raw) as zf:
+                    with open_input(path) as raw, zipfile.ZipFile(raw) as zf:
                         chosen = _csv_members(zf.namelist())
                         if members == "first":
                             chosen = chosen[:1]
@@ -250,7 +235,7 @@ def extract_and_land(archives: DataFrame, landing_dir: str, members: str = "firs
                             out.append((archive, None, None, 0, "NO_CSV"))
                         for member in chosen:
                             target = f"{landing}/{_inside(member)}.gz"
-                            size = _write_atomically(target, _gzip_chunks(zf, member))
+                            size = write_atomically(target, _gzip_chunks(zf, member))
                             out.append((archive, member, target, size, "LANDED"))
                 except DAMAGED:
                     out.append((archive, None, None, 0, "FAILED"))
@@ -305,7 +290,7 @@ def land_month_files(archives: DataFrame, landing_dir: str) -> DataFrame:
                     yield chunk
 
             file_name = f"{_inside(folder)}/JC-{yyyymm}-citibike-tripdata.csv.gz".lstrip("/")
-            size = _write_atomically(f"{landing}/{file_name}", chunks())
+            size = write_atomically(f"{landing}/{file_name}", chunks())
             return members[0], file_name, size, digest.hexdigest(), "LANDED"
 
     def land(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -340,7 +325,7 @@ def land_planned(plan: DataFrame, contents: DataFrame, landing_dir: str,
             for archive, member, content in zip(batch["archive"], batch["member"], batch["content"]):
                 try:
                     with zipfile.ZipFile(io.BytesIO(content)) as zf:
-                        _write_atomically(f"{landing}/{_inside(member)}.gz", _gzip_chunks(zf, member))
+                        write_atomically(f"{landing}/{_inside(member)}.gz", _gzip_chunks(zf, member))
                 except (*DAMAGED, KeyError):
                     continue
                 done.append(archive)
@@ -405,13 +390,13 @@ def stage_put(files: DataFrame, stage_dir: str, compress: bool = True,
                 name = path.rsplit("/", 1)[-1]
                 gzip_it = compress and not name.endswith(".gz")
                 target = f"{target_dir}/{name}.gz" if gzip_it else f"{target_dir}/{name}"
-                with _open_input(path) as src:
+                with open_input(path) as src:
                     chunks = (
                         _gzip_stream(src)
                         if gzip_it
                         else iter(lambda: src.read(CHUNK_BYTES), b"")
                     )
-                    size = _write_atomically(target, chunks)
+                    size = write_atomically(target, chunks)
                 out.append((path, target, size, "UPLOADED"))
             yield pd.DataFrame(out, columns=["source", "target", "size", "status"])
 
@@ -479,7 +464,7 @@ def file_lines(files: DataFrame, stage: str, archives: bool = False,
     """
 
     def one_file(path: str, file_name: str) -> Iterator[pd.DataFrame]:
-        with _open_input(path) as raw:
+        with open_input(path) as raw:
             if archives:
                 with zipfile.ZipFile(raw) as zf:
                     chosen = _csv_members(zf.namelist())
@@ -511,25 +496,6 @@ def file_lines(files: DataFrame, stage: str, archives: bool = False,
     return files.select("path", "file_name").repartition(n, "path").mapInPandas(read, LINES_DDL)
 
 
-def file_md5(files: DataFrame, partitions: int | None = None) -> DataFrame:
-    """``path, md5``: content hashes computed on the executors, streaming each
-    file in chunks (no size limit, nothing sent to the driver)."""
-
-    def digest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            out = []
-            for path in batch["path"]:
-                h = hashlib.md5()
-                with _open_input(path) as raw:
-                    for chunk in iter(lambda: raw.read(CHUNK_BYTES), b""):
-                        h.update(chunk)
-                out.append((path, h.hexdigest()))
-            yield pd.DataFrame(out, columns=["path", "md5"])
-
-    n = partitions or max(1, files.sparkSession.sparkContext.defaultParallelism)
-    return files.select("path").repartition(n, "path").mapInPandas(digest, "path string, md5 string")
-
-
 def text_lines(spark: SparkSession, files: DataFrame, stage: str, staging_dir: str) -> DataFrame:
     """Physical lines of gzip or plain text files, read by Spark's text source.
 
@@ -579,10 +545,5 @@ def text_lines(spark: SparkSession, files: DataFrame, stage: str, staging_dir: s
 
 def staged_files(listing: DataFrame, stage: str, roots=STAGE_ROOTS) -> DataFrame:
     """``path`` and ``file_name`` of a listing's files, ready for :func:`file_lines`."""
-    root = roots[stage]
-    rows = listing.where(F.col("stage") == F.lit(stage))
-    return rows.select(
-        F.col("name").alias("path"),
-        F.substring(F.col("name"), len(root) + 1, 1 << 30).alias("file_name"),
-    )
-
+    inside = path_in_stage(F.col("name"), F.col("stage"), {stage: roots[stage]})
+    return listing.where(F.col("stage") == stage).select(F.col("name").alias("path"), inside.alias("file_name"))

@@ -20,40 +20,57 @@ from ..feeds import (
     Feed,
 )
 from ..functions.paths import full_match, path_in_stage
+from ..session import hadoop_path
+from .hashes import file_md5
 
 LISTING_COLUMNS = ("name", "size", "md5", "last_modified")
 
 
+HASHES_SCHEMA = "name string, size long, modified timestamp, md5 string"
+
+
 def list_stage(
     spark: SparkSession,
     root: str,
     stage: str,
     pattern: str | None = None,
-    with_md5: bool = False,
+    hashes: str | None = None,
 ) -> DataFrame:
-    """List the files below ``root`` as a stage listing.
+    """List the files below ``root`` as a stage listing, with their content hashes.
 
-    Only file metadata is read unless ``with_md5`` asks for content hashes;
-    the hash is then computed on the executors, never on the driver.
-    ``binaryFile`` skips empty files and names starting with ``_`` or ``.``.
+    Names start with ``root`` as given, so loads that are told the same root select them.
+    ``pattern`` has to match a file's whole path inside the stage. The listing itself reads only
+    metadata; contents are hashed on the executors, in a stream. ``hashes`` is a folder that
+    remembers hashes by name, size and time, so that files that have not changed aren't
+    read again. ``binaryFile`` skips empty files and names starting with ``_`` or ``.``.
     """
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-    df = reader.load(root)
-    md5 = F.md5(F.col("content")) if with_md5 else F.lit(None).cast("string")
-    root_uri = root.rstrip("/") + "/"
-    listing = df.select(
-        F.col("path").alias("name"),
-        F.col("length").alias("size"),
-        md5.alias("md5"),
-        F.date_format(F.col("modificationTime"), "EEE, dd MMM yyyy HH:mm:ss 'GMT'").alias(
-            "last_modified"
-        ),
-        F.lit(stage).alias("stage"),
-        F.substring_index(F.col("path"), root_uri, -1).alias("_path"),
+    base = root.rstrip("/")
+    path, fs = hadoop_path(spark, base)
+    full = fs.makeQualified(path).toString()
+    inside = F.substring("path", len(full) + 2, 1 << 30)
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root).select(
+        F.concat(F.lit(f"{base}/"), inside).alias("name"), F.col("length").alias("size"), F.col("modificationTime").alias("modified")
     )
     if pattern is not None:
-        listing = listing.where(full_match(F.col("_path"), pattern))
-    return listing.drop("_path")
+        files = files.where(full_match(F.substring("name", len(base) + 2, 1 << 30), pattern))
+    if hashes is None:
+        hashed = files.join(_hashed(files), "name")
+    else:
+        known = ["name", "size", "modified"]
+        store, fs = hadoop_path(spark, hashes)
+        fs.mkdirs(store)  # an empty folder reads as an empty table
+        stored = spark.read.schema(HASHES_SCHEMA).parquet(hashes)
+        new = files.join(stored, known, "left_anti")
+        new.join(_hashed(new), "name").select(*known, "md5").write.mode("append").parquet(hashes)
+        stored = spark.read.schema(HASHES_SCHEMA).parquet(hashes).dropDuplicates(known)
+        hashed = files.join(stored, known)
+    return hashed.select(
+        "name", "size", "md5", F.date_format("modified", "EEE, dd MMM yyyy HH:mm:ss 'GMT'").alias("last_modified"), F.lit(stage).alias("stage")
+    )
+
+
+def _hashed(files: DataFrame) -> DataFrame:
+    return file_md5(files.select(F.col("name").alias("path"))).withColumnRenamed("path", "name")
 
 
 def with_stage_path(listing: DataFrame, roots: Mapping[str, str] = STAGE_ROOTS) -> DataFrame:

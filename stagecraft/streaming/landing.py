@@ -16,11 +16,13 @@ import datetime as dt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from ..feeds import JC_TRIPS, Feed
 from ..functions.paths import full_match
+from ..operators.loading import resolve_small
 from ..plans.bronze import Bronze, LoadResult
-from ..sources.archives import file_md5
+from ..sources.hashes import file_md5
 
 
 # Columns of Spark's binaryFile source.
@@ -35,13 +37,25 @@ def landing_stream_load(
     feed: Feed = JC_TRIPS,
     load_ts: dt.datetime | None = None,
     checkpoint: str | None = None,
-    available_now: bool = True,
 ) -> list[LoadResult]:
-    """Load every matching file that lands under ``landing_dir``, once.
+    """Load every matching file that has landed under ``landing_dir`` since the last run, then stop."""
+    query, results = start_landing_stream(bronze, landing_dir, feed, load_ts, checkpoint, {"availableNow": True})
+    query.awaitTermination()
+    return results
+
 
-    ``load_ts`` stamps the rows (default: the time each micro-batch runs).
-    With ``available_now`` the stream processes what has landed and stops;
-    otherwise it keeps running and the caller manages the returned query.
+def start_landing_stream(
+    bronze: Bronze,
+    landing_dir: str,
+    feed: Feed = JC_TRIPS,
+    load_ts: dt.datetime | None = None,
+    checkpoint: str | None = None,
+    trigger: dict | None = None,
+) -> tuple[StreamingQuery, list[LoadResult]]:
+    """Start loading every matching file that lands under ``landing_dir``, once each.
+
+    ``load_ts`` stamps the rows (default: the time each micro-batch runs), ``trigger``
+    sets when batches run. Returns the running query and the list that each batch adds its result to.
     """
     spark = bronze.spark
     root = landing_dir.rstrip("/") + "/"
@@ -56,7 +70,8 @@ def landing_stream_load(
                 "last_modified"
             ),
         ).where(full_match(F.col("file_name"), feed.pattern))
-        hashed = files.join(file_md5(files), on="path")
+        # One row for each new file, worked out once: later steps would hash the files again.
+        hashed = resolve_small(files.join(file_md5(files), on="path"))
         listing = hashed.select(
             F.concat(F.lit(root), F.col("file_name")).alias("name"),
             "size",
@@ -64,7 +79,7 @@ def landing_stream_load(
             "last_modified",
             F.lit(feed.stage).alias("stage"),
         )
-        lines = bronze.file_lines(files.select("path", "file_name"), feed.stage)
+        lines = bronze.file_lines(hashed.select("path", "file_name"), feed.stage)
         ts = load_ts or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         results.append(bronze.load(feed, listing, lines, ts, roots={feed.stage: root}))
 
@@ -78,8 +93,6 @@ def landing_stream_load(
     )
     ckpt = checkpoint or f"{bronze.root}/consumers/landing-{feed.key}/checkpoint"
     writer = stream.writeStream.foreachBatch(load_batch).option("checkpointLocation", ckpt)
-    if available_now:
-        writer.trigger(availableNow=True).start().awaitTermination()
-    else:
-        writer.start()
-    return results
+    if trigger:
+        writer = writer.trigger(**trigger)
+    return writer.start(), results

@@ -1,13 +1,18 @@
 """Months, landing plans, archive extraction, landing and line reading on real files."""
 
+import datetime as dt
 import gzip
 import hashlib
 import io
 import os
 import zipfile
 
+import pytest
+
+from stagecraft import feeds
 from stagecraft.plans import jobs
-from stagecraft.sources import archives
+from stagecraft.plans.bronze import Bronze
+from stagecraft.sources import archives, stages
 from stagecraft.sources.stages import list_stage
 from stagecraft.sources.tables import read_table
 
@@ -88,7 +93,7 @@ def test_list_stage_keeps_names_and_matches_whole_path(spark, scratch):
     for name in ("notes/a+b c.csv.gz", "JC-202401-citibike-tripdata.csv.gz"):
         with open(os.path.join(root, name), "wb") as fh:
             fh.write(b"x")
-    rows = list_stage(spark, root, "landing", with_md5=True).collect()
+    rows = list_stage(spark, root, "landing").collect()
     names = sorted(r["name"].rsplit("/", 1)[-1] for r in rows)
     assert names == ["JC-202401-citibike-tripdata.csv.gz", "a+b c.csv.gz"]
     assert all(r["md5"] == hashlib.md5(b"x").hexdigest() for r in rows)
@@ -96,6 +101,31 @@ def test_list_stage_keeps_names_and_matches_whole_path(spark, scratch):
     assert picked.count() == 1
 
 
+@pytest.mark.parametrize("prefix", ["", "file:", "file://"])
+def test_files_on_disk_load_once_and_are_hashed_once(spark, scratch, monkeypatch, prefix):
+    folder, layer = os.path.join(scratch, "stage"), Bronze(spark, os.path.join(scratch, "layer")).create()
+    os.makedirs(os.path.join(folder, "b1"))
+    root, hashes = prefix + folder, os.path.join(scratch, "hashes")
+    path = os.path.join(folder, "b1", "JC-202401-citibike-tripdata.csv.gz")
+
+    def land(rows):
+        with gzip.open(path, "wb") as file:
+            file.write(b"header\n" + b"".join(b"%d,,,,,,,,,,,,\n" % i for i in range(rows)))
+
+    def load():
+        listing = list_stage(spark, root, "landing", hashes=hashes)
+        lines = layer.stage_lines(archives.file_lines(archives.staged_files(listing, "landing", {"landing": root}), "landing"))
+        return layer.load(feeds.JC_TRIPS, listing, lines, dt.datetime(2026, 1, 4), roots={"landing": root}).rows_loaded
+
+    land(3)
+    assert load() == 3
+    with monkeypatch.context() as patched:
+        patched.setattr(stages, "file_md5", lambda files: spark.createDataFrame([], "path string, md5 string"))
+        assert load() == 0
+    land(5)
+    assert load() == 5 and layer.table(feeds.JC_TRIPS.table_name).count() == 8
+
+
 def test_first_member_lines_only(spark, scratch):
     z = os.path.join(scratch, "JC-202401-citibike-tripdata.zip")
     _zip(z, [("__MACOSX/._a.csv", b"x"), ("a.csv", b"h\n1"), ("b.csv", b"h\n2")])
