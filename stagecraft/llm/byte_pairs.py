@@ -79,7 +79,7 @@ class BytePairs:
         self.queue = RankQueue()
         self.starts = KnownParts(self.encode)
         self.spaced = KnownParts(self.encode, " ")
-        self.merged = lru_cache(maxsize=200_000)(self.merge)
+        self.merged = lru_cache(maxsize=50_000)(self.merge)
 
     def encode(self, text: str) -> list[int]:
         return [token for part in SPLIT.findall(text) for token in self.merged(part.encode())]

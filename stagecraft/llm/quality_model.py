@@ -112,18 +112,21 @@ def _features(measures: str = "measures") -> list[Column]:
     return [F.col(measures)[name].cast("double").alias(name) for name in FEATURES]
 
 
-def learn_quality(labelled: DataFrame, text: str = "text", label: str = "quality") -> QualityModel:
-    """Fit a model on labelled texts; rows with a null label are left out.
-
-    At most ``TRAINING_TEXTS`` rows are used, chosen by a hash of their text.
+def learn_quality(
+    docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "quality"
+) -> QualityModel:
+    """Fit a model on the texts of ``docs`` that ``labels`` (``key`` and ``label``) covers.
+
+    Rows with a null label are left out, and equal texts count once. At most
+    ``TRAINING_TEXTS`` texts are used, those with the smallest hashes. They are chosen by hash
+    and key alone, so no text but theirs is moved or measured.
     """
-    chosen = (
-        labelled.filter(F.col(label).isNotNull())
-        .select(text, F.col(label).cast("double").alias("_label"))
-        .orderBy(F.xxhash64(text), "_label")
-        .limit(TRAINING_TEXTS)
-    )
-    rows = with_measures(chosen, text).select("_label", *_features()).toPandas()
+    known = labels.select(key, F.col(label).cast("double").alias("_label")).filter("_label is not null")
+    hashes = docs.select(key, F.xxhash64(text).alias("_hash")).join(known, key)
+    distinct = hashes.groupBy("_hash").agg(F.min(F.struct(key, "_label")).alias("_first"))
+    chosen = distinct.orderBy("_hash").limit(TRAINING_TEXTS).select("_hash", f"_first.{key}", "_first._label")
+    texts = docs.select(key, text, F.xxhash64(text).alias("_hash")).join(F.broadcast(chosen), [key, "_hash"])
+    rows = with_measures(texts.dropDuplicates(["_hash"]), text).select("_label", *_features()).orderBy("_label", *FEATURES).toPandas()
     return fit_model(rows[FEATURES].to_numpy(float), rows["_label"].to_numpy(float))
 
 

@@ -82,7 +82,7 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_documents(spark, folder).select("doc_id", "text")
     labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "quality")
     held_out = _remainder("doc_id", 4) == 2
-    model = learn_quality(docs.join(labels, "doc_id").filter(~held_out))
+    model = learn_quality(docs.filter(~held_out), labels)
     return score_quality(docs, model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= QUALITY_FROM).cast("int").alias("predicted")
     )

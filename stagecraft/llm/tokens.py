@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 ID_BYTES = 4
-KNOWN_PARTS = 400_000
+KNOWN_PARTS = 300_000
 
 #: A space or line break with a visible character on both sides.
 LONE_SPACE = re.compile(r" (?=\S)(?<!\s )")
@@ -36,19 +36,25 @@ def packed(ids: list[int]) -> bytes:
 class KnownParts(dict):
     """Packed ids by text part; an unknown part is encoded on first use.
 
-    Memory stays bounded: a full store starts afresh, which costs time only.
+    Memory stays bounded: a full store becomes the older one and replaces what was
+    there. Parts met again are taken back from it, so frequent parts are never encoded twice.
     """
 
     def __init__(self, encode: Callable[[str], list[int]], prefix: str = ""):
         super().__init__()
         self.encode = encode
         self.prefix = prefix
+        self.older: dict[str | bytes, bytes] = {}
 
     def __missing__(self, part) -> bytes:
         if len(self) >= KNOWN_PARTS:
+            self.older = dict(self)
             self.clear()
-        text = part.decode() if isinstance(part, bytes) else part
-        ids = self[part] = packed(self.encode(self.prefix + text))
+        ids = self.older.get(part)
+        if ids is None:
+            text = part.decode() if isinstance(part, bytes) else part
+            ids = packed(self.encode(self.prefix + text))
+        self[part] = ids
         return ids
 
 

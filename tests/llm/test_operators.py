@@ -141,9 +141,9 @@ def test_rules_keep_prose_and_drop_markup(docs):
 
 def test_quality_model_separates_labels(docs):
     labelled = docs.withColumn("quality", (F.col("doc_id") < 40).cast("int"))
-    scores = {r.doc_id: r.score for r in score_quality(docs, learn_quality(labelled)).collect()}
+    scores = {r.doc_id: r.score for r in score_quality(docs, learn_quality(docs, labelled)).collect()}
     assert min(scores[i] for i in range(40)) > 0.5 > scores[47]
-    untaught = score_quality(docs, learn_quality(labelled.limit(0)))
+    untaught = score_quality(docs, learn_quality(docs, labelled.limit(0)))
     assert {r.score for r in untaught.collect()} == {0.5}
 
 
