@@ -23,20 +23,26 @@ QUALITY_FROM = 0.7
 SEQUENCE_TOKENS = 2048
 
 
+def _set_aside(docs: DataFrame) -> DataFrame:
+    """Texts beside their whole rows, so that no column of the input meets a result's name."""
+    return docs.select("text", F.struct(*docs.columns).alias("document"))
+
+
 def keep_by_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that the quality rules reject."""
-    return judge(with_measures(docs)).filter("kept").select(*docs.columns)
+    """Drop documents that the quality rules reject, those without ten words included."""
+    return judge(with_measures(_set_aside(docs)).drop("text")).filter("kept").select("document.*")
 
 
 def keep_by_model(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that the quality classifier finds poor.
 
     It learns from the labelled documents of the whole corpus: those that the
-    rules have left hardly hold a poor one to learn from.
+    rules have left hardly hold a poor one to learn from. Null and empty texts are
+    scored like any other.
     """
-    labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "quality")
-    model = learn_quality(read_documents(spark, folder).select("doc_id", "text").join(labels, "doc_id"))
-    return score_quality(docs, model).filter(F.col("score") >= QUALITY_FROM).select(*docs.columns)
+    labels = spark.read.parquet(f"{folder}/labels.parquet")
+    model = learn_quality(read_documents(spark, folder), labels)
+    return score_quality(_set_aside(docs), model).filter(F.col("score") >= QUALITY_FROM).select("document.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
