@@ -10,9 +10,10 @@ candidates; their members are compared by size and by a coarse histogram,
 both of which never miss a link, and at last by their texts.
 
 Only the components of the links are wanted. So each group is first compared
-with one hub for each shingle, and afterwards only documents that are not yet
-connected are compared with each other. A crowd of near copies costs about one
-comparison a document, not one a pair.
+with the hub that it shares most shingles with, then with other hubs that it is not yet
+connected to, and at last only documents that are still apart are compared
+with each other. A crowd of near copies costs about one comparison a document, not
+one a pair.
 """
 
 from __future__ import annotations
@@ -106,6 +107,13 @@ def set_prints(docs: DataFrame, key: str, text: str, words: int, percent: int) -
     return source.mapInArrow(prints, schema)
 
 
+def _may_start(x: Column, y: Column, percent: int) -> Column:
+    """Whether two sets can be linked if the first shingle they share, in the common order, lies at
+    these places (from 0): all others that they share come after it in both."""
+    after = F.least(*(side["size"] - side["place"] for side in (x, y)))
+    return after * (100 + percent) >= (x["size"] + y["size"]) * percent
+
+
 def _may_link(percent: int) -> Column:
     """Whether sizes and histograms of ``x`` and ``y`` allow a link.
 
@@ -176,31 +184,45 @@ def near_duplicate_groups(
     nodes = staged(nodes.select("digest", F.col("first_copy.key").alias("node"), "first_copy.version", "size", "first", "histogram"), "sets")
     members = Window.partitionBy("size", "first")
     grouped = nodes.select("node", "size", "first", F.min("node").over(members).alias("group"))
-    index = grouped.filter("node = group").select("group", "size", F.explode("first").alias("shingle"))
+    index = grouped.filter("node = group").select("group", "size", F.posexplode("first").alias("place", "shingle"))
     sharing = Window.partitionBy("shingle")
-    shared = index.select(
-        "shingle", "group", F.min("group").over(sharing).alias("hub"), F.count("*").over(sharing).alias("groups")
-    )
+    first_group = F.min(F.struct("group", "size", "place")).over(sharing)
+    shared = index.select("shingle", "group", "size", "place", first_group.alias("hub"), F.count("*").over(sharing).alias("groups"))
     shared = staged(shared.filter("groups > 1").drop("groups"), "shared")
-
-    stars = shared.filter("group != hub").select(F.col("hub").alias("a"), F.col("group").alias("b"))
     within = grouped.filter("node != group").select(F.col("group").alias("a"), F.col("node").alias("b"))
-    links = staged(_linked(stars.union(within), nodes, source, words, percent), "links")
+
+    # Each group meets the hub that it shares most shingles with, and only then the others.
+    here = F.struct("size", "place")
+    hubs = shared.filter((F.col("group") != F.col("hub.group")) & _may_start(here, F.col("hub"), percent))
+    hubs = staged(hubs.groupBy("group", F.col("hub.group").alias("hub")).agg(F.count("*").alias("n")), "hubs")
+    best = hubs.groupBy("group").agg(F.max_by("hub", F.struct("n", "hub")).alias("best"))
+    links = staged(_linked(best.select(F.col("best").alias("a"), F.col("group").alias("b")).union(within), nodes, source, words, percent), "links")
+    roots = connected_components(links)
+    other = (
+        hubs.join(best, "group").filter("hub != best")
+        .join(roots.select(F.col("node").alias("group"), F.col("root").alias("own")), "group", "left")
+        .join(roots.select(F.col("node").alias("hub"), F.col("root").alias("its")), "hub", "left")
+        .filter(F.coalesce("own", "group") != F.coalesce("its", "hub"))
+        .select(F.col("hub").alias("a"), F.col("group").alias("b"))
+    )
+    links = links.union(staged(_linked(other, nodes, source, words, percent), "links"))
 
     roots = connected_components(links)
     in_groups = grouped.select("node", "group").join(roots, "node", "left")
+    alone = grouped.filter("node != group").select("group", "size").distinct()
     entries = (
-        shared.select("shingle", "group")
-        .union(within.select(F.xxhash64("a", F.lit("group")), "a").distinct())
+        shared.select("shingle", "group", "size", "place")
+        .union(alone.select(F.xxhash64("group", F.lit("group")), "group", "size", F.lit(0)))
         .join(in_groups, "group")
-        .select("shingle", "node", F.coalesce("root", "node").alias("root"))
+        .select("shingle", "node", "size", "place", F.coalesce("root", "node").alias("root"))
     )
     by_root = entries.groupBy("shingle", "root").agg(F.count("*").alias("n"))
     largest = by_root.groupBy("shingle").agg(F.max_by("root", F.struct("n", "root")).alias("main"), F.count("*").alias("roots"))
     open_entries = staged(entries.join(largest.filter("roots > 1"), "shingle").drop("roots"), "unconnected")
     x, y = open_entries.filter("root != main").alias("x"), open_entries.alias("y")
     apart = (F.col("x.root") != F.col("y.root")) & ((F.col("y.root") == F.col("y.main")) | (F.col("x.node") < F.col("y.node")))
-    rest = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & apart).select(
+    near = _may_start(*(F.struct(f"{side}.size", f"{side}.place") for side in "xy"), percent)
+    rest = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & apart & near).select(
         F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")
     )
     links = links.union(_linked(rest, nodes, source, words, percent))
