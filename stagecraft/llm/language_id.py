@@ -9,22 +9,23 @@ the number of phrases of a word is worked out once and stored.
 
 from __future__ import annotations
 
-import re
 import struct
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from .tokens import KNOWN_PARTS, row_slices
+from .tokens import row_slices
 
 #: A language is learnt from so many texts, and from so many characters of each.
 SAMPLE_TEXTS, SAMPLE_CHARS = 80, 20_000
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
+KNOWN_WORDS = 400_000
+LETTER = regex.compile(r"\p{L}")
 
 
 class SuffixAutomaton:
@@ -75,7 +76,7 @@ class PhraseCounts(dict):
         self.automata = [SuffixAutomaton(sample) for sample in samples]
 
     def __missing__(self, word: str) -> bytes:
-        if len(self) >= KNOWN_PARTS:
+        if len(self) >= KNOWN_WORDS:
             self.clear()
         marked = f" {word} "
         counts = self[word] = struct.pack(f"<{len(self.automata)}I", *(a.phrases(marked) for a in self.automata))

@@ -33,7 +33,7 @@ def _blocks(vectors: DataFrame, rows: int, by_length: bool) -> DataFrame:
         for batch in batches:
             for start in range(0, batch.num_rows, rows):
                 part = batch.slice(start, rows)
-                matrix = part["vector"].flatten().to_numpy(zero_copy_only=False).astype("<i4")
+                matrix = part["vector"].flatten().to_numpy(zero_copy_only=False).astype("<i8")
                 yield pa.RecordBatch.from_pydict({"ids": [part["id"].to_pylist()], "vectors": [matrix.tobytes()]})
 
     parts = -(-vectors.count() // rows) or 1  # full blocks: every query block meets every bucket
@@ -44,8 +44,8 @@ def _blocks(vectors: DataFrame, rows: int, by_length: bool) -> DataFrame:
 
 def _unpacked(block: dict, suffix: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     ids = np.array(block[f"ids{suffix}"], dtype=np.int64)
-    vectors = np.frombuffer(block[f"vectors{suffix}"], "<i4").reshape(len(ids), -1).astype(np.float64)
-    return ids, vectors, np.sqrt((vectors**2).sum(axis=1))
+    vectors = np.frombuffer(block[f"vectors{suffix}"], "<i8").reshape(len(ids), -1)
+    return ids, vectors, np.sqrt((vectors.astype(np.float64) ** 2).sum(axis=1))
 
 
 def search_bucket(
@@ -76,17 +76,20 @@ def _matches(pairs: DataFrame, k: int) -> DataFrame:
                 ids, vectors, lengths = _unpacked(block, "")
                 query_ids, queries, query_lengths = _unpacked(block, "_q")
                 to_beat_of = dict(block["to_beat"] or [])
+                # Sums below 2**53 are exact in floating point, which is faster; larger ones are summed as integers.
+                if len(lengths) and lengths.max() * query_lengths.max(initial=0.0) < 1 << 52:
+                    vectors, queries = vectors.astype(np.float64), queries.astype(np.float64)
                 found = []
                 for at, query in enumerate(queries):
                     to_beat = to_beat_of.get(int(query_ids[at]), -np.inf)
                     rows = search_bucket(query, query_lengths[at], to_beat, vectors, lengths)
                     near, scores = ids[rows], vectors[rows] @ query
-                    scores[near == query_ids[at]] = -np.inf
+                    others = near != query_ids[at]
+                    near, scores = near[others], scores[others]
                     if len(scores) > k:  # ties with the k-th score stay
                         kept = np.flatnonzero(scores >= np.partition(scores, -k)[-k])
                         near, scores = near[kept], scores[kept]
                     best = np.lexsort((near, -scores))[:k]
-                    best = best[np.isfinite(scores[best])]
                     found.append((np.full(len(best), query_ids[at]), near[best], scores[best].astype(np.int64)))
                 columns = [pa.array(np.concatenate(c)) for c in zip(*found, strict=True)]
                 block_of = pa.array(np.full(len(columns[0]), block["number_q"]))
@@ -102,11 +105,11 @@ def largest_products(vectors: DataFrame, queries: DataFrame, k: int) -> DataFram
     name rows: a query is never matched with rows of its own id, and queries that
     repeat an id count once. Rows with
     a null id, vector or component take no part; shorter vectors count as
-    filled up with zeros. Equal scores rank by smaller id. Queries meet the
+    filled up with zeros. Products have to fit 64 bits. Equal scores rank by smaller id. Queries meet the
     vectors in blocks, so neither side needs to fit into one task.
     """
     def usable(df: DataFrame) -> DataFrame:
-        return df.select(F.col("id").cast("long").alias("id"), F.col("vector").cast("array<int>").alias("vector")).filter(
+        return df.select(F.col("id").cast("long").alias("id"), F.col("vector").cast("array<bigint>").alias("vector")).filter(
             "id is not null and vector is not null and not exists(vector, x -> x is null)"
         )
 

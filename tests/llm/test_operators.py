@@ -162,6 +162,14 @@ def test_largest_products_equal_brute_force(spark):
     assert largest_products(table.limit(0), table, 5).count() == 0
 
 
+def test_products_of_large_components_are_exact(spark):
+    rows = [(0, [10**7, 3, 2**40]), (1, [2**31, 1, 2**20 + 1]), (2, [2**31, 2, 2**20 + 1]), (3, [-(2**30), 1, 0])]
+    table = spark.createDataFrame(rows, "id long, vector array<long>")
+    found = {(r.query_id, r.vec_id): r.score for r in largest_products(table, table, 3).collect()}
+    vectors = dict(rows)
+    assert found == {(i, j): sum(x * y for x, y in zip(vectors[i], vectors[j], strict=True)) for i in vectors for j in vectors if i != j}
+
+
 def test_conversations_are_read_back(spark):
     # Made-up turns whose texts look like the markup itself.
     odd = ["</turn>", "<turn user>", "\\l \\\\b <", "", None, "plain"]
@@ -180,7 +188,7 @@ def test_phrases_of_a_suffix_automaton():
 
 def test_languages(spark):
     rows = [(i, ("the wind and the sea", "der wind und das meer")[i % 2], ("en", "de")[i % 2]) for i in range(20)]
-    table = spark.createDataFrame([*rows, (20, None, "en"), (21, "12 ?", None)], "doc_id long, text string, lang string")
+    table = spark.createDataFrame([*rows, (20, None, "en"), (21, "12 ? \u00bd \u00b2", None)], "doc_id long, text string, lang string")
     found = {r.doc_id: r.lang_pred for r in identify_languages(table, learn_languages(table)).collect()}
     assert found == {i: lang for i, _, lang in rows} | {20: "und", 21: "und"}
     assert {r.lang_pred for r in identify_languages(table, {}).collect()} == {"und"}
