@@ -1,4 +1,4 @@
 -- over the silver tables
-SELECT city, station_id, date_trunc('hour', at)::TIMESTAMP AS hour,
+SELECT city, station_id, date_trunc('hour', moment)::TIMESTAMP AS hour,
   count(*) FILTER (change = -1) AS departures, count(*) FILTER (change = 1) AS arrivals, sum(change)::BIGINT AS net
-FROM events WHERE at IS NOT NULL GROUP BY ALL
+FROM events WHERE moment IS NOT NULL GROUP BY ALL
