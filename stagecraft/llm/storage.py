@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..session import scratch_path
 
+DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/documents.parquet")
@@ -15,8 +17,14 @@ def staged(df: DataFrame, purpose: str, compression: str = "zstd") -> DataFrame:
     """Write ``df`` once below the shared checkpoint folder and read it back.
 
     Later steps then start from files that survive a lost executor, and read
-    only the columns they use.
+    only the columns they use. The shuffle files behind ``df`` are dropped when it is
+    written, so that the steps of a job do not add up on the executors' disks.
     """
-    path = scratch_path(df.sparkSession, purpose)
-    df.write.option("compression", compression).parquet(path)
+    path, conf = scratch_path(df.sparkSession, purpose), df.sparkSession.conf
+    before = conf.get(DROP_SHUFFLES)
+    conf.set(DROP_SHUFFLES, "true")
+    try:
+        df.write.option("compression", compression).parquet(path)
+    finally:
+        conf.set(DROP_SHUFFLES, before)
     return df.sparkSession.read.schema(df.schema).parquet(path)

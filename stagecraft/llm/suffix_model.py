@@ -7,11 +7,13 @@ probability after the next shorter context of the tree; the more different words
 follow a context, the more weight the shorter one has. At the root stands the
 smoothed frequency of the word, so any text has a probability above 0.
 
-Texts are read once, in chunks. A chunk sends every sequence of words in it, with
-its count, to the bucket that adds up the counts of that sequence, and gets the
-sums back in the same order. So the vocabulary, the tree and the corpus are spread
-over all tasks, and the scores do not depend on how texts are dealt into chunks.
-Words and sequences are compared by 64-bit hashes.
+Texts are read once, in chunks. A chunk sends its sequences of words, with their
+counts, to the buckets that add up the counts of each sequence, and gets the sums
+back in the same order. Words and pairs go first. Longer sequences follow only where
+every pair in their context is frequent enough, as no other context can be in the
+tree. So the vocabulary, the tree and the corpus are spread over all tasks, and the
+scores do not depend on how texts are dealt into chunks. Words and sequences are
+compared by hashes of 63 bits.
 """
 
 from __future__ import annotations
@@ -39,6 +41,9 @@ BUCKET_KEYS = 2 << 20
 #: Fractions are added up as whole multiples of these, so their order does not matter.
 KIND, BIT = 1 << 32, 1 << 20
 START, END = np.uint64(1), np.uint64(2)
+#: Sequences by length less one: those counted first, and the longer ones.
+STEPS = (slice(0, 2), slice(2, DEPTH + 1))
+ONE = np.uint64(1)
 
 
 def sequences_of(stream: np.ndarray) -> np.ndarray:
@@ -154,8 +159,29 @@ def add_up(requests: DataFrame, told: Callable[[np.ndarray, np.ndarray], np.ndar
     return requests.groupBy("bucket").applyInArrow(answer, REPLY)
 
 
+def count_keys(keys: np.ndarray, counted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ascending distinct keys (their lowest bit set), and how many of each are ``counted``."""
+    marked = np.sort(keys & ~ONE | counted)
+    names = marked | ONE
+    first = np.flatnonzero(np.concatenate([[True], names[1:] != names[:-1]])[: len(names)])
+    before = np.concatenate([[0], np.cumsum(marked & ONE, dtype=np.int64)])
+    return names[first], np.diff(before[np.append(first, len(names))])
+
+
+def spread(sums: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Give each key its sum, where ``sums`` belong to the ascending distinct keys."""
+    keys = keys | ONE
+    order = np.argsort(keys)
+    ascending = keys[order]
+    new = np.zeros(len(keys), dtype=np.int64)
+    new[1:] = ascending[1:] != ascending[:-1]
+    found = np.zeros(len(keys), dtype=np.int64)
+    found[order] = sums[np.cumsum(new)]
+    return found
+
+
 class Chunk:
-    """A chunk's tokens with all their sequences, and the sums that came back for them."""
+    """A chunk's tokens with all their sequences, and how often learnt texts hold these."""
 
     def __init__(self, row: pa.Table):
         self.number = row["chunk"][0].as_py()
@@ -165,24 +191,48 @@ class Chunk:
         self.owner = np.repeat(np.arange(len(self.sizes)), self.sizes + 2)
         self.in_learnt = self.learnt.to_numpy(zero_copy_only=False)[self.owner]
         self.sequences = sequences_of(self.stream)
-        self.names, at = np.unique(self.sequences.ravel(), return_inverse=True)
-        self.at = at.reshape(self.sequences.shape)
-
-    def counts(self, replies: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        """For 0 to ``DEPTH`` words of context: how often learnt texts hold the context and
-        the token, and the context alone (with no words: not set)."""
-        n = np.where(self.sequences != 0, _joined(replies, "sums")[self.at], 0)
-        totals = np.zeros_like(n)
-        totals[1:, 1:] = n[:-1, :-1]
+        self.n = np.zeros(self.sequences.shape, dtype=np.int64)
+
+    def wanted(self, step: int) -> np.ndarray:
+        """Where a step's sequences can matter: all pairs in their contexts are frequent enough."""
+        wanted = self.sequences[STEPS[step]] != 0
+        if step:
+            frequent = self.n[1] >= LEAST_COUNT
+            for row in range(len(wanted)):
+                for back in range(1, row + 2):
+                    wanted[row, back:] &= frequent[:-back]
+        return wanted
+
+    def ask(self, step: int, buckets: int) -> pa.Table:
+        """Requests for the counts of a step's sequences."""
+        wanted = self.wanted(step)
+        learnt = np.broadcast_to(self.in_learnt, wanted.shape)[wanted]
+        names, n = count_keys(self.sequences[STEPS[step]][wanted], learnt)
+        return _requests(self.number, buckets, names, n, np.zeros_like(n))
+
+    def hear(self, replies: pa.Table) -> Chunk:
+        """Take in the counts of each step that was answered."""
+        steps = replies["step"].to_numpy()
+        for step in range(len(STEPS)):
+            if (steps == step).any():
+                wanted = self.wanted(step)
+                sums = _joined(replies.filter(pa.array(steps == step)), "sums")
+                self.n[STEPS[step]][wanted] = spread(sums, self.sequences[STEPS[step]][wanted])
+        return self
+
+    def totals(self) -> np.ndarray:
+        """For 0 to ``DEPTH`` words of context: how often learnt texts hold the context
+        alone (with no words: not set)."""
+        totals = np.zeros_like(self.n)
+        totals[1:, 1:] = self.n[:-1, :-1]
         totals[:, self.stream == START] = 0
-        return n, totals
+        return totals
 
-    def contexts(self, totals: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Where a context is frequent enough, the distinct ones, and which of them stands there."""
+    def contexts(self, totals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where a context is frequent enough, and its key."""
         where = np.flatnonzero(totals >= LEAST_COUNT)
         length, place = np.divmod(where, len(self.stream))
-        used, at = np.unique(self.at[length - 1, place - 1], return_inverse=True)
-        return where, self.names[used], at
+        return where, self.sequences[length - 1, place - 1]
 
 
 def score_texts(docs: DataFrame, learnt: Column, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -206,25 +256,32 @@ def score_texts(docs: DataFrame, learnt: Column, key: str = "doc_id", text: str
     everything = train_tokens + 0.5 * (kinds + 1)
     buckets = 1 + int(size or 0) * (DEPTH + 1) // BUCKET_KEYS
     chunks = chunks.drop("counts")
+    by_chunk = chunks.groupBy("chunk")
 
-    def ask_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def ask_short(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
-                chunk = Chunk(pa.Table.from_batches([batch.slice(row, 1)]))
-                n = np.bincount(chunk.at[:, chunk.in_learnt].ravel(), minlength=len(chunk.names))
-                yield from _requests(chunk.number, buckets, chunk.names, n, np.zeros_like(n)).to_batches()
+                yield from Chunk(pa.Table.from_batches([batch.slice(row, 1)])).ask(0, buckets).to_batches()
+
+    def ask_long(row: pa.Table, replies: pa.Table) -> pa.Table:
+        return Chunk(row).hear(replies.sort_by("bucket")).ask(1, buckets)
 
-    counted = staged(add_up(chunks.mapInArrow(ask_counts, REQUEST), lambda n, _: n), "counts")
+    def counts(requests: DataFrame, step: int) -> DataFrame:
+        return staged(add_up(requests, lambda n, _: n).withColumn("step", F.lit(step)), "counts")
+
+    short = counts(chunks.mapInArrow(ask_short, REQUEST), 0)
+    counted = short.union(counts(by_chunk.cogroup(short.groupBy("chunk")).applyInArrow(ask_long, REQUEST), 1))
 
     def ask_contexts(row: pa.Table, replies: pa.Table) -> pa.Table:
-        chunk = Chunk(row)
-        n, totals = chunk.counts(replies.sort_by("bucket"))
-        where, names, at = chunk.contexts(totals)
+        chunk = Chunk(row).hear(replies.sort_by("bucket"))
+        totals = chunk.totals()
+        where, keys = chunk.contexts(totals)
+        names, at = np.unique(keys | ONE, return_inverse=True)
         use = chunk.in_learnt[where % len(chunk.stream)]
         here, at = where[use], at[use]
         totals[0] = train_tokens
         shorter = here - len(chunk.stream)
-        n, totals = n.ravel(), totals.ravel()
+        n, totals = chunk.n.ravel(), totals.ravel()
         gain = np.log2(n[here] / totals[here] / (n[shorter] / totals[shorter])) - LEAST_DIVERGENCE
         sums = np.zeros((2, len(names)), dtype=np.int64)
         np.add.at(sums[0], at, np.rint(KIND / n[here]).astype(np.int64))
@@ -235,17 +292,17 @@ def score_texts(docs: DataFrame, learnt: Column, key: str = "doc_id", text: str
         """How many different words follow a context; 0 if it is not in the tree."""
         return np.where(gain >= 0, (kinds + KIND // 2) // KIND, 0)
 
-    by_chunk = chunks.groupBy("chunk")
     tree = add_up(by_chunk.cogroup(counted.groupBy("chunk")).applyInArrow(ask_contexts, REQUEST), followers)
-    replies = counted.withColumn("of_tree", F.lit(False)).union(tree.withColumn("of_tree", F.lit(True)))
+    replies = counted.union(staged(tree.withColumn("step", F.lit(len(STEPS))), "tree"))
 
     def score(row: pa.Table, replies: pa.Table) -> pa.Table:
-        chunk, replies = Chunk(row), replies.sort_by("bucket")
-        of_tree = replies["of_tree"].to_numpy()
-        n, totals = chunk.counts(replies.filter(pa.array(~of_tree)))
-        where, _, at = chunk.contexts(totals)
+        replies = replies.sort_by("bucket")
+        chunk = Chunk(row).hear(replies)
+        n, totals = chunk.n, chunk.totals()
+        where, keys = chunk.contexts(totals)
         kinds = np.zeros(n.shape, dtype=np.int64)
-        kinds.ravel()[where] = _joined(replies.filter(pa.array(of_tree)), "sums")[at]
+        of_tree = replies.filter(pa.array(replies["step"].to_numpy() == len(STEPS)))
+        kinds.ravel()[where] = spread(_joined(of_tree, "sums"), keys)
         root = (n[0] + 0.5) / everything
         p = root.copy()
         for length in range(1, DEPTH + 1):
