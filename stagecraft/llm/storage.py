@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ..session import scratch_path
@@ -13,18 +16,25 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/documents.parquet")
 
 
+@contextmanager
+def shuffles_dropped(spark: SparkSession) -> Iterator[None]:
+    """Drop the shuffle files of each job in this block when it ends."""
+    before = spark.conf.get(DROP_SHUFFLES)
+    spark.conf.set(DROP_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(DROP_SHUFFLES, before)
+
+
 def staged(df: DataFrame, purpose: str, compression: str = "zstd") -> DataFrame:
     """Write ``df`` once below the shared checkpoint folder and read it back.
 
     Later steps then start from files that survive a lost executor, and read
-    only the columns they use. The shuffle files behind ``df`` are dropped when it is
-    written, so that the steps of a job do not add up on the executors' disks.
+    only the columns they use. The shuffle files behind ``df`` are dropped, so that
+    the steps of a job do not add up on the executors' disks.
     """
-    path, conf = scratch_path(df.sparkSession, purpose), df.sparkSession.conf
-    before = conf.get(DROP_SHUFFLES)
-    conf.set(DROP_SHUFFLES, "true")
-    try:
+    path = scratch_path(df.sparkSession, purpose)
+    with shuffles_dropped(df.sparkSession):
         df.write.option("compression", compression).parquet(path)
-    finally:
-        conf.set(DROP_SHUFFLES, before)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -9,11 +9,11 @@ smoothed frequency of the word, so any text has a probability above 0.
 
 Texts are read once, in chunks. A chunk sends its sequences of words, with their
 counts, to the buckets that add up the counts of each sequence, and gets the sums
-back in the same order. Words and pairs go first. Longer sequences follow only where
-every pair in their context is frequent enough, as no other context can be in the
-tree. So the vocabulary, the tree and the corpus are spread over all tasks, and the
-scores do not depend on how texts are dealt into chunks. Words and sequences are
-compared by hashes of 63 bits.
+back in the same order. Words and pairs go first. Longer sequences follow, one length
+after the other, only where their context is frequent enough to be in the tree. So
+the vocabulary, the tree and the corpus are spread over all tasks, and the scores do
+not depend on how texts are dealt into chunks. Words and sequences are compared by
+hashes of 63 bits.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .storage import staged
+from .storage import shuffles_dropped, staged
 from .tokens import row_slices
 from .words import LOWER, find_words, hash_words, mixed, text_bytes
 
@@ -41,8 +41,8 @@ BUCKET_KEYS = 2 << 20
 #: Fractions are added up as whole multiples of these, so their order does not matter.
 KIND, BIT = 1 << 32, 1 << 20
 START, END = np.uint64(1), np.uint64(2)
-#: Sequences by length less one: those counted first, and the longer ones.
-STEPS = (slice(0, 2), slice(2, DEPTH + 1))
+#: Sequences that are counted together, by length less one.
+STEPS = (slice(0, 2), *(slice(length, length + 1) for length in range(2, DEPTH + 1)))
 ONE = np.uint64(1)
 
 
@@ -71,11 +71,38 @@ def _streams(words: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return stream
 
 
+def pack_numbers(values: np.ndarray) -> bytes:
+    """64-bit integers as bytes: the lowest byte of each, then the next of each, up to
+    the highest one in use. Equal bytes then stand together and compress well."""
+    values = values.astype(np.int64, copy=False) if values.dtype != np.uint64 else values
+    values = values.view(np.uint64)
+    width = max(1, (int(values.max(initial=0)).bit_length() + 7) // 8)
+    return values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
+
+
+def unpack_numbers(data: bytes, n: int) -> np.ndarray:
+    parts = np.zeros((n, 8), dtype=np.uint8)
+    packed = np.frombuffer(data, np.uint8).reshape(-1, n)
+    parts[:, : len(packed)] = packed.T
+    return parts.view("<i8").ravel()
+
+
+def squeezed(values: np.ndarray) -> bytes:
+    return pa.compress(pack_numbers(values), codec="zstd", asbytes=True)
+
+
+def unsqueezed(row: pa.Table, column: str) -> np.ndarray:
+    """The ``n_column`` numbers of a chunk's column."""
+    with pa.CompressedInputStream(pa.py_buffer(row[column][0].as_py()), "zstd") as data:
+        return unpack_numbers(data.read(), row[f"n_{column}"][0].as_py())
+
+
 def split_chunks(docs: DataFrame, key: str, text: str, learnt: Column) -> DataFrame:
     """Rows of about ``CHUNK_BYTES`` of text: its documents, its distinct words with
-    their counts in learnt documents, and each document's words as places in that list."""
+    their counts in learnt documents, and each document's words as places in that list.
+    Words and places are packed."""
     key_type = docs.schema[key].dataType.simpleString()
-    schema = f"keys array<{key_type}>, learnt array<boolean>, sizes array<int>, tokens binary, words array<long>, counts array<long>"
+    schema = f"keys array<{key_type}>, learnt array<boolean>, sizes array<int>, n_tokens int, tokens binary, n_words int, words binary, counts array<long>"
 
     def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -90,8 +117,8 @@ def split_chunks(docs: DataFrame, key: str, text: str, learnt: Column) -> DataFr
                 yield pa.RecordBatch.from_pydict({
                     "keys": pa.array([part["key"].to_pylist()], pa.list_(part["key"].type)),
                     "learnt": [is_learnt], "sizes": pa.array([sizes.astype(np.int32)], pa.list_(pa.int32())),
-                    "tokens": [tokens.astype("<i4").tobytes()],
-                    "words": pa.array([words.view(np.int64)], pa.list_(pa.int64())),
+                    "n_tokens": pa.array([len(tokens)], pa.int32()), "tokens": [squeezed(tokens)],
+                    "n_words": pa.array([len(words)], pa.int32()), "words": [squeezed(words)],
                     "counts": pa.array([np.bincount(tokens[in_learnt], minlength=len(words))], pa.list_(pa.int64())),
                 })
 
@@ -101,22 +128,6 @@ def split_chunks(docs: DataFrame, key: str, text: str, learnt: Column) -> DataFr
     return source.mapInArrow(chunks, schema).select(F.monotonically_increasing_id().alias("chunk"), "*")
 
 
-def pack_numbers(values: np.ndarray) -> bytes:
-    """64-bit integers as bytes: the lowest byte of each, then the next of each, up to
-    the highest one in use. Equal bytes then stand together and compress well."""
-    values = values.astype(np.int64, copy=False) if values.dtype != np.uint64 else values
-    values = values.view(np.uint64)
-    width = max(1, (int(values.max(initial=0)).bit_length() + 7) // 8)
-    return values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
-
-
-def unpack_numbers(data: bytes, n: int) -> np.ndarray:
-    parts = np.zeros((n, 8), dtype=np.uint8)
-    packed = np.frombuffer(data, np.uint8).reshape(-1, n)
-    parts[:, : len(packed)] = packed.T
-    return parts.view("<i8").ravel()
-
-
 REQUEST = "chunk long, bucket int, n int, keys binary, first binary, second binary"
 REPLY = "chunk long, bucket int, n int, sums binary"
 
@@ -185,22 +196,19 @@ class Chunk:
 
     def __init__(self, row: pa.Table):
         self.number = row["chunk"][0].as_py()
-        self.keys, self.learnt, self.sizes, words = (row[c][0].values for c in ("keys", "learnt", "sizes", "words"))
-        self.sizes, words = self.sizes.to_numpy(), words.to_numpy().view(np.uint64)
-        self.stream = _streams(words[np.frombuffer(row["tokens"][0].as_py(), "<i4")], self.sizes)
+        self.keys, self.learnt, sizes = (row[c][0].values for c in ("keys", "learnt", "sizes"))
+        self.sizes = sizes.to_numpy()
+        self.stream = _streams(unsqueezed(row, "words").view(np.uint64)[unsqueezed(row, "tokens")], self.sizes)
         self.owner = np.repeat(np.arange(len(self.sizes)), self.sizes + 2)
         self.in_learnt = self.learnt.to_numpy(zero_copy_only=False)[self.owner]
         self.sequences = sequences_of(self.stream)
         self.n = np.zeros(self.sequences.shape, dtype=np.int64)
 
     def wanted(self, step: int) -> np.ndarray:
-        """Where a step's sequences can matter: all pairs in their contexts are frequent enough."""
+        """Where a step's sequences can matter: their context is frequent enough."""
         wanted = self.sequences[STEPS[step]] != 0
         if step:
-            frequent = self.n[1] >= LEAST_COUNT
-            for row in range(len(wanted)):
-                for back in range(1, row + 2):
-                    wanted[row, back:] &= frequent[:-back]
+            wanted[0, 1:] &= self.n[STEPS[step].start - 1, :-1] >= LEAST_COUNT
         return wanted
 
     def ask(self, step: int, buckets: int) -> pa.Table:
@@ -248,13 +256,21 @@ def score_texts(docs: DataFrame, learnt: Column, key: str = "doc_id", text: str
     texts, words, size = chunks.agg(
         F.sum(F.size(F.filter("learnt", lambda x: x))),
         F.sum(F.aggregate("counts", F.lit(0).cast("long"), lambda x, y: x + y)),
-        F.sum(F.length("tokens") / 4 + 2 * F.size("sizes")),
+        F.sum(F.col("n_tokens") + 2 * F.size("sizes")),
     ).first()
     texts, train_tokens = texts or 0, (words or 0) + (texts or 0)
-    listed = chunks.select(F.explode(F.arrays_zip("words", "counts")).alias("entry")).filter("entry.counts > 0")
-    kinds = listed.select("entry.words").distinct().count() + (texts > 0)
-    everything = train_tokens + 0.5 * (kinds + 1)
     buckets = 1 + int(size or 0) * (DEPTH + 1) // BUCKET_KEYS
+
+    def learnt_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                words = unsqueezed(batch.slice(row, 1), "words")
+                yield pa.RecordBatch.from_arrays([words[batch["counts"][row].values.to_numpy() > 0]], ["word"])
+
+    with shuffles_dropped(docs.sparkSession):
+        listed = chunks.select("n_words", "words", "counts").mapInArrow(learnt_words, "word long")
+        kinds = listed.distinct().count() + (texts > 0)
+    everything = train_tokens + 0.5 * (kinds + 1)
     chunks = chunks.drop("counts")
     by_chunk = chunks.groupBy("chunk")
 
@@ -263,14 +279,16 @@ def score_texts(docs: DataFrame, learnt: Column, key: str = "doc_id", text: str
             for row in range(batch.num_rows):
                 yield from Chunk(pa.Table.from_batches([batch.slice(row, 1)])).ask(0, buckets).to_batches()
 
-    def ask_long(row: pa.Table, replies: pa.Table) -> pa.Table:
-        return Chunk(row).hear(replies.sort_by("bucket")).ask(1, buckets)
+    def ask_longer(step: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+        return lambda row, replies: Chunk(row).hear(replies.sort_by("bucket")).ask(step, buckets)
 
     def counts(requests: DataFrame, step: int) -> DataFrame:
         return staged(add_up(requests, lambda n, _: n).withColumn("step", F.lit(step)), "counts")
 
-    short = counts(chunks.mapInArrow(ask_short, REQUEST), 0)
-    counted = short.union(counts(by_chunk.cogroup(short.groupBy("chunk")).applyInArrow(ask_long, REQUEST), 1))
+    counted = counts(chunks.mapInArrow(ask_short, REQUEST), 0)
+    for step in range(1, len(STEPS)):
+        asked = by_chunk.cogroup(counted.groupBy("chunk")).applyInArrow(ask_longer(step), REQUEST)
+        counted = counted.union(counts(asked, step))
 
     def ask_contexts(row: pa.Table, replies: pa.Table) -> pa.Table:
         chunk = Chunk(row).hear(replies.sort_by("bucket"))
