@@ -18,7 +18,10 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 @contextmanager
 def shuffles_dropped(spark: SparkSession) -> Iterator[None]:
-    """Drop the shuffle files of each job in this block when it ends."""
+    """Drop the shuffle files of each job in this block when it ends.
+
+    For steps that never run again: a later job that reuses a shuffle has to redo it.
+    """
     before = spark.conf.get(DROP_SHUFFLES)
     spark.conf.set(DROP_SHUFFLES, "true")
     try:
@@ -31,10 +34,8 @@ def staged(df: DataFrame, purpose: str, compression: str = "zstd") -> DataFrame:
     """Write ``df`` once below the shared checkpoint folder and read it back.
 
     Later steps then start from files that survive a lost executor, and read
-    only the columns they use. The shuffle files behind ``df`` are dropped, so that
-    the steps of a job do not add up on the executors' disks.
+    only the columns they use.
     """
     path = scratch_path(df.sparkSession, purpose)
-    with shuffles_dropped(df.sparkSession):
-        df.write.option("compression", compression).parquet(path)
+    df.write.option("compression", compression).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
