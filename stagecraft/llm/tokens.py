@@ -10,10 +10,12 @@ Ids travel as binary: little-endian unsigned 32-bit integers.
 
 from __future__ import annotations
 
+import os
 import re
 import struct
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
+from itertools import chain, filterfalse
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -22,7 +24,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 ID_BYTES = 4
-KNOWN_PARTS = 300_000
+KNOWN_PARTS = 800_000
+BATCH_PARTS = 10_000
 
 #: A space or line break with a visible character on both sides.
 LONE_SPACE = re.compile(r" (?=\S)(?<!\s )")
@@ -33,39 +36,52 @@ def packed(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
-class KnownParts(dict):
-    """Packed ids by text part; an unknown part is encoded on first use.
+class KnownParts:
+    """Packed ids by text part. Unknown parts are encoded together.
 
     Memory stays bounded: a full store becomes the older one and replaces what was
     there. Parts met again are taken back from it, so frequent parts are never encoded twice.
     """
 
-    def __init__(self, encode: Callable[[str], list[int]], prefix: str = ""):
-        super().__init__()
-        self.encode = encode
-        self.prefix = prefix
+    def __init__(self, encode_all: Callable[[list], Iterable[bytes]]):
+        self.encode_all = encode_all
+        self.ids: dict[str | bytes, bytes] = {}
         self.older: dict[str | bytes, bytes] = {}
 
-    def __missing__(self, part) -> bytes:
-        if len(self) >= KNOWN_PARTS:
-            self.older = dict(self)
-            self.clear()
-        ids = self.older.get(part)
-        if ids is None:
-            text = part.decode() if isinstance(part, bytes) else part
-            ids = packed(self.encode(self.prefix + text))
-        self[part] = ids
-        return ids
+    def lookup(self, texts: list[list]) -> Callable[[str | bytes], bytes]:
+        """A function that gives the ids of each part of ``texts``."""
+        unknown = set(filterfalse(self.ids.__contains__, chain.from_iterable(texts)))
+        if len(self.ids) + len(unknown) > KNOWN_PARTS:
+            self.older, self.ids, unknown = self.ids, {}, set(chain.from_iterable(texts))
+        met = list(filter(self.older.__contains__, unknown))
+        self.ids.update(zip(met, map(self.older.__getitem__, met), strict=True))
+        new = list(unknown.difference(met))
+        self.ids.update(zip(new, self.encode_all(new), strict=True))
+        return self.ids.__getitem__
 
 
-def spaced_ids(text: str, starts: KnownParts, spaced: KnownParts) -> bytes:
-    """Ids of a text for byte-level vocabularies, where a space belongs to the
-    word after it. Lone line breaks are tokens of their own."""
-    lines = []
-    for line in LONE_BREAK.split(text):
-        first, *rest = LONE_SPACE.split(line)
-        lines.append(starts[first] + b"".join(map(spaced.__getitem__, rest)))
-    return starts["\n"].join(lines)
+def split_at_spaces(line: str) -> list[str]:
+    words = line.split(" ")
+    return words if words == line.split() else LONE_SPACE.split(line)
+
+
+class SpacedWords:
+    """Ids of texts for byte-level vocabularies, where a space belongs to the word
+    after it. Lone line breaks are tokens of their own."""
+
+    def __init__(self, encode_all: Callable[[list[str]], Iterable[bytes]]):
+        self.first = KnownParts(encode_all)
+        self.later = KnownParts(lambda words: encode_all([f" {word}" for word in words]))
+
+    def ids_of(self, texts: list[str]) -> list[bytes]:
+        lines = [[split_at_spaces(line) for line in LONE_BREAK.split(text)] for text in texts]
+        starts = [[words.pop(0) for words in text] for text in lines]
+        first = self.first.lookup([["\n"], *starts])
+        later = self.later.lookup([words for text in lines for words in text])
+        return [
+            first("\n").join([first(start) + b"".join(map(later, words)) for start, words in zip(*text, strict=True)])
+            for text in zip(starts, lines, strict=True)
+        ]
 
 
 class TextEncoder:
@@ -75,17 +91,22 @@ class TextEncoder:
         tokenizer = Tokenizer.from_str(tokenizer_json)
         tokenizer.encode_special_tokens = True
 
-        def encode(part: str) -> list[int]:
-            return tokenizer.encode(part, add_special_tokens=False).ids
+        def encode_all(parts: list[str]) -> Iterator[bytes]:
+            for start in range(0, len(parts), BATCH_PARTS):
+                for found in tokenizer.encode_batch_fast(parts[start : start + BATCH_PARTS], add_special_tokens=False):
+                    yield packed(found.ids)
 
-        self.drops_spaces = encode(" a") == encode("a")
-        self.starts = KnownParts(encode)
-        self.spaced = KnownParts(encode, " ")
+        spaced, plain = encode_all([" a", "a"])
+        self.drops_spaces = spaced == plain
+        self.words = KnownParts(lambda words: encode_all([word.decode() for word in words]))
+        self.spaced = SpacedWords(encode_all)
 
-    def ids(self, text: str) -> bytes:
-        if self.drops_spaces:
-            return b"".join(map(self.starts.__getitem__, text.encode().split()))
-        return spaced_ids(text, self.starts, self.spaced)
+    def ids_of(self, texts: list[str]) -> list[bytes]:
+        if not self.drops_spaces:
+            return self.spaced.ids_of(texts)
+        words = [text.encode().split() for text in texts]
+        known = self.words.lookup(words)
+        return [b"".join(map(known, text)) for text in words]
 
 
 @lru_cache(maxsize=2)
@@ -123,10 +144,11 @@ def encode_texts(
     key_type = source.schema["key"].dataType
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # the other cores have tasks of their own
         encoder = text_encoder(tokenizer.value)
         for batch in batches:
             for part in row_slices(batch, "text"):
-                ids = pa.array([encoder.ids(t) + end for t in part["text"].to_pylist()], pa.binary())
+                ids = pa.array([ids + end for ids in encoder.ids_of(part["text"].to_pylist())], pa.binary())
                 yield pa.RecordBatch.from_arrays([part["key"], ids], ["key", "ids"])
 
     encoded = source.mapInArrow(encode, f"key {key_type.simpleString()}, ids binary")

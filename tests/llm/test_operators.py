@@ -58,7 +58,7 @@ def test_encoding_by_parts_equals_the_library(name):
     library, encoder = Tokenizer.from_str(source), TextEncoder(source)
     library.encode_special_tokens = True
     for text in _odd_strings():
-        assert encoder.ids(text) == packed(library.encode(text, add_special_tokens=False).ids)
+        assert encoder.ids_of([text]) == [packed(library.encode(text, add_special_tokens=False).ids)]
 
 
 def test_byte_pairs_equal_the_library():
@@ -66,7 +66,7 @@ def test_byte_pairs_equal_the_library():
         pairs = BytePairs(file.read())
     library = tiktoken.Encoding("own", pat_str=PATTERN, mergeable_ranks=pairs.ranks, special_tokens={})
     for text in _odd_strings():
-        assert pairs.ids(text) == packed(library.encode_ordinary(text))
+        assert pairs.ids_of([text]) == [packed(library.encode_ordinary(text))]
 
 
 def test_byte_pairs_round_trip(docs):
