@@ -1,19 +1,16 @@
 """Language identification by cross-parsing.
 
-A text is cut into the longest phrases that occur in a sample of a language; the
-better the sample explains the text, the fewer phrases it takes. Each sample
-is held as a suffix automaton, which finds the longest match while it reads. The
-language with the fewest phrases per character wins. Phrases end with words, so
-the number of phrases of a word is worked out once and stored.
+A text is cut into the longest phrases that occur in running text of a language; the
+better that language explains the text, the fewer phrases it takes. Each sample is
+held as a suffix automaton, which finds the longest match while it reads. The language
+with the fewest phrases wins. Case and the width of white space make no difference.
 """
 
 from __future__ import annotations
 
-import struct
 from collections.abc import Iterator
 from functools import lru_cache
 
-import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, Window
@@ -21,90 +18,90 @@ from pyspark.sql import functions as F
 
 from .tokens import row_slices
 
-#: A language is learnt from so many texts, and from so many characters of each.
-SAMPLE_TEXTS, SAMPLE_CHARS = 80, 20_000
+#: A language is learnt from so many texts, and from a passage of so many characters of
+#: each. A worker's memory grows with both: about 25 MB for each language.
+SAMPLE_TEXTS, PASSAGE_CHARS = 80, 1_000
 UNKNOWN = "und"
-KNOWN_WORDS = 400_000
 LETTER = regex.compile(r"\p{L}")
 
 
+def running(text: str) -> str:
+    return f" {' '.join(text.lower().split())} "
+
+
 class SuffixAutomaton:
     """All substrings of a text."""
 
     def __init__(self, text: str):
-        self.next: list[dict[str, int]] = [{}]
+        onward: list[dict] = [{}]
         link, length, last = [-1], [0], 0
         for char in text:
-            state, at = len(self.next), last
-            self.next.append({})
+            state, at = len(onward), last
+            onward.append({})
             link.append(0)
             length.append(length[last] + 1)
-            while at >= 0 and char not in self.next[at]:
-                self.next[at][char] = state
+            while at >= 0 and char not in onward[at]:
+                onward[at][char] = state
                 at = link[at]
             if at >= 0:
-                target = self.next[at][char]
+                target = onward[at][char]
                 if length[target] > length[at] + 1:
-                    copy = len(self.next)
-                    self.next.append(dict(self.next[target]))
+                    copy = len(onward)
+                    onward.append(dict(onward[target]))
                     link.append(link[target])
                     length.append(length[at] + 1)
-                    while at >= 0 and self.next[at].get(char) == target:
-                        self.next[at][char] = copy
+                    while at >= 0 and onward[at].get(char) == target:
+                        onward[at][char] = copy
                         at = link[at]
                     link[target] = target = copy
                 link[state] = target
             last = state
+        for following in onward:  # each state holds the next ones themselves, which reads faster than their numbers
+            for char, state in following.items():
+                following[char] = onward[state]
+        self.start = onward[0]
 
     def phrases(self, text: str) -> int:
         """How many longest matches the text is made of; an unknown character is one."""
-        count, state, following = 0, 0, self.next
+        start = state = self.start
+        count = 0
         for char in text:
-            onward = following[state].get(char)
-            if onward is None:
-                count += 1
-                onward = following[0].get(char, 0)
-            state = onward
-        return count + (state > 0)
-
-
-class PhraseCounts(dict):
-    """Packed phrase counts of a word, one for each language."""
-
-    def __init__(self, samples: tuple[str, ...]):
-        super().__init__()
-        self.automata = [SuffixAutomaton(sample) for sample in samples]
-
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= KNOWN_WORDS:
-            self.clear()
-        marked = f" {word} "
-        counts = self[word] = struct.pack(f"<{len(self.automata)}I", *(a.phrases(marked) for a in self.automata))
-        return counts
+            if char in state:
+                state = state[char]
+            else:
+                count += state is not start
+                state = start.get(char)
+                if state is None:
+                    count += 1
+                    state = start
+        return count + (state is not start)
 
 
 @lru_cache(maxsize=1)
-def phrase_counts(samples: tuple[str, ...]) -> PhraseCounts:
-    return PhraseCounts(samples)
+def automata(samples: tuple[str, ...]) -> list[SuffixAutomaton]:
+    return [SuffixAutomaton(sample) for sample in samples]
 
 
 def learn_languages(labelled: DataFrame, text: str = "text", language: str = "lang") -> dict[str, str]:
-    """A sample of each language: the distinct words of some of its texts.
+    """A sample of each language: passages of some of its texts, one on each line.
 
     Texts are chosen by their hash, at most ``SAMPLE_TEXTS`` different ones for a
-    language; of a longer text the first ``SAMPLE_CHARS`` characters are learnt.
-    Rows without a text or language are not learnt from.
+    language; of a longer text, ``PASSAGE_CHARS`` characters from a place that the hash
+    chooses are learnt. Rows without a text or language are not learnt from; an empty
+    table gives no languages.
     """
+    digest, spare = F.xxhash64(text), F.greatest(F.length(text) - PASSAGE_CHARS, F.lit(0))
     texts = labelled.filter(F.col(language).isNotNull() & (F.length(text) > 0)).select(
-        F.col(language).alias("name"), F.xxhash64(text).alias("hash"), F.substring(text, 1, SAMPLE_CHARS).alias("passage")
+        F.col(language).alias("name"), digest.alias("hash"),
+        F.substr(text, (F.pmod(digest, spare + 1) + 1).cast("int"), F.lit(PASSAGE_CHARS)).alias("passage"),
     )
     place = F.row_number().over(Window.partitionBy("name").orderBy("hash"))
     chosen = texts.select("name", "hash").distinct().withColumn("place", place).filter(F.col("place") <= SAMPLE_TEXTS)
     rows = texts.join(F.broadcast(chosen), ["name", "hash"]).groupBy("name", "place").agg(F.min("passage")).collect()
-    words: dict[str, dict[str, None]] = {}
-    for name, _, value in sorted(rows):
-        words.setdefault(name, {}).update(dict.fromkeys(value.lower().split()))
-    return {name: f" {' '.join(found)} " for name, found in words.items()}
+    passages: dict[str, list[str]] = {}
+    for name, _, passage in sorted(rows):
+        passages.setdefault(name, []).append(running(passage))
+    return {name: "\n".join(found) for name, found in passages.items()}
 
 
 def identify_languages(
@@ -114,27 +111,27 @@ def identify_languages(
 
     ``lang_pred`` is a name from ``samples``, the first in the alphabet among
     equals, or ``und`` where the text is null or has no letter. ``score`` is the
-    share of phrases that the winner saves against the second, 0 to 1.
+    share of phrases that the winner saves against the second, 0 to 1. Whole texts are
+    parsed, however long; an empty table gives an empty one.
     """
     names = sorted(samples)
     shared = docs.sparkSession.sparkContext.broadcast(tuple(samples[name] for name in names))
     key_type = docs.schema[key].dataType.simpleString()
 
-    def verdict(counts: PhraseCounts, value: str | None) -> tuple[str, float]:
+    def verdict(languages: list[SuffixAutomaton], value: str | None) -> tuple[str, float]:
         if not names or not value or not LETTER.search(value):
             return UNKNOWN, 0.0
-        packed = b"".join(map(counts.__getitem__, value.lower().split()))
-        phrases = np.frombuffer(packed, "<u4").reshape(-1, len(names)).sum(axis=0)
-        best, *others = np.argsort(phrases, kind="stable")
-        return names[best], float(1 - phrases[best] / phrases[others[0]]) if others else 1.0
+        text = running(value)
+        (least, name), *others = sorted(zip((one.phrases(text) for one in languages), names, strict=True))
+        return name, 1 - least / others[0][0] if others else 1.0
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = phrase_counts(shared.value)
+        languages = automata(shared.value)
         for batch in batches:
             for part in row_slices(batch, "text"):
-                languages, scores = zip(*(verdict(counts, value) for value in part["text"].to_pylist()), strict=True)
+                found, scores = zip(*(verdict(languages, value) for value in part["text"].to_pylist()), strict=True)
                 yield pa.RecordBatch.from_arrays(
-                    [part["key"], pa.array(languages, pa.string()), pa.array(scores, pa.float64())],
+                    [part["key"], pa.array(found, pa.string()), pa.array(scores, pa.float64())],
                     ["key", "lang_pred", "score"],
                 )
 

@@ -70,14 +70,6 @@ class Boundaries(NamedTuple):
         low = window >> first % 8 & ((1 << self.low_width) - 1)
         return (unary_at - index) << self.low_width | low
 
-    def decode(self) -> np.ndarray:
-        """All values at once."""
-        ones = np.flatnonzero(np.unpackbits(np.frombuffer(self.high, np.uint8), bitorder="little"))
-        high = ones[: self.count] - np.arange(self.count)
-        bits = np.unpackbits(np.frombuffer(self.low, np.uint8), bitorder="little")
-        bits = bits[: self.count * self.low_width].reshape(self.count, self.low_width).astype(np.int64)
-        return (high << self.low_width) + bits @ (1 << np.arange(self.low_width, dtype=np.int64))
-
 
 def _block(keys: list[pa.Array], ids: list[bytes]) -> dict:
     ends = Boundaries.encode(np.cumsum([len(x) // ID_BYTES for x in ids]))
@@ -151,7 +143,9 @@ def read_token_files(spark: SparkSession, path: str, key: str = "doc_id") -> Dat
             for row in range(batch.num_rows):
                 block = {name: batch[name][row].as_py() for name in batch.schema.names if name != "keys"}
                 keys = batch["keys"][row].values
-                ends = Boundaries(len(keys), block["low_width"], block["low"], block["high"]).decode()
+                boundaries = Boundaries(len(keys), block["low_width"], block["low"], block["high"])
+                steps = boundaries.select_index()
+                ends = np.array([boundaries.select(at, steps) for at in range(len(keys))])
                 starts = np.concatenate([[0], ends[:-1]])
                 ids = np.frombuffer(block["ids"], f"<u{block['id_bytes']}").astype("<u4").tobytes()
                 texts = [ids[a * ID_BYTES : b * ID_BYTES] for a, b in zip(starts, ends, strict=True)]

@@ -110,7 +110,7 @@ def test_boundaries_select_every_value():
         values = np.sort(rng.integers(0, 10 ** rng.integers(1, 7), size))
         code = Boundaries.encode(values)
         steps = code.select_index()
-        assert code.decode().tolist() == [code.select(i, steps) for i in range(size)] == values.tolist()
+        assert [code.select(i, steps) for i in range(size)] == values.tolist()
 
 
 def _shingles(text, words):
