@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 ID_BYTES = 4
-KNOWN_PARTS = 800_000
+KNOWN_PARTS = 600_000
 BATCH_PARTS = 10_000
 
 #: A space or line break with a visible character on both sides.
