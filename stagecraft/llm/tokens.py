@@ -1,9 +1,10 @@
 """Token ids of whole texts, with each distinct word encoded once per worker.
 
-A tokenizer of the ``tokenizers`` library spends its time on splitting and
-merging; words repeat. :class:`TextEncoder` cuts a text at places where no
-token can cross, encodes each distinct part once and joins the stored ids. The
-result equals one call over the whole text.
+A tokenizer of the ``tokenizers`` library spends its time on normalising, splitting
+and merging; words repeat. :class:`TextEncoder` cuts a text at places where no
+token can cross, encodes each distinct part once and joins the stored ids. Words
+of plain letters need no normalising and splitting, so the tokenizer's model
+encodes many of them in one call. The result equals one call over the whole text.
 
 Ids travel as binary: little-endian unsigned 32-bit integers.
 """
@@ -22,14 +23,24 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 ID_BYTES = 4
 KNOWN_PARTS = 600_000
+#: The same for words that are cheap to encode again.
+KNOWN_WORDS = 250_000
 BATCH_PARTS = 10_000
 
-#: A space or line break with a visible character on both sides.
-LONE_SPACE = re.compile(r" (?=\S)(?<!\s )")
-LONE_BREAK = re.compile(r"\n(?=\S)(?<!\s\n)")
+#: Where a lone space ends a part (it is dropped) or a lone line break starts one (it stays).
+LONE = re.compile(r" (?=\S)(?<!\s )|(?=\n\S)(?<!\s)")
+#: Without these all spaces and line breaks are lone.
+ODD_SPACES = ("  ", " \n", "\n ", "\n\n", *(c for c in map(chr, range(0x3001)) if c.isspace() and c not in " \n"))
+
+#: Letters that normalising leaves alone but for their case, with a line break before and punctuation after them.
+PLAIN_WORD = re.compile(r"(\n?)( ?[A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
+#: Words that tell whether a tokenizer keeps such letters together and apart from punctuation.
+TRIAL_WORDS = ("a", "The", "LARGE", "camelCase", "XMLFile", "straße", "Élève", "ÀÖØÞàöøþÿ", "re", "ll", "abcdefghij" * 30)
+TRIAL_ENDS = ("", ",", ".", "!!", "***", "_", '")', "-/", "<|")
 
 
 def packed(ids: list[int]) -> bytes:
@@ -43,15 +54,16 @@ class KnownParts:
     there. Parts met again are taken back from it, so frequent parts are never encoded twice.
     """
 
-    def __init__(self, encode_all: Callable[[list], Iterable[bytes]]):
+    def __init__(self, encode_all: Callable[[list], Iterable[bytes]], most: int = KNOWN_PARTS):
         self.encode_all = encode_all
+        self.most = most
         self.ids: dict[str | bytes, bytes] = {}
         self.older: dict[str | bytes, bytes] = {}
 
     def lookup(self, texts: list[list]) -> Callable[[str | bytes], bytes]:
         """A function that gives the ids of each part of ``texts``."""
         unknown = set(filterfalse(self.ids.__contains__, chain.from_iterable(texts)))
-        if len(self.ids) + len(unknown) > KNOWN_PARTS:
+        if len(self.ids) + len(unknown) > self.most:
             self.older, self.ids, unknown = self.ids, {}, set(chain.from_iterable(texts))
         met = list(filter(self.older.__contains__, unknown))
         self.ids.update(zip(met, map(self.older.__getitem__, met), strict=True))
@@ -60,9 +72,12 @@ class KnownParts:
         return self.ids.__getitem__
 
 
-def split_at_spaces(line: str) -> list[str]:
-    words = line.split(" ")
-    return words if words == line.split() else LONE_SPACE.split(line)
+def split_at_spaces(text: str) -> list[str]:
+    """Parts of a text; those after the first follow a space, unless they start with a line break."""
+    for odd in ODD_SPACES:
+        if odd in text:
+            return LONE.split(text)
+    return text.replace("\n", " \n").split(" ")
 
 
 class SpacedWords:
@@ -70,36 +85,65 @@ class SpacedWords:
     after it. Lone line breaks are tokens of their own."""
 
     def __init__(self, encode_all: Callable[[list[str]], Iterable[bytes]]):
-        self.first = KnownParts(encode_all)
-        self.later = KnownParts(lambda words: encode_all([f" {word}" for word in words]))
+        self.first = KnownParts(encode_all, KNOWN_WORDS)
+        self.later = KnownParts(lambda parts: encode_all([p if p[:1] == "\n" else f" {p}" for p in parts]), KNOWN_WORDS)
 
     def ids_of(self, texts: list[str]) -> list[bytes]:
-        lines = [[split_at_spaces(line) for line in LONE_BREAK.split(text)] for text in texts]
-        starts = [[words.pop(0) for words in text] for text in lines]
-        first = self.first.lookup([["\n"], *starts])
-        later = self.later.lookup([words for text in lines for words in text])
-        return [
-            first("\n").join([first(start) + b"".join(map(later, words)) for start, words in zip(*text, strict=True)])
-            for text in zip(starts, lines, strict=True)
-        ]
+        parts = [split_at_spaces(text) for text in texts]
+        starts = [text.pop(0) for text in parts]
+        first, later = self.first.lookup([starts]), self.later.lookup(parts)
+        return [first(start) + b"".join(map(later, text)) for start, text in zip(starts, parts, strict=True)]
+
+
+class PlainWords:
+    """Ids of words by a tokenizer's model alone, which takes a character for each byte."""
+
+    def __init__(self, tokenizer: Tokenizer, lowers: bool):
+        self.model, self.lowers = tokenizer.model, lowers
+        to_bytes = ByteLevel(add_prefix_space=False, use_regex=False)
+        self.by_bytes = {code: to_bytes.pre_tokenize_str(chr(code))[0][0] for code in range(ord("À"), ord("ÿ") + 1)}
+        self.space = to_bytes.pre_tokenize_str(" ")[0][0]
+
+    def ids_of(self, words: list[str]) -> list[bytes]:
+        lines = "\n".join(words)
+        words = (lines.lower() if self.lowers else lines).split("\n") if words else []
+        lines = "\n".join([word if word.isascii() else word.translate(self.by_bytes) for word in words])
+        tokenize = self.model.tokenize
+        return [packed([token.id for token in tokenize(word)]) for word in lines.replace(" ", self.space).split("\n") if word]
 
 
 class TextEncoder:
     """Encode whole texts with a tokenizer given as JSON, without special tokens."""
 
     def __init__(self, tokenizer_json: str):
-        tokenizer = Tokenizer.from_str(tokenizer_json)
-        tokenizer.encode_special_tokens = True
-
-        def encode_all(parts: list[str]) -> Iterator[bytes]:
-            for start in range(0, len(parts), BATCH_PARTS):
-                for found in tokenizer.encode_batch_fast(parts[start : start + BATCH_PARTS], add_special_tokens=False):
-                    yield packed(found.ids)
-
-        spaced, plain = encode_all([" a", "a"])
+        self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.tokenizer.encode_special_tokens = True
+        spaced, plain, capital = self.encode_each([" a", "a", "A"])
         self.drops_spaces = spaced == plain
-        self.words = KnownParts(lambda words: encode_all([word.decode() for word in words]))
-        self.spaced = SpacedWords(encode_all)
+        self.plain_words = PlainWords(self.tokenizer, lowers=plain == capital)
+        before = ("",) if self.drops_spaces else ("", " ", "\n")
+        trials = [space + word + end for space in before for word in TRIAL_WORDS for end in TRIAL_ENDS]
+        self.has_plain_words = True
+        self.has_plain_words = self.encode_all(trials) == self.encode_each(trials)
+        self.words = KnownParts(lambda words: self.encode_all([word.decode() for word in words]), KNOWN_WORDS)
+        self.spaced = SpacedWords(self.encode_all)
+
+    def encode_each(self, parts: list[str]) -> list[bytes]:
+        batches = (parts[start : start + BATCH_PARTS] for start in range(0, len(parts), BATCH_PARTS))
+        encode = self.tokenizer.encode_batch_fast
+        return [packed(found.ids) for batch in batches for found in encode(batch, add_special_tokens=False)]
+
+    def encode_all(self, parts: list[str]) -> list[bytes]:
+        """Ids of each part, by the model alone where a part is a plain word."""
+        if not self.has_plain_words:
+            return self.encode_each(parts)
+        split = [found and found.groups() for found in map(PLAIN_WORD.fullmatch, parts)]
+        plain = list(filter(None, split))
+        sides = list({side for found in plain for side in (found[0], found[2])})
+        side_ids = dict(zip(sides, self.encode_each(sides), strict=True))
+        words = iter(self.plain_words.ids_of([found[1] for found in plain]))
+        others = iter(self.encode_each([part for part, found in zip(parts, split, strict=True) if not found]))
+        return [side_ids[x[0]] + next(words) + side_ids[x[2]] if x else next(others) for x in split]
 
     def ids_of(self, texts: list[str]) -> list[bytes]:
         if not self.drops_spaces:
@@ -128,28 +172,37 @@ def row_slices(batch: pa.RecordBatch, column: str, most_bytes: int = 4 << 20) ->
         yield batch.slice(start)
 
 
+def encoded_batches(batches: Iterable[pa.RecordBatch], tokenizer_json: str, end: bytes) -> Iterator[pa.RecordBatch]:
+    """``key`` and ``ids`` for batches of ``key`` and ``text``, inside a task."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # the other cores have tasks of their own
+    encoder = text_encoder(tokenizer_json)
+    for batch in batches:
+        for part in row_slices(batch, "text", 2 << 20):
+            ids = pa.array([ids + end for ids in encoder.ids_of(part["text"].to_pylist())], pa.binary())
+            yield pa.RecordBatch.from_arrays([part["key"], ids], ["key", "ids"])
+
+
+def map_encoded(
+    docs: DataFrame, tokenizer_path: str, key: str, text: str, end_id: int | None,
+    convert: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str,
+) -> DataFrame:
+    """Encode every row and hand the batches of ``key`` and ``ids`` to ``convert`` in the same
+    Python worker. The tokenizer file is read by the driver and sent to the workers; a
+    vocabulary has a fixed size."""
+    with open(tokenizer_path, encoding="utf-8") as file:
+        tokenizer = docs.sparkSession.sparkContext.broadcast(file.read())
+    end = b"" if end_id is None else packed([end_id])
+    source = docs.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"))
+    return source.mapInArrow(lambda batches: convert(encoded_batches(batches, tokenizer.value, end)), schema)
+
+
 def encode_texts(
     docs: DataFrame, tokenizer_path: str, key: str = "doc_id", text: str = "text", end_id: int | None = 0
 ) -> DataFrame:
     """Return ``key`` and ``ids`` (binary) of every row, in the order of the rows.
 
     A null text counts as empty. ``end_id`` closes each document; None leaves
-    it out. Other columns are ignored. The tokenizer file is read by the
-    driver and sent to the workers; a vocabulary has a fixed size.
+    it out. Other columns are ignored.
     """
-    with open(tokenizer_path, encoding="utf-8") as file:
-        tokenizer = docs.sparkSession.sparkContext.broadcast(file.read())
-    end = b"" if end_id is None else packed([end_id])
-    source = docs.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    key_type = source.schema["key"].dataType
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # the other cores have tasks of their own
-        encoder = text_encoder(tokenizer.value)
-        for batch in batches:
-            for part in row_slices(batch, "text"):
-                ids = pa.array([ids + end for ids in encoder.ids_of(part["text"].to_pylist())], pa.binary())
-                yield pa.RecordBatch.from_arrays([part["key"], ids], ["key", "ids"])
-
-    encoded = source.mapInArrow(encode, f"key {key_type.simpleString()}, ids binary")
-    return encoded.withColumnRenamed("key", key)
+    schema = f"key {docs.schema[key].dataType.simpleString()}, ids binary"
+    return map_encoded(docs, tokenizer_path, key, text, end_id, lambda batches: batches, schema).withColumnRenamed("key", key)

@@ -10,7 +10,8 @@ import numpy as np
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Regex, Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel, Sequence, Split
 
 from stagecraft.llm.byte_pairs import BytePairs, decode_bytes, encode_bytes
 from stagecraft.llm.chat import format_conversations, learnt_text, read_turns
@@ -61,6 +62,27 @@ def test_encoding_by_parts_equals_the_library(name):
         assert encoder.ids_of([text]) == [packed(library.encode(text, add_special_tokens=False).ids)]
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_plain_words_take_the_short_way(name, monkeypatch):
+    with open(os.path.join(FILES, name), encoding="utf-8") as file:
+        source = file.read()
+    library, encoder, seen = Tokenizer.from_str(source), TextEncoder(source), []
+    whole = encoder.encode_each
+    monkeypatch.setattr(encoder, "encode_each", lambda parts: seen.extend(parts) or whole(parts))
+    text = "The harbour, at NIGHT!! Été straße\nStormy (sea) it's 12 boats... re ll"
+    assert encoder.ids_of([text]) == [packed(library.encode(text, add_special_tokens=False).ids)]
+    assert not {"harbour", " harbour", "harbour,", " harbour,", "NIGHT!!", " NIGHT!!", "Été", " Été"} & set(seen)
+
+
+def test_a_tokenizer_that_cuts_words_at_capitals_encodes_them_whole():
+    with open(os.path.join(FILES, "byte_bpe_50k.json"), encoding="utf-8") as file:
+        library = Tokenizer.from_str(file.read())
+    cut = Split(Regex(r" ?\p{Lu}?\p{Ll}+|\s|[^\s\p{L}]+|\p{Lu}"), "isolated")
+    library.pre_tokenizer = Sequence([cut, ByteLevel(add_prefix_space=False, use_regex=False)])
+    text = "camelCase XMLFile harbourNight"
+    assert TextEncoder(library.to_str()).ids_of([text]) == [packed(library.encode(text).ids)]
+
+
 def test_byte_pairs_equal_the_library():
     with open(os.path.join(FILES, "byte_bpe_multi_50k.tiktoken"), encoding="ascii") as file:
         pairs = BytePairs(file.read())
