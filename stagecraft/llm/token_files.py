@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from .tokens import ID_BYTES, encode_texts
+from .tokens import ID_BYTES, map_encoded
 
 BLOCK_IDS = 2_000_000
 #: Set bits between two stored positions of the unary code.
@@ -97,8 +97,7 @@ def write_token_files(
     Ids take two bytes in blocks where all are below 65,536, else four.
     """
     ordered = docs.select(key, text).repartitionByRange(F.col(key), F.xxhash64(text)).sortWithinPartitions(key)
-    encoded = encode_texts(ordered, tokenizer_path, key, text, end_id)
-    key_type = encoded.schema[key].dataType.simpleString()
+    key_type = docs.schema[key].dataType.simpleString()
     schema = f"keys array<{key_type}>, {BLOCK_FIELDS}"
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -117,7 +116,7 @@ def write_token_files(
     from pyspark.sql.pandas.types import to_arrow_schema
 
     arrow_schema = to_arrow_schema(docs.sparkSession.createDataFrame([], schema).schema)
-    stored = encoded.mapInArrow(blocks, schema)
+    stored = map_encoded(ordered, tokenizer_path, key, text, end_id, blocks, schema)
     place = stored.select(F.spark_partition_id().alias("shard"), F.monotonically_increasing_id().alias("block"), "*")
     place.write.option("compression", "zstd").parquet(path)
 
@@ -153,5 +152,6 @@ def read_token_files(spark: SparkSession, path: str, key: str = "doc_id") -> Dat
                     [keys, pa.array(starts + block["first"]), pa.array(texts, pa.binary())], ["key", "start", "ids"]
                 )
 
-    located = stored.drop("shard", "n_ids").join(starts, "block")
+    # Two numbers a block go to the blocks, which are large and stay where they are.
+    located = stored.drop("shard", "n_ids").join(F.broadcast(starts), "block")
     return located.mapInArrow(documents, f"key {key_type}, start long, ids binary").withColumnRenamed("key", key)

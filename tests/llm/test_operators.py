@@ -126,6 +126,18 @@ def test_token_files_round_trip(spark, docs, scratch):
         start += len(ids)
 
 
+def test_blocks_of_token_files_are_not_shuffled(spark, docs, scratch):
+    path = f"{scratch}/unmoved"
+    write_token_files(docs, path, os.path.join(FILES, "byte_bpe_50k.json"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        planned = read_token_files(spark, path)._jdf.queryExecution().sparkPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin [block" in planned
+
+
 def test_boundaries_select_every_value():
     rng = np.random.default_rng(5)
     for size in (1, 2, 63, 64, 65, 500):
