@@ -1,10 +1,10 @@
 """Token ids of whole texts, with each distinct word encoded once per worker.
 
 A tokenizer of the ``tokenizers`` library spends its time on normalising, splitting
-and merging; words repeat. :class:`TextEncoder` cuts a text at places where no
-token can cross, encodes each distinct part once and joins the stored ids. Words
-of plain letters need no normalising and splitting, so the tokenizer's model
-encodes many of them in one call. The result equals one call over the whole text.
+and merging; words repeat. :class:`TextEncoder` cuts many texts at once at places
+where no token can cross, encodes each distinct part once and joins the stored ids.
+Words of plain letters need no normalising and splitting, so the tokenizer's model
+encodes them alone. The result equals one call for each whole text.
 
 Ids travel as binary: little-endian unsigned 32-bit integers.
 """
@@ -13,11 +13,13 @@ from __future__ import annotations
 
 import os
 import re
+import string
 import struct
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
-from itertools import chain, filterfalse
+from itertools import chain, compress, filterfalse, pairwise, product
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -25,22 +27,27 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
+from .words import IS_SPACE, text_bytes
+
 ID_BYTES = 4
 KNOWN_PARTS = 600_000
 #: The same for words that are cheap to encode again.
-KNOWN_WORDS = 250_000
+KNOWN_WORDS = 400_000
 BATCH_PARTS = 10_000
 
-#: Where a lone space ends a part (it is dropped) or a lone line break starts one (it stays).
-LONE = re.compile(r" (?=\S)(?<!\s )|(?=\n\S)(?<!\s)")
-#: Without these all spaces and line breaks are lone.
-ODD_SPACES = ("  ", " \n", "\n ", "\n\n", *(c for c in map(chr, range(0x3001)) if c.isspace() and c not in " \n"))
+#: White space as the libraries see it: single bytes, and the longer characters.
+WHITE = np.array([chr(code).isspace() and code < 128 for code in range(256)])
+WIDE_WHITE = re.compile("|".join(c for c in map(chr, range(128, 0x3001)) if c.isspace()).encode())
+IS_LETTER = np.array([chr(code).isalpha() and code < 128 for code in range(256)])
+IS_MARK = np.array([chr(code) in string.punctuation for code in range(256)])
 
-#: Letters that normalising leaves alone but for their case, with a line break before and punctuation after them.
-PLAIN_WORD = re.compile(r"(\n?)( ?[A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
-#: Words that tell whether a tokenizer keeps such letters together and apart from punctuation.
+#: Letters that normalising leaves alone but for their case.
+PLAIN_WORD = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
+#: Words that tell whether a tokenizer keeps such letters together, apart from the
+#: line break before them and from what may follow with a punctuation mark.
 TRIAL_WORDS = ("a", "The", "LARGE", "camelCase", "XMLFile", "straße", "Élève", "ÀÖØÞàöøþÿ", "re", "ll", "abcdefghij" * 30)
-TRIAL_ENDS = ("", ",", ".", "!!", "***", "_", '")', "-/", "<|")
+TRIAL_MARKS = (",", ".", "!!", "***", "_", '")', "-/", "<|")
+TRIAL_RESTS = ("'s", "'LL.", ".com", "-b", "_a1", "@x.y", ", ", "'\u00b4")
 
 
 def packed(ids: list[int]) -> bytes:
@@ -72,27 +79,22 @@ class KnownParts:
         return self.ids.__getitem__
 
 
-def split_at_spaces(text: str) -> list[str]:
-    """Parts of a text; those after the first follow a space, unless they start with a line break."""
-    for odd in ODD_SPACES:
-        if odd in text:
-            return LONE.split(text)
-    return text.replace("\n", " \n").split(" ")
-
+def lone_spaces(data: np.ndarray) -> np.ndarray:
+    """Which bytes are a space or line break with other characters than white space on both sides."""
+    black = ~WHITE[data]
+    for wide in WIDE_WHITE.finditer(data):
+        black[wide.start() : wide.end()] = False
+    lone = (data == ord(" ")) | (data == ord("\n"))
+    lone[1:] &= black[:-1]
+    lone[:-1] &= black[1:]
+    return lone
 
-class SpacedWords:
-    """Ids of texts for byte-level vocabularies, where a space belongs to the word
-    after it. Lone line breaks are tokens of their own."""
 
-    def __init__(self, encode_all: Callable[[list[str]], Iterable[bytes]]):
-        self.first = KnownParts(encode_all, KNOWN_WORDS)
-        self.later = KnownParts(lambda parts: encode_all([p if p[:1] == "\n" else f" {p}" for p in parts]), KNOWN_WORDS)
-
-    def ids_of(self, texts: list[str]) -> list[bytes]:
-        parts = [split_at_spaces(text) for text in texts]
-        starts = [text.pop(0) for text in parts]
-        first, later = self.first.lookup([starts]), self.later.lookup(parts)
-        return [first(start) + b"".join(map(later, text)) for start, text in zip(starts, parts, strict=True)]
+def plain_letters(data: np.ndarray) -> np.ndarray:
+    """Which bytes end a letter of a plain word."""
+    letters = IS_LETTER[data]
+    letters[1:] |= (data[:-1] == 0xC3) & (data[1:] != 0x97) & (data[1:] != 0xB7)
+    return letters
 
 
 class PlainWords:
@@ -108,8 +110,12 @@ class PlainWords:
         lines = "\n".join(words)
         words = (lines.lower() if self.lowers else lines).split("\n") if words else []
         lines = "\n".join([word if word.isascii() else word.translate(self.by_bytes) for word in words])
-        tokenize = self.model.tokenize
-        return [packed([token.id for token in tokenize(word)]) for word in lines.replace(" ", self.space).split("\n") if word]
+        tokenize, ids, ends = self.model.tokenize, [], [0]
+        for word in lines.replace(" ", self.space).split("\n") if words else ():
+            ids += [token.id for token in tokenize(word)]
+            ends.append(len(ids) * ID_BYTES)
+        data = np.array(ids, "<u4").tobytes()
+        return [data[start:end] for start, end in pairwise(ends)]
 
 
 class TextEncoder:
@@ -121,12 +127,14 @@ class TextEncoder:
         spaced, plain, capital = self.encode_each([" a", "a", "A"])
         self.drops_spaces = spaced == plain
         self.plain_words = PlainWords(self.tokenizer, lowers=plain == capital)
-        before = ("",) if self.drops_spaces else ("", " ", "\n")
-        trials = [space + word + end for space in before for word in TRIAL_WORDS for end in TRIAL_ENDS]
-        self.has_plain_words = True
-        self.has_plain_words = self.encode_all(trials) == self.encode_each(trials)
-        self.words = KnownParts(lambda words: self.encode_all([word.decode() for word in words]), KNOWN_WORDS)
-        self.spaced = SpacedWords(self.encode_all)
+        words = [space + word for space in ([""] if self.drops_spaces else ["", " "]) for word in TRIAL_WORDS]
+        rests = [*TRIAL_MARKS, *TRIAL_RESTS, *(mark + rest for mark in TRIAL_MARKS for rest in TRIAL_RESTS)]
+        pairs = [*product(words, rests), *product(["\n"], TRIAL_WORDS)]
+        firsts, seconds = (self.encode_each(list(side)) for side in zip(*pairs, strict=True))
+        #: Whether parts end between a letter and a punctuation mark, and after a lone line break.
+        self.cuts_words = self.encode_each(list(map("".join, pairs))) == list(map(bytes.__add__, firsts, seconds))
+        self.has_plain_words = self.plain_words.ids_of(words) == self.encode_each(words)
+        self.known = KnownParts(self.encode_all, KNOWN_WORDS)
 
     def encode_each(self, parts: list[str]) -> list[bytes]:
         batches = (parts[start : start + BATCH_PARTS] for start in range(0, len(parts), BATCH_PARTS))
@@ -137,20 +145,52 @@ class TextEncoder:
         """Ids of each part, by the model alone where a part is a plain word."""
         if not self.has_plain_words:
             return self.encode_each(parts)
-        split = [found and found.groups() for found in map(PLAIN_WORD.fullmatch, parts)]
-        plain = list(filter(None, split))
-        sides = list({side for found in plain for side in (found[0], found[2])})
-        side_ids = dict(zip(sides, self.encode_each(sides), strict=True))
-        words = iter(self.plain_words.ids_of([found[1] for found in plain]))
-        others = iter(self.encode_each([part for part, found in zip(parts, split, strict=True) if not found]))
-        return [side_ids[x[0]] + next(words) + side_ids[x[2]] if x else next(others) for x in split]
+        plain = [found is not None for found in map(PLAIN_WORD.fullmatch, parts)]
+        words = iter(self.plain_words.ids_of(list(compress(parts, plain))))
+        others = iter(self.encode_each([part for part, is_word in zip(parts, plain, strict=True) if not is_word]))
+        return [next(words if is_word else others) for is_word in plain]
+
+    def cut(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """The parts of all texts, and how many lie before each text (and in all).
+
+        A part starts at a lone space, which belongs to the word after it, at a lone line break and
+        the word after that, and at a punctuation mark after a letter. If the tokenizer drops white
+        space, so do the parts.
+        """
+        data, offsets = text_bytes(texts)
+        filled = offsets[1:] > offsets[:-1]
+        if self.drops_spaces:
+            inside = ~IS_SPACE[data]
+            starts = inside.copy()
+            starts[1:] &= ~inside[:-1]
+        else:
+            starts = lone_spaces(data)
+            starts[offsets[1:][filled] - 1] = False
+            if self.cuts_words:
+                starts[1:] |= starts[:-1] & (data[:-1] == ord("\n"))
+        if self.cuts_words:
+            starts[1:] |= plain_letters(data)[:-1] & IS_MARK[data[1:]]
+        starts[offsets[:-1][filled]] = True
+        if self.drops_spaces:
+            offsets = np.concatenate([[0], np.cumsum(inside)])[offsets]
+            data, starts = data[inside], starts[inside]
+        edges = np.append(np.flatnonzero(starts), len(data))
+        buffers = [None, pa.py_buffer(edges), pa.py_buffer(data)]
+        return pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, buffers), np.searchsorted(edges[:-1], offsets)
+
+    def encode(self, texts: pa.Array, end: bytes = b"") -> pa.Array:
+        """The ids of each text, followed by ``end``. A null text counts as empty."""
+        parts, before = self.cut(texts)
+        parts = parts.dictionary_encode()
+        distinct = parts.dictionary.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
+        ids = pa.array([*map(self.known.lookup([distinct]), distinct), end], pa.large_binary())
+        joined = ids.take(pa.array(np.insert(parts.indices.to_numpy(), before[1:], len(distinct))))
+        _, offsets, data = joined.buffers()
+        edges = np.frombuffer(offsets, np.int64)[before + np.arange(len(before))]
+        return pa.Array.from_buffers(pa.large_binary(), len(texts), [None, pa.py_buffer(edges), data]).cast(pa.binary())
 
     def ids_of(self, texts: list[str]) -> list[bytes]:
-        if not self.drops_spaces:
-            return self.spaced.ids_of(texts)
-        words = [text.encode().split() for text in texts]
-        known = self.words.lookup(words)
-        return [b"".join(map(known, text)) for text in words]
+        return self.encode(pa.array(texts, pa.string())).to_pylist()
 
 
 @lru_cache(maxsize=2)
@@ -178,8 +218,7 @@ def encoded_batches(batches: Iterable[pa.RecordBatch], tokenizer_json: str, end:
     encoder = text_encoder(tokenizer_json)
     for batch in batches:
         for part in row_slices(batch, "text", 2 << 20):
-            ids = pa.array([ids + end for ids in encoder.ids_of(part["text"].to_pylist())], pa.binary())
-            yield pa.RecordBatch.from_arrays([part["key"], ids], ["key", "ids"])
+            yield pa.RecordBatch.from_arrays([part["key"], encoder.encode(part["text"], end)], ["key", "ids"])
 
 
 def map_encoded(

@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -62,6 +63,30 @@ def test_encoding_by_parts_equals_the_library(name):
         assert encoder.ids_of([text]) == [packed(library.encode(text, add_special_tokens=False).ids)]
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_texts_encoded_together_equal_the_library(name):
+    with open(os.path.join(FILES, name), encoding="utf-8") as file:
+        source = file.read()
+    library = Tokenizer.from_str(source)
+    library.encode_special_tokens = True
+    texts = ["", None, "sea ", " wind", "wind\n", "\nsea,", *_odd_strings(), "don't; it'll\u2003be\u00a0été, x.com", None]
+    ids = [packed([*library.encode(text or "", add_special_tokens=False).ids, 0]) for text in texts]
+    encoder = TextEncoder(source)
+    assert encoder.encode(pa.array(texts), packed([0])).to_pylist() == ids
+    assert encoder.encode(pa.array(texts).slice(3), packed([0])).to_pylist() == ids[3:]
+    assert encoder.encode(pa.array([None, ""], pa.string())).to_pylist() == [b"", b""]
+    assert encoder.encode(pa.array([], pa.string())).to_pylist() == []
+
+
+def test_a_word_is_encoded_once_whatever_punctuation_follows():
+    with open(os.path.join(FILES, "byte_bpe_50k.json"), encoding="utf-8") as file:
+        encoder = TextEncoder(file.read())
+    seen, encode_all = [], encoder.known.encode_all
+    encoder.known.encode_all = lambda parts: seen.extend(parts) or encode_all(parts)
+    encoder.ids_of(["the harbour, the harbour. the harbour; the harbour\nharbour", "so harbour!"])
+    assert sorted(part for part in seen if "harbour" in part) == [" harbour", "harbour"]
+
+
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_plain_words_take_the_short_way(name, monkeypatch):
     with open(os.path.join(FILES, name), encoding="utf-8") as file:
