@@ -10,7 +10,8 @@ smoothed frequency of the word, so any text has a probability above 0.
 Texts are read once, in chunks. A chunk sends its sequences of words, with their
 counts, to the buckets that add up the counts of each sequence, and gets the sums
 back in the same order. Words and pairs go first. Longer sequences follow, one length
-after the other, only where their context is frequent enough to be in the tree. So
+after the other, only where their context is frequent enough to be in the tree. The
+contexts follow in the same way, when each chunk is stored with its counts. So
 the vocabulary, the tree and the corpus are spread over all tasks, and the scores do
 not depend on how texts are dealt into chunks. Words and sequences are compared by
 hashes of 63 bits.
@@ -19,13 +20,14 @@ hashes of 63 bits.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .storage import shuffles_dropped, staged
+from .storage import drop_staged, shuffles_dropped, staged
 from .tokens import row_slices
 from .words import LOWER, find_words, hash_words, mixed, text_bytes
 
@@ -203,6 +205,8 @@ class Chunk:
         self.in_learnt = self.learnt.to_numpy(zero_copy_only=False)[self.owner]
         self.sequences = sequences_of(self.stream)
         self.n = np.zeros(self.sequences.shape, dtype=np.int64)
+        if "known" in row.column_names:
+            self.n = unsqueezed(row, "known").reshape(self.n.shape)
 
     def wanted(self, step: int) -> np.ndarray:
         """Where a step's sequences can matter: their context is frequent enough."""
@@ -228,19 +232,20 @@ class Chunk:
                 self.n[STEPS[step]][wanted] = spread(sums, self.sequences[STEPS[step]][wanted])
         return self
 
-    def totals(self) -> np.ndarray:
-        """For 0 to ``DEPTH`` words of context: how often learnt texts hold the context
-        alone (with no words: not set)."""
-        totals = np.zeros_like(self.n)
-        totals[1:, 1:] = self.n[:-1, :-1]
-        totals[:, self.stream == START] = 0
-        return totals
+    def contexts(self, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Where a context of so many words is frequent enough, how often learnt texts hold it, and its key."""
+        totals = self.n[length - 1, :-1]
+        before = np.flatnonzero((totals >= LEAST_COUNT) & (self.stream[1:] != START))
+        return before + 1, totals[before], self.sequences[length - 1, before]
 
-    def contexts(self, totals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Where a context is frequent enough, and its key."""
-        where = np.flatnonzero(totals >= LEAST_COUNT)
-        length, place = np.divmod(where, len(self.stream))
-        return where, self.sequences[length - 1, place - 1]
+
+def each_chunk(ask: Callable[[Chunk], pa.Table]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                yield from ask(Chunk(pa.Table.from_batches([batch.slice(row, 1)]))).to_batches()
+
+    return run
 
 
 def score_texts(docs: DataFrame, learnt: Column, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -252,7 +257,8 @@ def score_texts(docs: DataFrame, learnt: Column, key: str = "doc_id", text: str
     the suffix tree, ``base_score`` that of its tokens without their contexts:
     ``(count + 0.5) / (all + 0.5 * (distinct + 1))``.
     """
-    chunks = staged(split_chunks(docs, key, text, learnt), "chunks")
+    spark, folders = docs.sparkSession, []
+    chunks = staged(split_chunks(docs, key, text, learnt), "chunks", folders=folders)
     texts, words, size = chunks.agg(
         F.sum(F.size(F.filter("learnt", lambda x: x))),
         F.sum(F.aggregate("counts", F.lit(0).cast("long"), lambda x, y: x + y)),
@@ -267,71 +273,76 @@ def score_texts(docs: DataFrame, learnt: Column, key: str = "doc_id", text: str
                 words = unsqueezed(batch.slice(row, 1), "words")
                 yield pa.RecordBatch.from_arrays([words[batch["counts"][row].values.to_numpy() > 0]], ["word"])
 
-    with shuffles_dropped(docs.sparkSession):
+    with shuffles_dropped(spark):
         listed = chunks.select("n_words", "words", "counts").mapInArrow(learnt_words, "word long")
         kinds = listed.distinct().count() + (texts > 0)
     everything = train_tokens + 0.5 * (kinds + 1)
     chunks = chunks.drop("counts")
     by_chunk = chunks.groupBy("chunk")
 
-    def ask_short(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in range(batch.num_rows):
-                yield from Chunk(pa.Table.from_batches([batch.slice(row, 1)])).ask(0, buckets).to_batches()
-
     def ask_longer(step: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
         return lambda row, replies: Chunk(row).hear(replies.sort_by("bucket")).ask(step, buckets)
 
     def counts(requests: DataFrame, step: int) -> DataFrame:
-        with shuffles_dropped(docs.sparkSession):
-            return staged(add_up(requests, lambda n, _: n).withColumn("step", F.lit(step)), "counts")
+        with shuffles_dropped(spark):
+            return staged(add_up(requests, lambda n, _: n).withColumn("step", F.lit(step)), "counts", folders=folders)
 
-    counted = counts(chunks.mapInArrow(ask_short, REQUEST), 0)
+    counted = counts(chunks.mapInArrow(each_chunk(lambda chunk: chunk.ask(0, buckets)), REQUEST), 0)
     for step in range(1, len(STEPS)):
         asked = by_chunk.cogroup(counted.groupBy("chunk")).applyInArrow(ask_longer(step), REQUEST)
         counted = counted.union(counts(asked, step))
 
-    def ask_contexts(row: pa.Table, replies: pa.Table) -> pa.Table:
-        chunk = Chunk(row).hear(replies.sort_by("bucket"))
-        totals = chunk.totals()
-        where, keys = chunk.contexts(totals)
-        names, at = np.unique(keys | ONE, return_inverse=True)
-        use = chunk.in_learnt[where % len(chunk.stream)]
-        here, at = where[use], at[use]
-        totals[0] = train_tokens
-        shorter = here - len(chunk.stream)
-        n, totals = chunk.n.ravel(), totals.ravel()
-        gain = np.log2(n[here] / totals[here] / (n[shorter] / totals[shorter])) - LEAST_DIVERGENCE
-        sums = np.zeros((2, len(names)), dtype=np.int64)
-        np.add.at(sums[0], at, np.rint(KIND / n[here]).astype(np.int64))
-        np.add.at(sums[1], at, np.rint(BIT * gain).astype(np.int64))
-        return _requests(chunk.number, buckets, names, *sums)
+    def know(row: pa.Table, replies: pa.Table) -> pa.Table:
+        n = Chunk(row).hear(replies.sort_by("bucket")).n
+        return row.append_column("n_known", pa.array([n.size], pa.int32())).append_column("known", pa.array([squeezed(n.ravel())]))
+
+    schema = chunks.select("*", F.lit(0).alias("n_known"), F.lit(b"").alias("known")).schema
+    with shuffles_dropped(spark):
+        known = staged(by_chunk.cogroup(counted.groupBy("chunk")).applyInArrow(know, schema), "known")
+    drop_staged(spark, folders)
+
+    def ask_contexts(length: int) -> Callable[[Chunk], pa.Table]:
+        def ask(chunk: Chunk) -> pa.Table:
+            where, totals, keys = chunk.contexts(length)
+            names, at = np.unique(keys | ONE, return_inverse=True)
+            use = chunk.in_learnt[where]
+            here, at, totals = where[use], at[use], totals[use]
+            n, shorter = chunk.n[length, here], chunk.n[length - 1, here]
+            shorter_totals = chunk.n[length - 2, here - 1] if length > 1 else train_tokens
+            gain = np.log2(n / totals / (shorter / shorter_totals)) - LEAST_DIVERGENCE
+            sums = np.zeros((2, len(names)), dtype=np.int64)
+            np.add.at(sums[0], at, np.rint(KIND / n).astype(np.int64))
+            np.add.at(sums[1], at, np.rint(BIT * gain).astype(np.int64))
+            return _requests(chunk.number, buckets, names, *sums)
+
+        return ask
 
     def followers(kinds: np.ndarray, gain: np.ndarray) -> np.ndarray:
         """How many different words follow a context; 0 if it is not in the tree."""
         return np.where(gain >= 0, (kinds + KIND // 2) // KIND, 0)
 
-    tree = add_up(by_chunk.cogroup(counted.groupBy("chunk")).applyInArrow(ask_contexts, REQUEST), followers)
-    with shuffles_dropped(docs.sparkSession):
-        replies = counted.union(staged(tree.withColumn("step", F.lit(len(STEPS))), "tree"))
+    trees = []
+    for length in range(1, DEPTH + 1):
+        with shuffles_dropped(spark):
+            found = add_up(known.mapInArrow(each_chunk(ask_contexts(length)), REQUEST), followers)
+            trees.append(staged(found.withColumn("length", F.lit(length)), "tree"))
+    tree = reduce(DataFrame.union, trees)
 
     def score(row: pa.Table, replies: pa.Table) -> pa.Table:
         replies = replies.sort_by("bucket")
-        chunk = Chunk(row).hear(replies)
-        n, totals = chunk.n, chunk.totals()
-        where, keys = chunk.contexts(totals)
-        kinds = np.zeros(n.shape, dtype=np.int64)
-        of_tree = replies.filter(pa.array(replies["step"].to_numpy() == len(STEPS)))
-        kinds.ravel()[where] = spread(_joined(of_tree, "sums"), keys)
-        root = (n[0] + 0.5) / everything
+        lengths = replies["length"].to_numpy()
+        chunk = Chunk(row)
+        root = (chunk.n[0] + 0.5) / everything
         p = root.copy()
         for length in range(1, DEPTH + 1):
-            kept = kinds[length] > 0
-            others = kinds[length][kept]
-            p[kept] = (n[length][kept] + others * p[kept]) / (totals[length][kept] + others)
+            where, totals, keys = chunk.contexts(length)
+            kinds = spread(_joined(replies.filter(pa.array(lengths == length)), "sums"), keys)
+            kept = kinds > 0
+            where, totals, kinds = where[kept], totals[kept], kinds[kept]
+            p[where] = (chunk.n[length, where] + kinds * p[where]) / (totals + kinds)
         told = chunk.stream != START
         known, base, full = (
-            np.bincount(chunk.owner[told], x[told], len(chunk.sizes)) for x in (n[0] > 0, np.log10(root), np.log10(p))
+            np.bincount(chunk.owner[told], x[told], len(chunk.sizes)) for x in (chunk.n[0] > 0, np.log10(root), np.log10(p))
         )
         columns = [pa.array(chunk.sizes.astype(np.int64) + 1), pa.array(known.astype(np.int64))]
         columns += [pa.array(np.full(len(chunk.sizes), train_tokens)), pa.array(base), pa.array(full)]
@@ -340,5 +351,5 @@ def score_texts(docs: DataFrame, learnt: Column, key: str = "doc_id", text: str
     names = ["key", "learnt", "n_tokens", "n_known", "train_tokens", "base_score", "score"]
     key_type = docs.schema[key].dataType.simpleString()
     schema = f"key {key_type}, learnt boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    scored = by_chunk.cogroup(replies.groupBy("chunk")).applyInArrow(score, schema)
+    scored = known.groupBy("chunk").cogroup(tree.groupBy("chunk")).applyInArrow(score, schema)
     return scored.withColumnRenamed("key", key)

@@ -269,6 +269,12 @@ def test_contexts_raise_the_probability_of_repeated_texts(docs):
     assert score_texts(docs.limit(0), F.lit(True)).count() == 0
 
 
+def test_texts_without_repeated_words_are_scored(spark):
+    rows = spark.createDataFrame([(1, "amber"), (2, "falcon sea")], "doc_id long, text string")
+    scored = {r.doc_id: r for r in score_texts(rows, F.col("doc_id") == 1).collect()}
+    assert [scored[i].score for i in (1, 2)] == pytest.approx([scored[i].base_score for i in (1, 2)])
+
+
 def test_repeated_sequences_stay_known_in_a_large_corpus(spark):
     rare = spark.createDataFrame([(-k, "amber falcon") for k in range(1, 5)], "doc_id long, text string")
     many = spark.range(200_000).select(F.col("id").alias("doc_id"), F.expr("concat_ws(' ', transform(sequence(1, 10), x -> (id * x) % 97))"))
