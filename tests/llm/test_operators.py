@@ -331,3 +331,17 @@ def test_words_unseen_after_a_context_are_scored_after_the_shorter_one(spark):
     learnt = [(t or "").lower().split() for t in texts]
     for k, words in enumerate(learnt):
         assert scored[k] == pytest.approx(_tree_score(learnt[:-1], words), rel=1e-6)
+
+
+def test_words_too_frequent_for_one_bucket_are_split_without_changing_scores(spark):
+    # "the" follows and is followed by many words, also by itself; held-out texts hold words that learnt ones lack.
+    texts = [f"the the w{k % 7} of the w{k % 5} the x{k % 3} of of the" for k in range(60)] + ["", None, "new new the new of the"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    last = len(texts) - 1
+    whole, split = (
+        {r.doc_id: r for r in score_texts(rows, F.col("doc_id") != last, bucket_keys=n).collect()} for n in (1 << 20, 40)
+    )
+    assert whole == split and len(whole) == len(texts)
+    learnt = [(t or "").split() for t in texts]
+    for k, words in enumerate(learnt):
+        assert split[k].score == pytest.approx(_tree_score(learnt[:-1], words), rel=1e-6)
