@@ -98,9 +98,12 @@ def unsqueezed(data: bytes, n: int) -> list[np.ndarray]:
 
 def unsqueezed_rows(table: pa.Table, column: str, n: np.ndarray, width: int) -> np.ndarray:
     """The numbers of all rows of a table side by side; row k holds ``n[k]`` of each kind."""
-    parts = [unsqueezed(data, k) for data, k in zip(table[column].to_pylist(), n.tolist(), strict=True) if k]
-    none = np.zeros(0, dtype=np.int64)
-    return np.stack([np.concatenate([none, *(part[i] for part in parts)]) for i in range(width)])
+    numbers, at = np.empty((width, int(n.sum())), dtype=np.int64), 0
+    for data, k in zip(table[column].to_pylist(), n.tolist(), strict=True):
+        if k:
+            numbers[:, at : at + k] = unsqueezed(data, k)
+            at += k
+    return numbers
 
 
 def split_chunks(docs: DataFrame, key: str, text: str, learnt: Column) -> DataFrame:
